@@ -142,7 +142,8 @@ def change_log(trips: DataFrame, stops: DataFrame, trip_stops: DataFrame,
     a date is the set of its valid rows, limited to the highest ``log_id``
     where the table has one, compared on every column but the version bounds
     and ``log_id``. Each state is folded into one sorted array per entity and
-    date, then compared with the previous date by an equi-join on the key.
+    date, kept as canonical JSON text so all three entity kinds share one
+    column, then compared with the previous date by an equi-join on the key.
     """
     days = sorted({to_date(d) for d in span})
 
@@ -155,7 +156,7 @@ def change_log(trips: DataFrame, stops: DataFrame, trip_stops: DataFrame,
         attrs = [c for c in df.columns
                  if c not in ("valid_from", "valid_to", "log_id", "scenario_id", *key)]
         state = (snap.groupBy("change_date", *key)
-                 .agg(F.sort_array(F.collect_set(F.struct(*attrs))).alias("rows")))
+                 .agg(F.to_json(F.sort_array(F.collect_set(F.struct(*attrs)))).alias("rows")))
         entity_id = key[0]
         seq = F.col(key[1]).cast("int") if len(key) > 1 else F.lit(None).cast("int")
         return state.select(F.lit(kind).alias("entity"), F.col(entity_id).alias("entity_id"),
@@ -165,16 +166,18 @@ def change_log(trips: DataFrame, stops: DataFrame, trip_stops: DataFrame,
                   .unionByName(states(stops, "stop", ["stop_id"], True))
                   .unionByName(states(trip_stops, "path", ["trip_id", "stop_sequence"], True)))
     keys = ["entity", "entity_id", "stop_sequence", "change_date"]
+    cur = all_states.alias("cur")
     prev = all_states.select("entity", "entity_id", "stop_sequence",
                              F.date_add("change_date", 1).alias("change_date"),
-                             F.col("rows").alias("prev_rows"))
+                             F.col("rows").alias("prev_rows")).alias("prev")
     # stop_sequence is null for trips and stops, so the join keys compare null-safely.
-    cond = [all_states[k].eqNullSafe(prev[k]) for k in keys]
-    joined = all_states.join(prev, cond, "full_outer").select(
-        *[F.coalesce(all_states[k], prev[k]).alias(k) for k in keys], "rows", "prev_rows")
+    cond = [F.col(f"cur.{k}").eqNullSafe(F.col(f"prev.{k}")) for k in keys]
+    joined = cur.join(prev, cond, "full_outer").select(
+        *[F.coalesce(F.col(f"cur.{k}"), F.col(f"prev.{k}")).alias(k) for k in keys],
+        F.col("cur.rows").alias("rows"), F.col("prev.prev_rows").alias("prev_rows"))
     change = (F.when(F.col("prev_rows").isNull(), "added")
               .when(F.col("rows").isNull(), "removed")
-              .when(~F.col("rows").eqNullSafe(F.col("prev_rows")), "changed"))
+              .when(F.col("rows") != F.col("prev_rows"), "changed"))
     first, last = days[0], days[-1]
     return (joined.where((F.col("change_date") > F.lit(first)) & (F.col("change_date") <= F.lit(last)))
             .select(*keys, change.alias("change"))
