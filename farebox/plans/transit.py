@@ -15,7 +15,9 @@ from farebox.operators import assignment as asg
 from farebox.operators import demand, links, network, ridership, supply
 from farebox.operators.versioning import snapshot
 from farebox.plans.params import DEFAULT_RUN, RunConfig
+from farebox.session import fresh_dir
 from farebox.sources.tables import Tables
+from farebox.streaming.ingest import ingest_arrivals
 
 SELECTED_TRIP_COLUMNS = ["route_id", "trip_id", "mvn", "variant_name", "transport_type", "agency_id"]
 PATH_COLUMNS = ["route_id", "trip_id", "stop_sequence", "stop_id", "site_id", "stop_length_graph",
@@ -45,9 +47,15 @@ def select_routes(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN)
 
 def select_routes_with_rail(spark: SparkSession, base: str, exclude_trips=(),
                             cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Trips a run may use when rail is included, minus the listed trips."""
-    run = RunConfig(**{**cfg.__dict__, "include_rail": True, "exclude_trips": tuple(exclude_trips)})
-    return routes_on(Tables(spark, base), run).select(*SELECTED_TRIP_COLUMNS)
+    """Trips a run may use when rail is included, minus the listed trips.
+
+    ``exclude_trips`` is a list of ids or a DataFrame with a ``trip_id``
+    column (anti-joined, so the list may be any size).
+    """
+    t = Tables(spark, base)
+    chosen = network.select_routes(t.trips, [cfg.network_day], cfg.scenario_id, True,
+                                   exclude_trips)
+    return chosen.select(*SELECTED_TRIP_COLUMNS)
 
 
 def agency_route_list(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -396,6 +404,17 @@ def wrong_platform_boardings(spark: SparkSession, base: str,
     return ridership.wrong_platform_boardings(onoff, expected, sites)
 
 
+def arrivals_ingest(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Loads distinct timed arrivals into a service-date table; untimed rows go to quarantine.
+
+    ``out`` is the folder that receives ``table`` and ``quarantine``; by
+    default a new folder under the session's shared work root.
+    """
+    root = out or fresh_dir(spark, "arrivals_ingest")
+    return ingest_arrivals(spark, Tables(spark, base).arrivals, f"{root}/table",
+                           f"{root}/quarantine")
+
+
 def daily_dataset_coverage(spark: SparkSession, base: str,
                            cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Requested days missing from the boarding or arrival data."""
