@@ -21,6 +21,8 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.session import materialize
+
 FORECAST_MOVE_KEY = ["file_name", "site_id_on", "site_id_off"]
 
 
@@ -165,10 +167,11 @@ def assign_forecast(moves: DataFrame, paths: DataFrame, through: DataFrame, freq
     tagged with the pass that placed them (null when unassigned).
     """
     key = list(move_key)
-    pass1 = allocate_by_frequency(direct_candidates(moves, paths, key), frequency, key)
+    pass1 = materialize(
+        allocate_by_frequency(direct_candidates(moves, paths, key), frequency, key))
     residual = residual_moves(moves, pass1, key)
-    chosen = shortest_through_link(
-        through_candidates(residual.drop("reason"), through, key), key, through_cost)
+    chosen = materialize(shortest_through_link(
+        through_candidates(residual.drop("reason"), through, key), key, through_cost))
     pass2 = allocate_by_variant(split_through_legs(chosen, paths), frequency, key)
     legs1 = pass1.where(F.col("corr_cnt").isNotNull()).select(
         *key, "route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt",

@@ -15,7 +15,7 @@ from farebox.operators import assignment as asg
 from farebox.operators import demand, links, network, ridership, supply
 from farebox.operators.versioning import snapshot
 from farebox.plans.params import DEFAULT_RUN, RunConfig
-from farebox.session import fresh_dir
+from farebox.session import fresh_dir, materialize
 from farebox.sources.tables import Tables
 from farebox.streaming.ingest import ingest_arrivals
 
@@ -317,12 +317,17 @@ def forecast_residual_moves(spark: SparkSession, base: str,
 # --- the load model ------------------------------------------------------------------------
 
 def forecast_load_model(t: Tables, cfg: RunConfig):
-    """Both assignment passes of the forecast matrix and the segment occupancy table."""
-    paths = paths_on(t, cfg)
-    freq = frequency_for(t, cfg)
-    result = asg.assign_forecast(forecast_moves(t), paths, links.through_links(paths), freq)
-    occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq,
-                                      capacity_per_trip(t, cfg))
+    """Both assignment passes of the forecast matrix and the segment occupancy table.
+
+    Paths, frequency, capacity and the moves feed several joins each, so
+    they are materialized once in the shared work folder.
+    """
+    paths = materialize(paths_on(t, cfg))
+    freq = materialize(frequency_for(t, cfg))
+    cap = materialize(capacity_per_trip(t, cfg))
+    moves = materialize(forecast_moves(t))
+    result = asg.assign_forecast(moves, paths, links.through_links(paths), freq)
+    occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
     return result, occupancy
 
 

@@ -6,7 +6,7 @@ import logging
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
@@ -38,21 +38,36 @@ def build_session(app_name: str = "farebox", master: str | None = None,
 def work_root(spark: SparkSession) -> str:
     """Shared folder for tables the jobs write, taken from ``spark.checkpoint.dir``.
 
-    On a cluster this must name shared storage that all executors reach. When
-    the setting is absent (a local session), a fresh folder is made and set as
-    the checkpoint directory, so later calls reuse it.
+    On a cluster this must name shared storage that every executor reaches,
+    and it must be set. Only a local-mode session without the setting gets a
+    fresh folder of its own, which is then also set as the checkpoint
+    directory so later calls reuse it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
         root = jdir.get() if jdir.isDefined() else None
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         root = tempfile.mkdtemp(prefix="farebox-work-")
         log.warning("spark.checkpoint.dir is unset; using local folder %s", root)
+    if not spark.sparkContext._jsc.sc().getCheckpointDir().isDefined():
         spark.sparkContext.setCheckpointDir(root)
     return root.rstrip("/")
 
 
+def materialize(df: DataFrame) -> DataFrame:
+    """Writes ``df`` to the shared checkpoint folder and returns a frame reading it back.
+
+    Used where a plan reuses an intermediate result several times: the
+    result is computed once, survives the loss of executors, and later
+    plans start from it instead of repeating (and re-analysing) its lineage.
+    """
+    work_root(df.sparkSession)
+    return df.checkpoint(eager=True)
+
+
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work root for one run of one job."""
     return f"{work_root(spark)}/farebox/{purpose}/{uuid.uuid4().hex}"
