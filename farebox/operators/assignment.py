@@ -157,6 +157,25 @@ class Assignment(NamedTuple):
 LEG_COLUMNS = ["route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt", "pass"]
 
 
+def _combine(moves: DataFrame, key: list[str], pass1: DataFrame, pass2: DataFrame,
+             residual: DataFrame, matched2: DataFrame) -> Assignment:
+    """Stacks the legs of both passes and classifies the moves neither placed."""
+    legs1 = pass1.where(F.col("corr_cnt").isNotNull()).select(
+        *key, "route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt",
+        F.lit(1).alias("pass"))
+    legs2 = pass2.where(F.col("corr_cnt").isNotNull()).select(
+        *key, "route_id", "trip_id", F.col("leg_sequence_on").alias("stop_sequence_on"),
+        F.col("leg_sequence_off").alias("stop_sequence_off"), "corr_cnt", F.lit(2).alias("pass"))
+    legs = legs1.unionByName(legs2)
+    placed = legs.groupBy(*key).agg(F.min("pass").alias("pass"))
+    through = matched2.select(*key).distinct().withColumn("_through", F.lit(True))
+    tagged = residual.join(through, key, "left").join(placed, key, "left_anti")
+    reason = F.when((F.col("reason") == "no_direct_link") & F.col("_through").isNull(),
+                    F.lit("no_routes")).otherwise(F.lit("no_schedules"))
+    unassigned = tagged.withColumn("reason", reason).drop("_through")
+    return Assignment(legs, unassigned, moves.join(placed, key, "left"))
+
+
 def assign_forecast(moves: DataFrame, paths: DataFrame, through: DataFrame, frequency: DataFrame,
                     move_key: Sequence[str] = FORECAST_MOVE_KEY,
                     through_cost: str = "hops") -> Assignment:
@@ -173,21 +192,139 @@ def assign_forecast(moves: DataFrame, paths: DataFrame, through: DataFrame, freq
     chosen = materialize(shortest_through_link(
         through_candidates(residual.drop("reason"), through, key), key, through_cost))
     pass2 = allocate_by_variant(split_through_legs(chosen, paths), frequency, key)
-    legs1 = pass1.where(F.col("corr_cnt").isNotNull()).select(
-        *key, "route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt",
-        F.lit(1).alias("pass"))
-    legs2 = pass2.where(F.col("corr_cnt").isNotNull()).select(
-        *key, "route_id", "trip_id", F.col("leg_sequence_on").alias("stop_sequence_on"),
-        F.col("leg_sequence_off").alias("stop_sequence_off"), "corr_cnt", F.lit(2).alias("pass"))
-    legs = legs1.unionByName(legs2)
-    placed = legs.groupBy(*key).agg(F.min("pass").alias("pass"))
-    matched2 = chosen.select(*key).distinct().withColumn("_through", F.lit(True))
-    tagged = (residual.join(matched2, key, "left")
-              .join(placed, key, "left_anti"))
-    reason = F.when((F.col("reason") == "no_direct_link") & F.col("_through").isNull(),
-                    F.lit("no_routes")).otherwise(F.lit("no_schedules"))
-    unassigned = tagged.withColumn("reason", reason).drop("_through")
-    return Assignment(legs, unassigned, moves.join(placed, key, "left"))
+    return _combine(moves, key, pass1, pass2, residual, chosen)
+
+
+# --- recorded demand --------------------------------------------------------------------------
+
+# A recorded move is identified by its seven key columns folded into one
+# struct. Struct equality treats null fields as equal, so moves of the older
+# shape (null trip ids and sequences) keep one identity through every join.
+MOVE_ID = "move_id"
+ACTUAL_THROUGH_MATCH = ("route_id", "stop_id_on", "stop_id_off", "site_id_on", "site_id_off")
+
+
+def with_move_id(moves: DataFrame, move_columns: Sequence[str]) -> DataFrame:
+    """Adds ``move_id``, the struct of the move's key columns."""
+    return moves.withColumn(MOVE_ID, F.struct(*move_columns))
+
+
+def _path_end(paths: DataFrame, side: str) -> DataFrame:
+    cols = {"route_id": "route", "trip_id": "trip", "stop_sequence": "seq", "stop_id": "stop",
+            "site_id": "site"}
+    return paths.select(*[F.col(c).alias(f"_{side}_{n}") for c, n in cols.items()])
+
+
+def _recorded_pairs(moves: DataFrame, paths: DataFrame, on_match: dict[str, str],
+                    off_match: dict[str, str]) -> DataFrame:
+    """Moves joined to a boarding path row, then a later alighting row of the same trip.
+
+    ``on_match`` and ``off_match`` map move columns to path columns (``route``,
+    ``trip``, ``seq``, ``stop``, ``site``) that must be equal; nulls never match.
+    """
+    on, off = _path_end(paths, "on"), _path_end(paths, "off")
+    cond_on = [F.col(m) == F.col(f"_on_{p}") for m, p in on_match.items()]
+    cond_off = [F.col("_off_trip") == F.col("_on_trip")] + [
+        F.col(m) == F.col(f"_off_{p}") for m, p in off_match.items()]
+    return (moves.join(on, cond_on).join(off, cond_off)
+            .where(F.col("_off_seq") > F.col("_on_seq"))
+            .select(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt",
+                    F.col("_on_trip").alias("trip_id"),
+                    F.col("_on_seq").alias("stop_sequence_on"),
+                    F.col("_off_seq").alias("stop_sequence_off")))
+
+
+def actual_direct_candidates(moves: DataFrame, paths: DataFrame) -> DataFrame:
+    """Pass-1 candidates of recorded moves, on the move's own route only.
+
+    A move with trip ids matches the link of its boarding trip between its
+    recorded sequences, stops and sites (the alighting trip id is not
+    compared). A move without trip ids matches any trip of its route between
+    its two stops. A move neither rule matches is retried on its route by
+    site pair. Per move and trip the link with fewest hops wins, ties to the
+    earlier boarding.
+    """
+    on_route = {"route_id": "route", "site_id_on": "site"}
+    exact = _recorded_pairs(
+        moves.where(F.col("trip_id_on").isNotNull()), paths,
+        {**on_route, "trip_id_on": "trip", "stop_sequence_on": "seq", "stop_id_on": "stop"},
+        {"stop_sequence_off": "seq", "stop_id_off": "stop", "site_id_off": "site"})
+    by_stop = _recorded_pairs(
+        moves.where(F.col("trip_id_on").isNull()), paths,
+        {**on_route, "stop_id_on": "stop"}, {"stop_id_off": "stop", "site_id_off": "site"})
+    first = exact.unionByName(by_stop)
+    retry = moves.join(first.select(MOVE_ID).distinct(), MOVE_ID, "left_anti")
+    by_site = _recorded_pairs(retry, paths, on_route, {"site_id_off": "site"})
+    pairs = first.unionByName(by_site)
+    hops = F.col("stop_sequence_off") - F.col("stop_sequence_on")
+    best = F.min_by(F.struct("stop_sequence_on", "stop_sequence_off"),
+                    F.struct(hops, F.col("stop_sequence_on"))).alias("_best")
+    return (pairs.groupBy(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id")
+            .agg(best)
+            .select(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id",
+                    F.col("_best.stop_sequence_on").alias("stop_sequence_on"),
+                    F.col("_best.stop_sequence_off").alias("stop_sequence_off")))
+
+
+def recorded_through_legs(residual: DataFrame, paths: DataFrame) -> DataFrame:
+    """Legs of residual moves recorded on two different trips of their route.
+
+    Leg 1 rides the boarding trip from the recorded boarding to its last
+    stop, leg 2 the alighting trip from its first stop to the recorded
+    alighting. Each leg carries the whole move; either alone is a match. Both
+    legs share one allocation group, so frequency only decides whether the
+    move is loaded at all.
+    """
+    ends = paths.groupBy("trip_id").agg(F.min("stop_sequence").alias("first_sequence"),
+                                        F.max("stop_sequence").alias("last_sequence"))
+    stops = paths.select("route_id", "trip_id", "stop_sequence", "stop_id").join(ends, "trip_id")
+    moves = residual.where(F.col("trip_id_on").isNotNull() & F.col("trip_id_off").isNotNull()
+                           & (F.col("trip_id_on") != F.col("trip_id_off")))
+    base = moves.select(MOVE_ID, "route_id", "cnt", "trip_id_on", "stop_sequence_on",
+                        "stop_id_on", "trip_id_off", "stop_sequence_off", "stop_id_off")
+    leg1 = (base.join(stops.withColumnsRenamed({"trip_id": "trip_id_on",
+                                                "stop_sequence": "stop_sequence_on",
+                                                "stop_id": "stop_id_on"}),
+                      ["route_id", "trip_id_on", "stop_sequence_on", "stop_id_on"])
+            .select(MOVE_ID, "route_id", "cnt", F.lit(1).alias("leg"),
+                    F.col("trip_id_on").alias("trip_id"),
+                    F.col("stop_sequence_on").alias("leg_sequence_on"),
+                    F.col("last_sequence").alias("leg_sequence_off")))
+    leg2 = (base.join(stops.withColumnsRenamed({"trip_id": "trip_id_off",
+                                                "stop_sequence": "stop_sequence_off",
+                                                "stop_id": "stop_id_off"}),
+                      ["route_id", "trip_id_off", "stop_sequence_off", "stop_id_off"])
+            .select(MOVE_ID, "route_id", "cnt", F.lit(2).alias("leg"),
+                    F.col("trip_id_off").alias("trip_id"),
+                    F.col("first_sequence").alias("leg_sequence_on"),
+                    F.col("stop_sequence_off").alias("leg_sequence_off")))
+    return (leg1.unionByName(leg2)
+            .where(F.col("leg_sequence_off") > F.col("leg_sequence_on"))
+            .withColumn("variant_name", F.lit("recorded")))
+
+
+def assign_actual(moves: DataFrame, paths: DataFrame, through: DataFrame,
+                  frequency: DataFrame, move_columns: Sequence[str]) -> Assignment:
+    """Both passes for recorded moves, each restricted to its own route.
+
+    ``moves`` has the ``move_columns`` key, ``site_id_on``, ``site_id_off``
+    and ``cnt``. Pass 2 first rides recorded through moves on their two
+    trips; what remains is matched to through links of the route by stops
+    and sites (no site-only retry), the shortest travelled length winning.
+    """
+    key = [MOVE_ID]
+    m = with_move_id(moves, move_columns)
+    pass1 = materialize(allocate_by_frequency(actual_direct_candidates(m, paths), frequency, key))
+    residual = residual_moves(m, pass1, key)
+    recorded = materialize(recorded_through_legs(residual, paths))
+    rest = residual.join(recorded.select(*key).distinct(), key, "left_anti")
+    inferred = materialize(shortest_through_link(
+        through_candidates(rest.drop("reason"), through, key, ACTUAL_THROUGH_MATCH),
+        key, "link_length"))
+    legs = split_through_legs(inferred, paths).unionByName(recorded, allowMissingColumns=True)
+    pass2 = allocate_by_variant(legs, frequency, key)
+    matched2 = recorded.select(*key).unionByName(inferred.select(*key))
+    return _combine(m, key, pass1, pass2, residual, matched2)
 
 
 def assignment_summary(assignment: Assignment, occupancy: DataFrame) -> DataFrame:

@@ -359,6 +359,44 @@ def crowded_segments(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RU
                        "stop_sequence_on").limit(n)
 
 
+def recorded_moves(t: Tables, cfg: RunConfig) -> DataFrame:
+    """The run's OD matrix from recorded boardings, with the site of each end."""
+    stops = network.normalize_stops(t.stops, [cfg.network_day], cfg.scenario_id)
+    moves = demand.od_matrix(t.onoff, cfg.dates, cfg.hours, cfg.od_agg)
+    return demand.attach_sites(moves, stops).select(*OD_COLUMNS, "site_id_on", "site_id_off")
+
+
+def actual_load_model(t: Tables, cfg: RunConfig):
+    """Both assignment passes of recorded demand, each move on its own route, and occupancy."""
+    paths = materialize(paths_on(t, cfg))
+    freq = materialize(frequency_for(t, cfg))
+    cap = materialize(capacity_per_trip(t, cfg))
+    moves = materialize(recorded_moves(t, cfg))
+    result = asg.assign_actual(moves, paths, links.through_links(paths), freq, demand.MOVE_KEY)
+    occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
+    return result, occupancy
+
+
+def actual_trips_occupancy(spark: SparkSession, base: str,
+                           cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Boardings, load and volume over capacity per segment for recorded demand."""
+    return actual_load_model(Tables(spark, base), cfg)[1]
+
+
+def actual_unassigned_moves(spark: SparkSession, base: str,
+                            cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Recorded moves no trip of their route could carry, with the reason."""
+    result, _ = actual_load_model(Tables(spark, base), cfg)
+    return result.unassigned.select(*OD_COLUMNS, "site_id_on", "site_id_off", "reason")
+
+
+def actual_assignment_summary(spark: SparkSession, base: str,
+                              cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Demand, placed by each pass, unassigned, boardings and alightings of the recorded run."""
+    result, occupancy = actual_load_model(Tables(spark, base), cfg)
+    return asg.assignment_summary(result, occupancy)
+
+
 # --- ridership and delivery ----------------------------------------------------------------
 
 def distinct_onoff(t: Tables) -> DataFrame:

@@ -121,3 +121,57 @@ def test_repartitioning_changes_nothing(spark, model):
     result, occ = model
     again = occ.repartition(7, "site_id_on")
     assert sorted(map(tuple, occ.collect())) == sorted(map(tuple, again.collect()))
+
+
+# Recorded moves on route 1: (trip_on, seq_on, stop_on, trip_off, seq_off, stop_off, cnt).
+RECORDED = [(10, 1, 1, 10, 3, 3, 10.0), (None, None, 1, None, None, 2, 4.0),
+            (None, None, 6, None, None, 2, 3.0), (10, 2, 2, 11, 2, 5, 5.0),
+            (None, None, 2, None, None, 5, 2.0)]
+SITE_OF = {stop: site for _, _, stops, _, _ in NETWORK for stop, site in stops}
+
+
+@pytest.fixture(scope="module")
+def actual(spark):
+    from farebox.operators import demand
+    paths = paths_frame(spark, NETWORK)
+    freq = spark.createDataFrame([(r, t, f) for r, t, _, f, _ in NETWORK],
+                                 "route_id long, trip_id long, num_of_trips double")
+    cap = spark.createDataFrame([(r, t, c) for r, t, _, _, c in NETWORK],
+                                "route_id long, trip_id long, capacity double")
+    rows = [(1, a, b, c, d, e, f, n, SITE_OF[c], SITE_OF[f]) for a, b, c, d, e, f, n in RECORDED]
+    moves = spark.createDataFrame(rows, "route_id long, trip_id_on long, stop_sequence_on int, "
+                                        "stop_id_on long, trip_id_off long, stop_sequence_off int, "
+                                        "stop_id_off long, cnt double, site_id_on long, "
+                                        "site_id_off long")
+    result = asg.assign_actual(moves, paths, links.through_links(paths), freq, demand.MOVE_KEY)
+    occ = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
+    return result, occ
+
+
+def test_actual_loads(actual):
+    _, occ = actual
+    got = {(r.trip_id, r.stop_sequence_on): r.trip_volume for r in occ.collect()}
+    assert got == {(10, 1): 17.0, (10, 2): 17.0, (11, 1): 7.0, (11, 2): 0.0, (20, 1): 0.0,
+                   (30, 1): 0.0}
+
+
+def test_actual_passes(actual):
+    result, occ = actual
+    s = asg.assignment_summary(result, occ).first()
+    assert (s.demand, s.pass1, s.pass2, s.unassigned) == (24.0, 17.0, 7.0, 0.0)
+    assert result.unassigned.count() == 0
+
+
+def test_actual_recorded_through_with_idle_trip_is_only_reported(spark):
+    from farebox.operators import demand
+    idle = [(1, 10, NETWORK[0][2], 6.0, 50.0), (1, 11, NETWORK[1][2], 0.0, 50.0)]
+    paths = paths_frame(spark, idle)
+    freq = spark.createDataFrame([(1, 10, 0.0), (1, 11, 0.0)],
+                                 "route_id long, trip_id long, num_of_trips double")
+    moves = spark.createDataFrame([(1, 10, 2, 2, 11, 2, 5, 5.0, B, D)],
+                                  "route_id long, trip_id_on long, stop_sequence_on int, "
+                                  "stop_id_on long, trip_id_off long, stop_sequence_off int, "
+                                  "stop_id_off long, cnt double, site_id_on long, site_id_off long")
+    result = asg.assign_actual(moves, paths, links.through_links(paths), freq, demand.MOVE_KEY)
+    assert result.legs.count() == 0
+    assert [r.reason for r in result.unassigned.collect()] == ["no_schedules"]
