@@ -170,3 +170,37 @@ def unscheduled_demand_trips(frequency: DataFrame, moves: DataFrame) -> DataFram
     return (idle.join(by_trip, "trip_id", "left_semi")
             .unionByName(idle.join(by_route, "route_id", "left_semi"))
             .distinct())
+
+
+def recover_frequency(frequency: DataFrame, unscheduled: DataFrame, timetable: DataFrame,
+                      dates: Sequence[DateLike], hours: tuple[int, int],
+                      scenario_id: int = BASE_SCENARIO,
+                      today: DateLike | None = None) -> tuple[DataFrame, DataFrame]:
+    """Planned frequency for trips that carry demand but have no active calendar.
+
+    For the ``unscheduled`` trips, timetable rows valid on each date's state
+    date, non-zero and in the window are used without the service calendar.
+    Per date and trip the group with the highest ``log_id`` wins, then the
+    largest row value; its sum is that day's departures, averaged over the
+    days present. Positive results replace the zero in ``frequency``; the
+    remaining trips are returned as the second frame (``route_id, trip_id``).
+    """
+    rows = (timetable.where((F.col("scenario_id") == scenario_id) & (F.col("num_of_trips") > 0)
+                            & clock_window("time", hours))
+            .join(unscheduled.select("trip_id").distinct(), "trip_id", "left_semi")
+            .select("trip_id", "num_of_trips", "log_id", "valid_from", "valid_to"))
+    rows = explode_service_dates(rows, dates, today)
+    groups = (rows.groupBy("service_date", "trip_id", "num_of_trips", "log_id")
+              .agg(F.sum("num_of_trips").alias("total")))
+    daily = (groups.groupBy("service_date", "trip_id")
+             .agg(F.max_by("total", F.struct("log_id", "num_of_trips")).alias("departures")))
+    recovered = (daily.groupBy("trip_id").agg(F.avg("departures").alias("recovered"))
+                 .where(F.col("recovered") > 0))
+    updated = (frequency.join(recovered, "trip_id", "left")
+               .withColumn("num_of_trips",
+                           F.when((F.col("num_of_trips") == 0) & F.col("recovered").isNotNull(),
+                                  F.col("recovered")).otherwise(F.col("num_of_trips")))
+               .select("route_id", "trip_id", "num_of_trips"))
+    still_idle = (unscheduled.select("route_id", "trip_id").distinct()
+                  .join(recovered, "trip_id", "left_anti"))
+    return updated, still_idle
