@@ -43,7 +43,7 @@ def run_frequency(t: Tables, cfg: RunConfig, moves: DataFrame, mode: str):
     if cfg.schedule == "observed":
         freq = transit.observed_frequency(t, cfg)
         return freq, freq.limit(0).select("route_id", "trip_id")
-    freq = transit.planned_frequency(t, cfg)
+    freq = materialize(transit.planned_frequency(t, cfg))
     if mode == "forecast":
         idle = freq.where(F.col("num_of_trips") == 0).select("route_id", "trip_id")
     else:
@@ -131,7 +131,9 @@ def actual_run_info(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN
 
 def routes_no_schedule(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Trips recorded demand names that neither calendar nor timetable recovery can schedule."""
-    return run_load_model(spark, base, cfg, "actual").routes_no_schedule
+    t = Tables(spark, base)
+    window_moves = service_window(t.onoff, "timestamp_on", cfg.dates, cfg.hours)
+    return run_frequency(t, cfg, window_moves, "actual")[1]
 
 
 def observed_actual_trips_occupancy(spark: SparkSession, base: str,
