@@ -73,6 +73,32 @@ def run_info(cfg: RunConfig, mode: str, summary: DataFrame) -> DataFrame:
                     F.col("entry.value").alias("value")))
 
 
+class Network(NamedTuple):
+    """Supply side of a run: selected trips, their paths, frequency and capacity."""
+    trips: DataFrame
+    paths: DataFrame
+    frequency: DataFrame
+    capacity: DataFrame
+    unscheduled: DataFrame
+
+
+def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast") -> Network:
+    """Trips, paths, frequency (with recovery) and capacity for the run's dates.
+
+    Each part feeds several joins of the assignment, so each is materialized
+    once in the shared work folder.
+    """
+    window_moves = None
+    if mode == "actual":
+        window_moves = service_window(t.onoff, "timestamp_on", cfg.dates, cfg.hours)
+    trips = materialize(transit.network_union(t, cfg))
+    paths = materialize(transit.paths_on(t, cfg))
+    freq, idle = run_frequency(t, cfg, window_moves, mode)
+    cap = materialize(supply.trip_capacity(trips, transit.fleet_per_day(t, cfg),
+                                           supply.default_capacities(t.vehicle_capacities)))
+    return Network(trips, paths, materialize(freq), cap, idle)
+
+
 def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
                    mode: str = "forecast") -> LoadModelResult:
     """The whole run for either mode and either schedule."""
@@ -81,29 +107,23 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     if cfg.schedule not in SCHEDULES:
         raise ValueError(f"unknown schedule {cfg.schedule!r}")
     t = Tables(spark, base)
-    paths = materialize(transit.paths_on(t, cfg))
-    if mode == "forecast":
-        moves = materialize(transit.forecast_moves(t))
-        window_moves = None
-    else:
-        moves = materialize(transit.recorded_moves(t, cfg))
-        window_moves = service_window(t.onoff, "timestamp_on", cfg.dates, cfg.hours)
-    freq, idle = run_frequency(t, cfg, window_moves, mode)
-    freq = materialize(freq)
-    cap = materialize(transit.capacity_per_trip(t, cfg))
+    net = build_network(t, cfg, mode)
+    paths, freq = net.paths, net.frequency
     through = links.through_links(paths)
     if mode == "forecast":
+        moves = materialize(transit.forecast_moves(t))
         result = asg.assign_forecast(moves, paths, through, freq)
         unassigned = result.unassigned.select("file_name", "site_id_on", "site_id_off", "cnt",
                                               "reason")
     else:
+        moves = materialize(transit.recorded_moves(t, cfg))
         result = asg.assign_actual(moves, paths, through, freq, demand.MOVE_KEY)
         unassigned = result.unassigned.select(*transit.OD_COLUMNS, "site_id_on", "site_id_off",
                                               "reason")
     occupancy = materialize(
-        asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap))
+        asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, net.capacity))
     summary = asg.assignment_summary(result, occupancy)
-    return LoadModelResult(occupancy, unassigned, idle, run_info(cfg, mode, summary))
+    return LoadModelResult(occupancy, unassigned, net.unscheduled, run_info(cfg, mode, summary))
 
 
 def write_results(result: LoadModelResult, out: str, fmt: str = "parquet",

@@ -174,6 +174,11 @@ def mean_observed_frequency(spark: SparkSession, base: str,
     return observed_frequency(Tables(spark, base), cfg)
 
 
+def fleet_per_day(t: Tables, cfg: RunConfig) -> DataFrame:
+    """Mean places per vehicle per trip and service date (all columns)."""
+    return _fleet(t, cfg)
+
+
 def _fleet(t: Tables, cfg: RunConfig) -> DataFrame:
     active = supply.active_services(t.services, cfg.dates)
     return supply.fleet_capacity(routes_on(t, cfg, cfg.state_dates), t.fleet, active,
