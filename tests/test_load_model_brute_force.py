@@ -1,9 +1,10 @@
-"""The forecast load model against a plain-Python computation of the same rules.
+"""Both load models against a plain-Python computation of the same rules.
 
-The inputs are the network, frequency, capacity and matrix queries (each
+The inputs are the network, frequency, capacity and demand queries (each
 checked against SQL elsewhere), collected to Python. The assignment and the
 occupancy table are then recomputed by nested loops over those rows and
-compared with the Spark results on the sf0.01 tables.
+compared with the Spark results on the sf0.01 tables, for the forecast
+matrix and for recorded demand.
 """
 
 from __future__ import annotations
@@ -28,82 +29,195 @@ def ratio(num: float, den: float) -> float | None:
     return round_half_away(num / den) if den else None
 
 
-def brute_force(paths, variants, freq, cap, moves):
-    """Legs, unassigned moves, occupancy rows and moves placed per pass."""
-    by_trip = defaultdict(list)
-    for p in paths:
-        by_trip[p["trip_id"]].append(p)
-    for rows in by_trip.values():
-        rows.sort(key=lambda r: r["stop_sequence"])
-    route_of = {t: rows[0]["route_id"] for t, rows in by_trip.items()}
-    first_seq = {t: rows[0]["stop_sequence"] for t, rows in by_trip.items()}
-    last_seq = {t: rows[-1]["stop_sequence"] for t, rows in by_trip.items()}
+class Network:
+    """Path rows per trip in stop order, with each trip's route, variant and ends."""
 
-    def f(trip):
-        return freq.get(trip, 0.0)
+    def __init__(self, paths, variants, freq):
+        self.rows = defaultdict(list)
+        for p in paths:
+            self.rows[p["trip_id"]].append(p)
+        for rows in self.rows.values():
+            rows.sort(key=lambda r: r["stop_sequence"])
+        self.route = {t: rows[0]["route_id"] for t, rows in self.rows.items()}
+        self.variant = {t: variants[t] for t in self.rows}
+        self.first = {t: rows[0]["stop_sequence"] for t, rows in self.rows.items()}
+        self.last = {t: rows[-1]["stop_sequence"] for t, rows in self.rows.items()}
+        self.max_length = {t: max(r["stop_length_graph"] for r in rows)
+                           for t, rows in self.rows.items()}
+        self.freq = freq
 
+    def f(self, trip):
+        return self.freq.get(trip, 0.0)
+
+    def through_pairs(self, route=None):
+        """(group, trip A, trip B) for different trips of one route and variant."""
+        for a_trip in self.rows:
+            for b_trip in self.rows:
+                if a_trip == b_trip or self.route[a_trip] != self.route[b_trip]:
+                    continue
+                if self.variant[a_trip] != self.variant[b_trip]:
+                    continue
+                if route is not None and self.route[a_trip] != route:
+                    continue
+                yield (self.route[a_trip], self.variant[a_trip]), a_trip, b_trip
+
+    def split(self, chosen):
+        """The two legs of each chosen through link, dropping empty ones."""
+        out = {}
+        for group, (_, a_trip, a_seq, b_trip, b_seq) in chosen.items():
+            pieces = [(a_trip, a_seq, self.last[a_trip]), (b_trip, self.first[b_trip], b_seq)]
+            pieces = [p for p in pieces if p[2] > p[1]]
+            if pieces:
+                out[group] = pieces
+        return out
+
+    def by_variant(self, variant_legs, cnt):
+        """Legs carrying each variant's share, split by largest leg frequency; [] if none runs."""
+        weights = {g: max(self.f(t) for t, _, _ in pieces) for g, pieces in variant_legs.items()}
+        total = sum(weights.values())
+        if total <= 0:
+            return []
+        return [(t, on, off, cnt * weights[g] / total)
+                for g, pieces in variant_legs.items() for t, on, off in pieces]
+
+
+def eq(a, b) -> bool:
+    """Equality where a null never matches."""
+    return a is not None and b is not None and a == b
+
+
+def ends_match(row, move, side, fields) -> bool:
+    """Whether a path row equals the move's ``side`` end in every listed field."""
+    return all(eq(row[f], move[f"{f}_{side}"]) for f in fields)
+
+
+def best_direct(net, trips, on_ok, off_ok):
+    """Per trip, the link with fewest hops (then earliest boarding) whose ends pass the tests."""
+    direct = {}
+    for trip in trips:
+        rows = net.rows[trip]
+        best = None
+        for a in rows:
+            if not on_ok(trip, a):
+                continue
+            for b in rows:
+                if b["stop_sequence"] > a["stop_sequence"] and off_ok(b):
+                    cand = (b["stop_sequence"] - a["stop_sequence"], a["stop_sequence"],
+                            b["stop_sequence"])
+                    best = cand if best is None or cand < best else best
+        if best:
+            direct[trip] = best
+    return direct
+
+
+def allocate(net, direct, cnt):
+    total = sum(net.f(t) for t in direct)
+    if total <= 0:
+        return []
+    return [(t, on, off, cnt * net.f(t) / total) for t, (_, on, off) in direct.items()]
+
+
+def assign_forecast(net, moves):
+    """Legs, unassigned reasons and moves placed per pass for a site-level matrix."""
     legs, unassigned, placed = [], {}, defaultdict(int)
     for (file_name, son, soff), cnt in moves.items():
-        # Pass 1: per trip serving both sites in order, fewest hops, then earliest boarding.
-        direct = {}
-        for trip, rows in by_trip.items():
-            best = None
-            for a in rows:
-                if a["site_id"] != son:
-                    continue
-                for b in rows:
-                    if b["site_id"] == soff and b["stop_sequence"] > a["stop_sequence"]:
-                        cand = (b["stop_sequence"] - a["stop_sequence"], a["stop_sequence"],
-                                b["stop_sequence"])
-                        best = cand if best is None or cand < best else best
-            if best:
-                direct[trip] = best
-        total = sum(f(t) for t in direct)
-        if total > 0:
-            legs += [(t, on, off, cnt * f(t) / total) for t, (_, on, off) in direct.items()]
+        direct = best_direct(net, net.rows, lambda _t, a: eq(a["site_id"], son),
+                             lambda b: eq(b["site_id"], soff))
+        got = allocate(net, direct, cnt)
+        if got:
+            legs += got
             placed[1] += 1
             continue
-        # Pass 2: ride trip A of a variant to its end, continue on another trip B of it.
         chosen = {}
-        for a_trip, a_rows in by_trip.items():
-            for b_trip, b_rows in by_trip.items():
-                if a_trip == b_trip or route_of[a_trip] != route_of[b_trip]:
+        for group, a_trip, b_trip in net.through_pairs():
+            for a in net.rows[a_trip]:
+                if not eq(a["site_id"], son):
                     continue
-                if variants[a_trip] != variants[b_trip]:
-                    continue
-                group = (route_of[a_trip], variants[a_trip])
-                for a in a_rows:
-                    if a["site_id"] != son:
+                for b in net.rows[b_trip]:
+                    if b["stop_sequence"] > 1 and eq(b["site_id"], soff):
+                        hops = net.last[a_trip] - a["stop_sequence"] + b["stop_sequence"]
+                        cand = (hops, a_trip, a["stop_sequence"], b_trip, b["stop_sequence"])
+                        if group not in chosen or cand < chosen[group]:
+                            chosen[group] = cand
+        got = net.by_variant(net.split(chosen), cnt)
+        if got:
+            legs += got
+            placed[2] += 1
+            continue
+        unassigned[(file_name, son, soff)] = (
+            "no_routes" if not direct and not chosen else "no_schedules")
+    return legs, unassigned, placed
+
+
+def assign_actual(net, moves):
+    """The same for recorded moves, each kept to its own route."""
+    legs, unassigned, placed = [], {}, defaultdict(int)
+    for m in moves:
+        route = m["route_id"]
+        trips = [t for t in net.rows if net.route[t] == route]
+        # Exact on the boarding trip, or by stops without trip ids; else retry by sites.
+        fields = ("stop_sequence", "stop_id", "site_id") if m["trip_id_on"] is not None else (
+            "stop_id", "site_id")
+        candidates = [t for t in trips if m["trip_id_on"] in (None, t)]
+        direct = best_direct(net, candidates, lambda _t, a: ends_match(a, m, "on", fields),
+                             lambda b: ends_match(b, m, "off", fields))
+        if not direct:
+            direct = best_direct(net, trips, lambda _t, a: ends_match(a, m, "on", ("site_id",)),
+                                 lambda b: ends_match(b, m, "off", ("site_id",)))
+        cnt = m["cnt"]
+        got = allocate(net, direct, cnt)
+        if got:
+            legs += got
+            placed[1] += 1
+            continue
+        # Recorded through: boarding trip to its end, alighting trip from its start.
+        recorded = []
+        t_on, t_off = m["trip_id_on"], m["trip_id_off"]
+        if t_on is not None and t_off is not None and t_on != t_off:
+            recorded_end = ("stop_sequence", "stop_id")
+            for a in net.rows.get(t_on, []):
+                if net.route[t_on] == route and ends_match(a, m, "on", recorded_end):
+                    recorded.append((t_on, a["stop_sequence"], net.last[t_on]))
+            for b in net.rows.get(t_off, []):
+                if net.route[t_off] == route and ends_match(b, m, "off", recorded_end):
+                    recorded.append((t_off, net.first[t_off], b["stop_sequence"]))
+            recorded = [leg for leg in recorded if leg[2] > leg[1]]
+        chosen = {}
+        if recorded:
+            got = net.by_variant({(route, "recorded"): recorded}, cnt)
+        else:
+            # Inferred through: a through link of the route with the move's stops and sites.
+            stop_and_site = ("stop_id", "site_id")
+            for group, a_trip, b_trip in net.through_pairs(route):
+                for a in net.rows[a_trip]:
+                    if not ends_match(a, m, "on", stop_and_site):
                         continue
-                    for b in b_rows:
-                        if b["stop_sequence"] > 1 and b["site_id"] == soff:
-                            hops = last_seq[a_trip] - a["stop_sequence"] + b["stop_sequence"]
-                            cand = (hops, a_trip, a["stop_sequence"], b_trip, b["stop_sequence"])
+                    for b in net.rows[b_trip]:
+                        if b["stop_sequence"] > 1 and ends_match(b, m, "off", stop_and_site):
+                            length = abs(net.max_length[a_trip] - a["stop_length_graph"]
+                                         + b["stop_length_graph"])
+                            cand = (length, a_trip, a["stop_sequence"], b_trip, b["stop_sequence"])
                             if group not in chosen or cand < chosen[group]:
                                 chosen[group] = cand
-        variant_legs = {}
-        for group, (_, a_trip, a_seq, b_trip, b_seq) in chosen.items():
-            pieces = [(a_trip, a_seq, last_seq[a_trip]), (b_trip, first_seq[b_trip], b_seq)]
-            pieces = [p for p in pieces if p[2] > p[1]]
-            if pieces:
-                variant_legs[group] = pieces
-        weights = {g: max(f(t) for t, _, _ in pieces) for g, pieces in variant_legs.items()}
-        total_w = sum(weights.values())
-        if total_w > 0:
-            for g, pieces in variant_legs.items():
-                legs += [(t, on, off, cnt * weights[g] / total_w) for t, on, off in pieces]
+            got = net.by_variant(net.split(chosen), cnt)
+        if got:
+            legs += got
             placed[2] += 1
             continue
-        unassigned[(file_name, son, soff)] = (
-            "no_routes" if not direct and not chosen else "no_schedules")
+        key = tuple(m[c] for c in MOVE_COLUMNS)
+        matched = direct or recorded or chosen
+        unassigned[key] = "no_schedules" if matched else "no_routes"
+    return legs, unassigned, placed
 
+
+def occupancy(net, cap, legs):
+    """The segment rows: boardings, alightings, running load, capacity and stage totals."""
     boarded, alighted = defaultdict(float), defaultdict(float)
     for trip, on, off, share in legs:
         boarded[(trip, on)] += share
         alighted[(trip, off)] += share
-
     segments = []
-    for trip, rows in by_trip.items():
+    for trip, rows in net.rows.items():
         load = 0.0
         for a, b in zip(rows, rows[1:]):
             t_in = boarded[(trip, a["stop_sequence"])]
@@ -111,13 +225,13 @@ def brute_force(paths, variants, freq, cap, moves):
             load += t_in
             volume = round_half_away(load)
             load -= t_out
-            trip_cap = round_half_away(cap.get(trip, 0.0) * f(trip))
+            trip_cap = round_half_away(cap.get(trip, 0.0) * net.f(trip))
             segments.append({
                 "route_id": a["route_id"], "trip_id": trip,
                 "stop_sequence_on": a["stop_sequence"], "stop_id_on": a["stop_id"],
                 "site_id_on": a["site_id"], "stop_sequence_off": b["stop_sequence"],
                 "stop_id_off": b["stop_id"], "site_id_off": b["site_id"],
-                "num_of_trips": f(trip), "trip_capacity": trip_cap, "trip_in": t_in,
+                "num_of_trips": net.f(trip), "trip_capacity": trip_cap, "trip_in": t_in,
                 "trip_out": t_out, "trip_volume": volume, "trip_voc": ratio(volume, trip_cap)})
     stage_cap, stage_vol = defaultdict(float), defaultdict(float)
     for s in segments:
@@ -129,7 +243,7 @@ def brute_force(paths, variants, freq, cap, moves):
         s["stage_capacity"] = stage_cap[stage]
         s["stage_volume"] = round_half_away(stage_vol[stage])
         s["stage_voc"] = ratio(s["stage_volume"], s["stage_capacity"])
-    return legs, unassigned, segments, placed
+    return segments
 
 
 def close(a, b) -> bool:
@@ -140,34 +254,66 @@ def close(a, b) -> bool:
     return a == b
 
 
+MOVE_COLUMNS = ["route_id", "trip_id_on", "stop_sequence_on", "stop_id_on", "trip_id_off",
+                "stop_sequence_off", "stop_id_off"]
+
+
 @pytest.fixture(scope="module")
-def expected(spark, sf001):
+def network(spark, sf001):
     paths = [r.asDict() for r in transit.trip_stop_paths(spark, sf001).collect()]
     variants = {r.trip_id: r.variant_name for r in transit.select_routes(spark, sf001).collect()}
     freq = {r.trip_id: r.num_of_trips
             for r in transit.mean_planned_frequency(spark, sf001).collect()}
     cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, sf001).collect()}
+    return Network(paths, variants, freq), cap
+
+
+@pytest.fixture(scope="module")
+def forecast(spark, sf001, network):
+    net, cap = network
     moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
              for r in transit.forecast_matrix(spark, sf001).collect()}
-    return brute_force(paths, variants, freq, cap, moves)
+    legs, unassigned, placed = assign_forecast(net, moves)
+    return occupancy(net, cap, legs), unassigned, placed
+
+
+@pytest.fixture(scope="module")
+def actual(spark, sf001, network):
+    net, cap = network
+    moves = [r.asDict() for r in transit.od_matrix_sites(spark, sf001).collect()]
+    legs, unassigned, placed = assign_actual(net, moves)
+    return occupancy(net, cap, legs), unassigned, placed
 
 
-def test_tables_exercise_both_passes(expected):
-    _, unassigned, _, placed = expected
-    assert placed[1] > 0 and placed[2] > 0 and unassigned
+def same_segments(got_df, want_rows) -> list:
+    want = {(s["trip_id"], s["stop_sequence_on"]): s for s in want_rows}
+    got = {(r.trip_id, r.stop_sequence_on): r.asDict() for r in got_df.collect()}
+    if got.keys() != want.keys():
+        return [("keys", sorted(got.keys() ^ want.keys())[:5])]
+    return [(k, c, got[k][c], want[k][c]) for k in want for c in want[k]
+            if not close(got[k][c], want[k][c])]
 
 
-def test_occupancy_matches_brute_force(spark, sf001, expected):
-    want = {(s["trip_id"], s["stop_sequence_on"]): s for s in expected[2]}
-    got = {(r.trip_id, r.stop_sequence_on): r.asDict()
-           for r in transit.forecast_trips_occupancy(spark, sf001).collect()}
-    assert got.keys() == want.keys()
-    bad = [(k, c, got[k][c], want[k][c]) for k in want for c in want[k]
-           if not close(got[k][c], want[k][c])]
-    assert bad == []
+def test_tables_exercise_both_passes(forecast, actual):
+    for _, unassigned, placed in (forecast, actual):
+        assert placed[1] > 0 and placed[2] > 0 and unassigned
 
 
-def test_unassigned_moves_match_brute_force(spark, sf001, expected):
+def test_forecast_occupancy_matches_brute_force(spark, sf001, forecast):
+    assert same_segments(transit.forecast_trips_occupancy(spark, sf001), forecast[0]) == []
+
+
+def test_forecast_unassigned_moves_match_brute_force(spark, sf001, forecast):
     got = {(r.file_name, r.site_id_on, r.site_id_off): r.reason
            for r in transit.forecast_unassigned_moves(spark, sf001).collect()}
-    assert got == expected[1]
+    assert got == forecast[1]
+
+
+def test_actual_occupancy_matches_brute_force(spark, sf001, actual):
+    assert same_segments(transit.actual_trips_occupancy(spark, sf001), actual[0]) == []
+
+
+def test_actual_unassigned_moves_match_brute_force(spark, sf001, actual):
+    got = {tuple(r[c] for c in MOVE_COLUMNS): r.reason
+           for r in transit.actual_unassigned_moves(spark, sf001).collect()}
+    assert got == actual[1]
