@@ -4,13 +4,15 @@ within their error bound, and the balance laws of the load model."""
 from __future__ import annotations
 
 import bisect
+import os
+import re
 from collections import defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
 from farebox.plans import behaviour, behaviour_sql, run, transit
-from frames import duck
+from frames import data_dir, duck
 
 
 def test_pass1_allocation_matches_brute_force(spark, sf001):
@@ -70,3 +72,29 @@ def test_load_model_laws_on_the_tables(spark, sf0001, mode):
     assert last.count() == 0
     keys = ["trip_id", "stop_sequence_on"]
     assert occ.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_forecast_lines_are_each_data_blank_or_quarantined(spark, scale):
+    base = data_dir(scale)
+    if not os.path.isdir(base):
+        pytest.skip(f"no {scale} tables")
+    data_line = re.compile(r"(-?[0-9]+)([;,\t ])(-?[0-9]+)\2([0-9]+(\.[0-9]+)?)")
+    want_data, want_quarantine = {}, set()
+    for file_name, line_no, line in duck(base).execute(
+            "SELECT file_name, line_no, line FROM forecast_lines").fetchall():
+        text = re.sub(r"[ \t\r]+$", "", line or "")
+        if not text:
+            continue
+        m = data_line.fullmatch(text)
+        if m and all(-2**63 <= int(m.group(i)) < 2**63 for i in (1, 3)):
+            want_data[(file_name, line_no)] = (int(m.group(1)), int(m.group(3)),
+                                               float(m.group(4)))
+        else:
+            want_quarantine.add((file_name, line_no))
+    got_data = {(r.file_name, r.line_no): (r.site_id_on, r.site_id_off, r.cnt)
+                for r in transit.parse_forecast_lines(spark, base).collect()}
+    got_quarantine = [(r.file_name, r.line_no)
+                      for r in transit.forecast_line_quarantine(spark, base).collect()]
+    assert got_data == want_data
+    assert sorted(got_quarantine) == sorted(want_quarantine)
