@@ -21,6 +21,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from farebox.operators import links
 from farebox.session import materialize
 
 FORECAST_MOVE_KEY = ["file_name", "site_id_on", "site_id_off"]
@@ -83,12 +84,28 @@ def residual_moves(moves: DataFrame, allocated: DataFrame,
             .withColumn("reason", reason).drop("total_frequency"))
 
 
-def through_candidates(residual: DataFrame, links: DataFrame,
+def through_candidates(residual: DataFrame, paths: DataFrame,
                        move_key: Sequence[str] = FORECAST_MOVE_KEY,
                        match_on: Sequence[str] = ("site_id_on", "site_id_off")) -> DataFrame:
-    """Through links whose ends match a residual move (by sites, or any listed columns)."""
-    cols = [c for c in residual.columns if c not in links.columns or c in match_on]
-    return residual.select(*cols).join(links, list(match_on))
+    """Through links whose ends match a residual move, built outward from the moves.
+
+    ``match_on`` lists the move columns both ends must equal (sites, or route,
+    stops and sites); a null never matches. Each move first joins the
+    boarding ends at its own boarding columns, then the alighting ends of the
+    other trips of that route variant at its alighting columns. Only pairs
+    some move asks for are built, never all pairs of a variant.
+    """
+    on, off = links.through_ends(paths)
+    link_cols = set(on.columns) | set(off.columns) | set(links.THROUGH_COLUMNS)
+    own = [c for c in residual.columns if c not in link_cols or c in match_on]
+    on_match = [c for c in match_on if not c.endswith("_off")]
+    off_match = [c for c in match_on if c.endswith("_off")]
+    pairs = (residual.select(*own).join(on, on_match)
+             .join(off, [*links.THROUGH_KEY, *off_match])
+             .where(F.col("trip_id_on") != F.col("trip_id_off")))
+    keep = [c for c in own if c not in links.THROUGH_COLUMNS and c not in links.THROUGH_KEY]
+    return pairs.select(*keep, *links.THROUGH_KEY, *links.THROUGH_COLUMNS[:-2],
+                        *links.through_cost())
 
 
 def shortest_through_link(candidates: DataFrame, move_key: Sequence[str] = FORECAST_MOVE_KEY,
@@ -176,7 +193,7 @@ def _combine(moves: DataFrame, key: list[str], pass1: DataFrame, pass2: DataFram
     return Assignment(legs, unassigned, moves.join(placed, key, "left"))
 
 
-def assign_forecast(moves: DataFrame, paths: DataFrame, through: DataFrame, frequency: DataFrame,
+def assign_forecast(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
                     move_key: Sequence[str] = FORECAST_MOVE_KEY,
                     through_cost: str = "hops") -> Assignment:
     """Both passes for a site-level matrix; any route may serve a move.
@@ -190,7 +207,7 @@ def assign_forecast(moves: DataFrame, paths: DataFrame, through: DataFrame, freq
         allocate_by_frequency(direct_candidates(moves, paths, key), frequency, key))
     residual = residual_moves(moves, pass1, key)
     chosen = materialize(shortest_through_link(
-        through_candidates(residual.drop("reason"), through, key), key, through_cost))
+        through_candidates(residual.drop("reason"), paths, key), key, through_cost))
     pass2 = allocate_by_variant(split_through_legs(chosen, paths), frequency, key)
     return _combine(moves, key, pass1, pass2, residual, chosen)
 
@@ -303,8 +320,8 @@ def recorded_through_legs(residual: DataFrame, paths: DataFrame) -> DataFrame:
             .withColumn("variant_name", F.lit("recorded")))
 
 
-def assign_actual(moves: DataFrame, paths: DataFrame, through: DataFrame,
-                  frequency: DataFrame, move_columns: Sequence[str]) -> Assignment:
+def assign_actual(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
+                  move_columns: Sequence[str]) -> Assignment:
     """Both passes for recorded moves, each restricted to its own route.
 
     ``moves`` has the ``move_columns`` key, ``site_id_on``, ``site_id_off``
@@ -319,7 +336,7 @@ def assign_actual(moves: DataFrame, paths: DataFrame, through: DataFrame,
     recorded = materialize(recorded_through_legs(residual, paths))
     rest = residual.join(recorded.select(*key).distinct(), key, "left_anti")
     inferred = materialize(shortest_through_link(
-        through_candidates(rest.drop("reason"), through, key, ACTUAL_THROUGH_MATCH),
+        through_candidates(rest.drop("reason"), paths, key, ACTUAL_THROUGH_MATCH),
         key, "link_length"))
     legs = split_through_legs(inferred, paths).unionByName(recorded, allowMissingColumns=True)
     pass2 = allocate_by_variant(legs, frequency, key)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from farebox.functions.calendar import service_window
 from farebox.operators import assignment as asg
-from farebox.operators import demand, links, network, supply
+from farebox.operators import demand, network, supply
 from farebox.plans import transit
 from farebox.plans.params import DEFAULT_RUN, RunConfig
 from farebox.session import materialize
@@ -109,15 +109,14 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     t = Tables(spark, base)
     net = build_network(t, cfg, mode)
     paths, freq = net.paths, net.frequency
-    through = links.through_links(paths)
     if mode == "forecast":
         moves = materialize(transit.forecast_moves(t))
-        result = asg.assign_forecast(moves, paths, through, freq)
+        result = asg.assign_forecast(moves, paths, freq)
         unassigned = result.unassigned.select("file_name", "site_id_on", "site_id_off", "cnt",
                                               "reason")
     else:
         moves = materialize(transit.recorded_moves(t, cfg))
-        result = asg.assign_actual(moves, paths, through, freq, demand.MOVE_KEY)
+        result = asg.assign_actual(moves, paths, freq, demand.MOVE_KEY)
         unassigned = result.unassigned.select(*transit.OD_COLUMNS, "site_id_on", "site_id_off",
                                               "reason")
     occupancy = materialize(

@@ -331,7 +331,7 @@ def forecast_load_model(t: Tables, cfg: RunConfig):
     freq = materialize(frequency_for(t, cfg))
     cap = materialize(capacity_per_trip(t, cfg))
     moves = materialize(forecast_moves(t))
-    result = asg.assign_forecast(moves, paths, links.through_links(paths), freq)
+    result = asg.assign_forecast(moves, paths, freq)
     occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
     return result, occupancy
 
@@ -377,7 +377,7 @@ def actual_load_model(t: Tables, cfg: RunConfig):
     freq = materialize(frequency_for(t, cfg))
     cap = materialize(capacity_per_trip(t, cfg))
     moves = materialize(recorded_moves(t, cfg))
-    result = asg.assign_actual(moves, paths, links.through_links(paths), freq, demand.MOVE_KEY)
+    result = asg.assign_actual(moves, paths, freq, demand.MOVE_KEY)
     occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
     return result, occupancy
 

@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from farebox.operators import assignment as asg
-from farebox.operators import links, network
+from farebox.operators import network
 
 A, B, C, D, E, SITE_F = 1, 2, 3, 4, 5, 6
 DAY = dt.date(2024, 3, 17)
@@ -45,7 +45,7 @@ def model(spark):
                                 "route_id long, trip_id long, capacity double")
     moves = spark.createDataFrame([("f", *m) for m in MOVES],
                                   "file_name string, site_id_on long, site_id_off long, cnt double")
-    result = asg.assign_forecast(moves, paths, links.through_links(paths), freq)
+    result = asg.assign_forecast(moves, paths, freq)
     occ = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
     return result, occ
 
@@ -143,7 +143,7 @@ def actual(spark):
                                         "stop_id_on long, trip_id_off long, stop_sequence_off int, "
                                         "stop_id_off long, cnt double, site_id_on long, "
                                         "site_id_off long")
-    result = asg.assign_actual(moves, paths, links.through_links(paths), freq, demand.MOVE_KEY)
+    result = asg.assign_actual(moves, paths, freq, demand.MOVE_KEY)
     occ = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
     return result, occ
 
@@ -172,6 +172,6 @@ def test_actual_recorded_through_with_idle_trip_is_only_reported(spark):
                                   "route_id long, trip_id_on long, stop_sequence_on int, "
                                   "stop_id_on long, trip_id_off long, stop_sequence_off int, "
                                   "stop_id_off long, cnt double, site_id_on long, site_id_off long")
-    result = asg.assign_actual(moves, paths, links.through_links(paths), freq, demand.MOVE_KEY)
+    result = asg.assign_actual(moves, paths, freq, demand.MOVE_KEY)
     assert result.legs.count() == 0
     assert [r.reason for r in result.unassigned.collect()] == ["no_schedules"]

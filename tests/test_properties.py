@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from farebox.operators import assignment as asg
-from farebox.operators import links, network
+from farebox.operators import network
 from test_forecast_model import paths_frame
 
 SITES = st.integers(min_value=1, max_value=6)
@@ -42,7 +42,7 @@ def test_assignment_conserves_demand(spark, case):
                                 "route_id long, trip_id long, capacity double")
     mv = spark.createDataFrame([("f", *m) for m in moves],
                                "file_name string, site_id_on long, site_id_off long, cnt double")
-    result = asg.assign_forecast(mv, paths, links.through_links(paths), freq)
+    result = asg.assign_forecast(mv, paths, freq)
     occ = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
     s = asg.assignment_summary(result, occ).first()
     assert abs(s.demand - s.pass1 - s.pass2 - s.unassigned) < 1e-6
