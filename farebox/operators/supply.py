@@ -19,6 +19,8 @@ from farebox.operators.network import BASE_SCENARIO, RAIL_TYPES
 
 VEHICLE_CLASSES = ("lc", "mc", "hc", "ehc", "single", "double")
 TRAIN_CLASS = "train"
+# Capacity class whose per-type levels serve as defaults in a transport-capacity table.
+DEFAULT_CAPACITY_CLASS = "БВ"
 
 
 def active_services(services: DataFrame, dates: Sequence[DateLike]) -> DataFrame:
@@ -146,6 +148,37 @@ def default_capacities(vehicle_capacities: DataFrame,
             .where(F.col("default_capacity").isNotNull()))
 
 
+def class_capacities(transport_capacities: DataFrame,
+                     capacity_class: str = DEFAULT_CAPACITY_CLASS) -> DataFrame:
+    """Places per vehicle by transport type for one capacity class.
+
+    ``transport_capacities`` has ``transport_type``, ``capacity_class``,
+    ``comfortable_level`` and ``border_level``. The comfortable level is
+    returned as ``capacity_left`` and the border level as ``capacity``.
+    """
+    return (transport_capacities.where(F.col("capacity_class") == capacity_class)
+            .select("transport_type", F.col("comfortable_level").alias("capacity_left"),
+                    F.col("border_level").alias("capacity")))
+
+
+def default_capacities_by_class(transport_capacities: DataFrame, vehicle_capacities: DataFrame,
+                                capacity_class: str = DEFAULT_CAPACITY_CLASS,
+                                rail_types: Sequence[str] = RAIL_TYPES) -> DataFrame:
+    """Fallback places per transport type where a transport-capacity table exists.
+
+    The border level of ``capacity_class`` for every type it lists, united
+    with the ``train`` column of the vehicle table for rail types; the
+    largest positive value per type wins. Same shape as
+    :func:`default_capacities`, so either feeds :func:`trip_capacity`.
+    """
+    by_class = class_capacities(transport_capacities, capacity_class).select(
+        "transport_type", F.col("capacity").cast("double").alias("value"))
+    rail = (vehicle_capacities.where(F.col("transport_type").isin(list(rail_types)))
+            .select("transport_type", F.col(TRAIN_CLASS).cast("double").alias("value")))
+    return (by_class.unionByName(rail).where(F.col("value") > 0)
+            .groupBy("transport_type").agg(F.max("value").alias("default_capacity")))
+
+
 def trip_capacity(trips: DataFrame, daily: DataFrame, defaults: DataFrame) -> DataFrame:
     """Mean capacity per trip over the days with a value, else the type default, else 0.0."""
     means = daily.groupBy("trip_id").agg(F.avg("capacity").alias("mean_capacity"))

@@ -168,3 +168,19 @@ def test_ever_absent_cohort_and_visit_counts(spark):
     rate = {r.app_count: r.missed_pct
             for r in att.absence_rate(att.with_visit_counts(df), ["app_count"]).collect()}
     assert rate == {2: 25.0, 1: 100.0}
+
+
+def test_class_capacities_and_defaults_by_class(spark):
+    transport = spark.createDataFrame(
+        [("А", "БВ", 60, 90), ("А", "ВВ", 70, 110), ("Тб", "БВ", 50, 0), ("Тм", "БВ", 80, None)],
+        "transport_type string, capacity_class string, comfortable_level int, border_level int")
+    vehicles = spark.createDataFrame(
+        [(1, "М", 0, 1200), (2, "М", 0, 1500), (3, "Эл", 0, None), (4, "А", 0, 999)],
+        "agency_id long, transport_type string, lc int, train int")
+    got = {r.transport_type: (r.capacity_left, r.capacity)
+           for r in supply.class_capacities(transport).collect()}
+    assert got == {"А": (60, 90), "Тб": (50, 0), "Тм": (80, None)}
+    defaults = {r.transport_type: r.default_capacity
+                for r in supply.default_capacities_by_class(transport, vehicles).collect()}
+    # Zero and null levels give no default; only rail types read the train column.
+    assert defaults == {"А": 90.0, "М": 1500.0}
