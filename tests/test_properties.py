@@ -1,4 +1,5 @@
-"""Laws of the forecast assignment on random small networks."""
+"""Laws of the forecast assignment on random small networks, and agreement with
+the plain-Python recomputation of its rules."""
 
 from __future__ import annotations
 
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import assignment as asg
 from farebox.operators import network
+import test_load_model_brute_force as brute
 from test_forecast_model import paths_frame
 
 SITES = st.integers(min_value=1, max_value=6)
@@ -54,3 +56,28 @@ def test_assignment_conserves_demand(spark, case):
     demand = {(a, b): c for a, b, c in moves}
     assert all(abs(v - demand[k]) < 1e-6 for k, v in shares.items())
     assert occ.where(F.col("trip_volume") < -1e-9).count() == 0
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(networks())
+def test_assignment_matches_brute_force(spark, case):
+    routes, moves = case
+    paths = paths_frame(spark, routes)
+    freq = {t: f for _, t, _, f, _ in routes}
+    cap = {t: c for _, t, _, _, c in routes}
+    freq_df = spark.createDataFrame([(r, t, f) for r, t, _, f, _ in routes],
+                                    "route_id long, trip_id long, num_of_trips double")
+    cap_df = spark.createDataFrame([(r, t, c) for r, t, _, _, c in routes],
+                                   "route_id long, trip_id long, capacity double")
+    mv = spark.createDataFrame([("f", *m) for m in moves],
+                               "file_name string, site_id_on long, site_id_off long, cnt double")
+    result = asg.assign_forecast(mv, paths, freq_df)
+    occ = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq_df, cap_df)
+
+    rows = [r.asDict() for r in paths.collect()]
+    net = brute.Network(rows, {r["trip_id"]: r["variant_name"] for r in rows}, freq)
+    legs, unassigned, _ = brute.assign_forecast(net, {("f", a, b): c for a, b, c in moves})
+    assert brute.same_segments(occ, brute.occupancy(net, cap, legs)) == []
+    got = {(r.file_name, r.site_id_on, r.site_id_off): r.reason
+           for r in result.unassigned.collect()}
+    assert got == unassigned
