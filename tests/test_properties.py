@@ -81,3 +81,65 @@ def test_assignment_matches_brute_force(spark, case):
     got = {(r.file_name, r.site_id_on, r.site_id_off): r.reason
            for r in result.unassigned.collect()}
     assert got == unassigned
+
+
+@st.composite
+def recorded_cases(draw):
+    """A network whose trips share a per-route stop pool, and recorded moves on it.
+
+    Moves are exact rides, rides across two trips, rows of the older shape
+    without trip ids, and rows naming sequences the trip does not have; an
+    end's site is sometimes missing.
+    """
+    routes, pools, trip_id = [], {}, 10
+    for route in range(1, draw(st.integers(1, 2)) + 1):
+        pools[route] = {route * 100 + k: draw(SITES) for k in range(4)}
+        for _ in range(draw(st.integers(1, 3))):
+            stops = draw(st.lists(st.sampled_from(sorted(pools[route])), min_size=2, max_size=5))
+            routes.append((route, trip_id, [(s, pools[route][s]) for s in stops],
+                           float(draw(st.integers(0, 3))), 50.0))
+            trip_id += 1
+    moves = {}
+    for _ in range(draw(st.integers(1, 8))):
+        route, trip, stops, _, _ = draw(st.sampled_from(routes))
+        _, other, other_stops, _, _ = draw(st.sampled_from([r for r in routes if r[0] == route]))
+        i = draw(st.integers(0, len(stops) - 1))
+        j = draw(st.integers(0, len(other_stops) - 1))
+        kind = draw(st.sampled_from(["ride", "old", "unknown sequence"]))
+        if kind == "ride":
+            key = (route, trip, i + 1, stops[i][0], other, j + 1, other_stops[j][0])
+        elif kind == "old":
+            key = (route, None, None, stops[i][0], None, None, other_stops[j][0])
+        else:
+            key = (route, trip, i + 7, stops[i][0], other, j + 1, other_stops[j][0])
+        sites = [pools[route][key[3]], pools[route][key[6]]]
+        sites = [None if draw(st.booleans()) and draw(st.booleans()) else s for s in sites]
+        moves[key] = (float(draw(st.integers(1, 20))), *sites)
+    return routes, [(*k, *v) for k, v in moves.items()]
+
+
+@settings(max_examples=6, deadline=None, suppress_health_check=list(HealthCheck))
+@given(recorded_cases())
+def test_recorded_assignment_matches_brute_force(spark, case):
+    from farebox.operators import demand
+    routes, moves = case
+    paths = paths_frame(spark, routes)
+    freq = {t: f for _, t, _, f, _ in routes}
+    cap = {t: c for _, t, _, _, c in routes}
+    freq_df = spark.createDataFrame([(r, t, f) for r, t, _, f, _ in routes],
+                                    "route_id long, trip_id long, num_of_trips double")
+    cap_df = spark.createDataFrame([(r, t, c) for r, t, _, _, c in routes],
+                                   "route_id long, trip_id long, capacity double")
+    mv = spark.createDataFrame(moves, "route_id long, trip_id_on long, stop_sequence_on int, "
+                                      "stop_id_on long, trip_id_off long, stop_sequence_off int, "
+                                      "stop_id_off long, cnt double, site_id_on long, "
+                                      "site_id_off long")
+    result = asg.assign_actual(mv, paths, freq_df, demand.MOVE_KEY)
+    occ = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq_df, cap_df)
+
+    rows = [r.asDict() for r in paths.collect()]
+    net = brute.Network(rows, {r["trip_id"]: r["variant_name"] for r in rows}, freq)
+    legs, unassigned, _ = brute.assign_actual(net, [r.asDict() for r in mv.collect()])
+    assert brute.same_segments(occ, brute.occupancy(net, cap, legs)) == []
+    got = {tuple(r[c] for c in demand.MOVE_KEY): r.reason for r in result.unassigned.collect()}
+    assert got == unassigned
