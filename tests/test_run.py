@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+from farebox import cli
 from farebox.operators import supply
 from farebox.plans import run
 
@@ -41,3 +42,22 @@ def test_report_totals_balance(spark, sf0001):
     total = sum(float(info[k].replace(",", "")) for k in ("pass1", "pass2", "unassigned"))
     assert abs(total - float(info["demand"].replace(",", ""))) < 0.02
     assert info["mode"] == "forecast" and info["hours"] == "08-09"
+
+
+def test_command_line_arguments_describe_the_run():
+    args = cli.parser().parse_args(["--tables", "t", "--out", "o", "--hours", "23-2",
+                                    "--start", "2024-03-08", "--end", "2024-03-09",
+                                    "--exclude-trips", "5,7", "--include-rail"])
+    cfg = cli.config(args)
+    assert cfg.hours == (23, 2) and cfg.exclude_trips == (5, 7) and cfg.include_rail
+    assert cfg.network_date == "2024-03-09" and cfg.observed_start == "2024-03-08"
+
+
+def test_command_line_run_writes_the_four_tables(spark, sf0001, tmp_path):
+    folder = cli.main(["--tables", sf0001, "--out", str(tmp_path), "--mode", "actual",
+                       "--run-date", "2024-03-18"])
+    assert folder.endswith("/20240318")
+    info = {r.key: r.value for r in spark.read.parquet(f"{folder}/info").collect()}
+    assert info["mode"] == "actual"
+    for name in run.RESULT_TABLES:
+        assert spark.read.parquet(f"{folder}/{name}").columns, name
