@@ -3,19 +3,22 @@
 The inputs are the network, frequency, capacity and demand queries (each
 checked against SQL elsewhere), collected to Python. The assignment and the
 occupancy table are then recomputed by nested loops over those rows and
-compared with the Spark results on the sf0.01 tables, for the forecast
-matrix and for recorded demand.
+compared with the Spark results on the sf0.01 tables and on the odd-row
+tables (nulls, repeated rows and keys), for the forecast matrix and for
+recorded demand.
 """
 
 from __future__ import annotations
 
 import math
+import os
 from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
 from farebox.plans import transit
+from frames import data_dir
 
 
 def round_half_away(x: float | None, digits: int = 2) -> float | None:
@@ -258,29 +261,37 @@ MOVE_COLUMNS = ["route_id", "trip_id_on", "stop_sequence_on", "stop_id_on", "tri
                 "stop_sequence_off", "stop_id_off"]
 
 
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
+def base(request):
+    path = data_dir(request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
+
+
 @pytest.fixture(scope="module")
-def network(spark, sf001):
-    paths = [r.asDict() for r in transit.trip_stop_paths(spark, sf001).collect()]
-    variants = {r.trip_id: r.variant_name for r in transit.select_routes(spark, sf001).collect()}
+def network(spark, base):
+    paths = [r.asDict() for r in transit.trip_stop_paths(spark, base).collect()]
+    variants = {r.trip_id: r.variant_name for r in transit.select_routes(spark, base).collect()}
     freq = {r.trip_id: r.num_of_trips
-            for r in transit.mean_planned_frequency(spark, sf001).collect()}
-    cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, sf001).collect()}
+            for r in transit.mean_planned_frequency(spark, base).collect()}
+    cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, base).collect()}
     return Network(paths, variants, freq), cap
 
 
 @pytest.fixture(scope="module")
-def forecast(spark, sf001, network):
+def forecast(spark, base, network):
     net, cap = network
     moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
-             for r in transit.forecast_matrix(spark, sf001).collect()}
+             for r in transit.forecast_matrix(spark, base).collect()}
     legs, unassigned, placed = assign_forecast(net, moves)
     return occupancy(net, cap, legs), unassigned, placed
 
 
 @pytest.fixture(scope="module")
-def actual(spark, sf001, network):
+def actual(spark, base, network):
     net, cap = network
-    moves = [r.asDict() for r in transit.od_matrix_sites(spark, sf001).collect()]
+    moves = [r.asDict() for r in transit.od_matrix_sites(spark, base).collect()]
     legs, unassigned, placed = assign_actual(net, moves)
     return occupancy(net, cap, legs), unassigned, placed
 
@@ -294,26 +305,28 @@ def same_segments(got_df, want_rows) -> list:
             if not close(got[k][c], want[k][c])]
 
 
-def test_tables_exercise_both_passes(forecast, actual):
+def test_tables_exercise_both_passes(base, forecast, actual):
+    if not base.endswith("sf0.01"):
+        pytest.skip("the odd-row tables need not exercise every branch")
     for _, unassigned, placed in (forecast, actual):
         assert placed[1] > 0 and placed[2] > 0 and unassigned
 
 
-def test_forecast_occupancy_matches_brute_force(spark, sf001, forecast):
-    assert same_segments(transit.forecast_trips_occupancy(spark, sf001), forecast[0]) == []
+def test_forecast_occupancy_matches_brute_force(spark, base, forecast):
+    assert same_segments(transit.forecast_trips_occupancy(spark, base), forecast[0]) == []
 
 
-def test_forecast_unassigned_moves_match_brute_force(spark, sf001, forecast):
+def test_forecast_unassigned_moves_match_brute_force(spark, base, forecast):
     got = {(r.file_name, r.site_id_on, r.site_id_off): r.reason
-           for r in transit.forecast_unassigned_moves(spark, sf001).collect()}
+           for r in transit.forecast_unassigned_moves(spark, base).collect()}
     assert got == forecast[1]
 
 
-def test_actual_occupancy_matches_brute_force(spark, sf001, actual):
-    assert same_segments(transit.actual_trips_occupancy(spark, sf001), actual[0]) == []
+def test_actual_occupancy_matches_brute_force(spark, base, actual):
+    assert same_segments(transit.actual_trips_occupancy(spark, base), actual[0]) == []
 
 
-def test_actual_unassigned_moves_match_brute_force(spark, sf001, actual):
+def test_actual_unassigned_moves_match_brute_force(spark, base, actual):
     got = {tuple(r[c] for c in MOVE_COLUMNS): r.reason
-           for r in transit.actual_unassigned_moves(spark, sf001).collect()}
+           for r in transit.actual_unassigned_moves(spark, base).collect()}
     assert got == actual[1]
