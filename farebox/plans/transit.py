@@ -444,9 +444,8 @@ def wrong_platform_boardings(spark: SparkSession, base: str,
     t = Tables(spark, base)
     onoff = t.onoff
     weeks = onoff.select(state_date_col(F.col("service_date")).alias("d")).distinct()
-    states = sorted(r["d"] for r in weeks.collect())
-    if not states:
-        return ridership.wrong_platform_boardings(onoff, onoff.limit(0), onoff.limit(0))
+    # Without boarding rows any network date gives the same empty result.
+    states = sorted(r["d"] for r in weeks.collect()) or [cfg.network_day]
     expected = network.latest_trip_stops(t.trip_stops, states, cfg.scenario_id)
     sites = network.normalize_stops(t.stops, states, cfg.scenario_id)
     return ridership.wrong_platform_boardings(onoff, expected, sites)

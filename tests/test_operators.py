@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from farebox.functions import calendar as cal
 from farebox.operators import attendance as att
 from farebox.operators import demand, profiling, retention, supply
+from farebox.plans import transit
 
 D = dt.date
 
@@ -184,3 +185,13 @@ def test_class_capacities_and_defaults_by_class(spark):
                 for r in supply.default_capacities_by_class(transport, vehicles).collect()}
     # Zero and null levels give no default; only rail types read the train column.
     assert defaults == {"А": 90.0, "М": 1500.0}
+
+
+def test_wrong_platform_boardings_without_boardings_is_empty(spark, sf0001, tmp_path):
+    for name in ("trip_stops", "stops"):
+        spark.read.parquet(f"{sf0001}/{name}.parquet").write.parquet(str(tmp_path / f"{name}.parquet"))
+    (spark.read.parquet(f"{sf0001}/onoff.parquet").limit(0)
+     .write.parquet(str(tmp_path / "onoff.parquet")))
+    out = transit.wrong_platform_boardings(spark, str(tmp_path))
+    assert out.count() == 0
+    assert "expected_stop_id" in out.columns
