@@ -172,6 +172,7 @@ def test_ever_absent_cohort_and_visit_counts(spark):
 
 
 def test_class_capacities_and_defaults_by_class(spark):
+    # Made-up capacity levels for the test, not real fleet figures.
     transport = spark.createDataFrame(
         [("А", "БВ", 60, 90), ("А", "ВВ", 70, 110), ("Тб", "БВ", 50, 0), ("Тм", "БВ", 80, None)],
         "transport_type string, capacity_class string, comfortable_level int, border_level int")
