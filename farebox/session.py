@@ -21,8 +21,10 @@ DEFAULT_CONF = {
     "spark.sql.timestampType": "TIMESTAMP_NTZ",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.ui.enabled": "false",
-    # Checkpoint files of a run are removed once the frames using them are gone.
+    # Checkpoint files of a run are removed once the frames using them are gone,
+    # and are compressed on their way to shared storage.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
 }
 
 
