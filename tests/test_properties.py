@@ -3,6 +3,7 @@ the plain-Python recomputation of its rules."""
 
 from __future__ import annotations
 
+import datetime as dt
 from collections import defaultdict
 
 from hypothesis import HealthCheck, given, settings
@@ -143,3 +144,35 @@ def test_recorded_assignment_matches_brute_force(spark, case):
     assert brute.same_segments(occ, brute.occupancy(net, cap, legs)) == []
     got = {tuple(r[c] for c in demand.MOVE_KEY): r.reason for r in result.unassigned.collect()}
     assert got == unassigned
+
+
+def _window_offset(hour: int, is_end: bool) -> int:
+    """Hours after the service date's midnight: 0-3 are next day, and so is an end of 4."""
+    return hour + 24 if hour < 4 or (is_end and hour == 4) else hour
+
+
+@st.composite
+def window_cases(draw):
+    start = draw(st.integers(0, 23))
+    end = draw(st.integers(0, 24).filter(
+        lambda e: _window_offset(start, False) < _window_offset(e, True)))
+    days = [dt.date(2024, 3, 4) + dt.timedelta(days=d) for d in range(6)]
+    rows = draw(st.lists(st.tuples(st.sampled_from(days), st.integers(-24 * 60, 72 * 60)),
+                         min_size=1, max_size=40))
+    wanted = draw(st.lists(st.sampled_from(days), min_size=1, max_size=4, unique=True))
+    return (start, end), rows, wanted
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(window_cases())
+def test_service_window_keeps_exactly_the_rows_of_the_rule(spark, case):
+    from farebox.functions import calendar as cal
+    hours, rows, wanted = case
+    data = [(d, dt.datetime.combine(d, dt.time()) + dt.timedelta(minutes=m)) for d, m in rows]
+    df = spark.createDataFrame(data, "service_date date, ts timestamp_ntz")
+    got = sorted(tuple(r) for r in cal.service_window(df, "ts", wanted, hours).collect())
+    lo, hi = (_window_offset(hours[0], False), _window_offset(hours[1], True))
+    want = sorted((d, t) for d, t in data if d in wanted and
+                  dt.datetime.combine(d, dt.time()) + dt.timedelta(hours=lo) <= t
+                  < dt.datetime.combine(d, dt.time()) + dt.timedelta(hours=hi))
+    assert got == want
