@@ -88,7 +88,7 @@ def direct_links(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -
 
 
 def through_links(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Stop pairs reached by riding a trip to its end and continuing on the variant's other trip."""
+    """Stop pairs reached by riding a trip to its end, then another trip of the same variant."""
     out = links.through_links(paths_on(Tables(spark, base), cfg))
     return out.drop("state_date", "stop_id_on", "stop_id_off")
 
