@@ -17,7 +17,8 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from farebox.plans import transit
+from farebox.plans import run, transit
+from farebox.plans.params import DEFAULT_RUN, RunConfig
 from frames import data_dir
 
 
@@ -121,15 +122,15 @@ def allocate(net, direct, cnt):
 
 
 def assign_forecast(net, moves):
-    """Legs, unassigned reasons and moves placed per pass for a site-level matrix."""
-    legs, unassigned, placed = [], {}, defaultdict(int)
+    """Legs, unassigned reasons and demand placed per pass for a site-level matrix."""
+    legs, unassigned, placed = [], {}, defaultdict(float)
     for (file_name, son, soff), cnt in moves.items():
         direct = best_direct(net, net.rows, lambda _t, a: eq(a["site_id"], son),
                              lambda b: eq(b["site_id"], soff))
         got = allocate(net, direct, cnt)
         if got:
             legs += got
-            placed[1] += 1
+            placed[1] += cnt
             continue
         chosen = {}
         for group, a_trip, b_trip in net.through_pairs():
@@ -145,7 +146,7 @@ def assign_forecast(net, moves):
         got = net.by_variant(net.split(chosen), cnt)
         if got:
             legs += got
-            placed[2] += 1
+            placed[2] += cnt
             continue
         unassigned[(file_name, son, soff)] = (
             "no_routes" if not direct and not chosen else "no_schedules")
@@ -154,7 +155,7 @@ def assign_forecast(net, moves):
 
 def assign_actual(net, moves):
     """The same for recorded moves, each kept to its own route."""
-    legs, unassigned, placed = [], {}, defaultdict(int)
+    legs, unassigned, placed = [], {}, defaultdict(float)
     for m in moves:
         route = m["route_id"]
         trips = [t for t in net.rows if net.route[t] == route]
@@ -171,7 +172,7 @@ def assign_actual(net, moves):
         got = allocate(net, direct, cnt)
         if got:
             legs += got
-            placed[1] += 1
+            placed[1] += cnt
             continue
         # Recorded through: boarding trip to its end, alighting trip from its start.
         recorded = []
@@ -205,7 +206,7 @@ def assign_actual(net, moves):
             got = net.by_variant(net.split(chosen), cnt)
         if got:
             legs += got
-            placed[2] += 1
+            placed[2] += cnt
             continue
         key = tuple(m[c] for c in MOVE_COLUMNS)
         matched = direct or recorded or chosen
@@ -296,6 +297,22 @@ def actual(spark, base, network):
     return occupancy(net, cap, legs), unassigned, placed
 
 
+def observed_run(spark, base):
+    """The recorded-demand run over the observed days with observed departures as frequency."""
+    cfg = RunConfig(schedule="observed", span_start=DEFAULT_RUN.observed_start,
+                    span_end=DEFAULT_RUN.observed_end)
+    paths = [r.asDict() for r in transit.trip_stop_paths(spark, base, cfg).collect()]
+    variants = {r.trip_id: r.variant_name
+                for r in transit.select_routes(spark, base, cfg).collect()}
+    freq = {r.trip_id: r.num_of_trips
+            for r in transit.mean_observed_frequency(spark, base, cfg).collect()}
+    cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, base, cfg).collect()}
+    net = Network(paths, variants, freq)
+    moves = [r.asDict() for r in transit.od_matrix_sites(spark, base, cfg).collect()]
+    legs, _, _ = assign_actual(net, moves)
+    return occupancy(net, cap, legs)
+
+
 def same_segments(got_df, want_rows) -> list:
     want = {(s["trip_id"], s["stop_sequence_on"]): s for s in want_rows}
     got = {(r.trip_id, r.stop_sequence_on): r.asDict() for r in got_df.collect()}
@@ -330,3 +347,20 @@ def test_actual_unassigned_moves_match_brute_force(spark, base, actual):
     got = {tuple(r[c] for c in MOVE_COLUMNS): r.reason
            for r in transit.actual_unassigned_moves(spark, base).collect()}
     assert got == actual[1]
+
+
+def test_forecast_summary_matches_brute_force(spark, base, forecast):
+    segments, unassigned, placed = forecast
+    moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
+             for r in transit.forecast_matrix(spark, base).collect()}
+    want = {"demand": sum(moves.values()), "pass1": placed[1], "pass2": placed[2],
+            "unassigned": sum(moves[k] for k in unassigned),
+            "boardings": sum(s["trip_in"] for s in segments),
+            "alightings": sum(s["trip_out"] for s in segments)}
+    got = transit.forecast_assignment_summary(spark, base).first().asDict()
+    assert {k: v for k, v in want.items() if not close(got[k], v)} == {}
+
+
+def test_observed_schedule_occupancy_matches_brute_force(spark, base):
+    got = run.observed_actual_trips_occupancy(spark, base)
+    assert same_segments(got, observed_run(spark, base)) == []
