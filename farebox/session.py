@@ -25,6 +25,8 @@ DEFAULT_CONF = {
     # and are compressed on their way to shared storage.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # Lets the CSV reader decode windows-1251 forecast files.
+    "spark.sql.legacy.javaCharsets": "true",
 }
 
 

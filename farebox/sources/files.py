@@ -16,8 +16,9 @@ from pyspark.sql.types import StructType
 from farebox.functions.calendar import DateLike, to_date
 from farebox.operators.ridership import missing_days, require_complete_days
 
-# Java charset names Spark's CSV reader accepts by default. Latin-1 is
-# ISO-8859-1; windows-1251 also needs spark.sql.legacy.javaCharsets=true.
+# Java charset names for the CSV reader. Latin-1 is ISO-8859-1. Forecast
+# files are written in windows-1251, which Spark reads only with
+# spark.sql.legacy.javaCharsets=true (set by farebox.session.build_session).
 LATIN1 = "ISO-8859-1"
 CYRILLIC = "windows-1251"
 
@@ -29,7 +30,7 @@ def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str =
             .option("sep", sep).option("mode", "PERMISSIVE").csv(path))
 
 
-def read_forecast_lines(spark: SparkSession, path: str, encoding: str = LATIN1) -> DataFrame:
+def read_forecast_lines(spark: SparkSession, path: str, encoding: str = CYRILLIC) -> DataFrame:
     """Raw lines of forecast matrix files as ``file_name, line_no, line``.
 
     The files are read as single-column CSV with quoting off and a separator

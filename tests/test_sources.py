@@ -28,7 +28,7 @@ def test_forecast_file_lines_parse_like_the_table(spark, tmp_path):
              "-3 4 1 ", "# note é", "1;2;3"]
     path = tmp_path / "forecast_a.csv"
     path.write_bytes("\n".join(lines).encode(files.LATIN1))
-    read = files.read_forecast_lines(spark, str(path))
+    read = files.read_forecast_lines(spark, str(path), files.LATIN1)
     parsed = demand.parse_forecast_lines(read)
     got = Counter((r.site_id_on, r.site_id_off, r.cnt) for r in parsed.data.collect())
     assert got == Counter([(1, 2, 3.0), (4, 5, 6.5), (7, 8, 9.0), (-3, 4, 1.0), (1, 2, 3.0)])
@@ -39,6 +39,15 @@ def test_forecast_file_lines_parse_like_the_table(spark, tmp_path):
     assert order == [x.rstrip("\r") for x in lines if x]
 
 
+def test_forecast_file_in_windows_1251_keeps_its_header_text(spark, tmp_path):
+    # Made-up forecast file with a Cyrillic header, as such files are written.
+    path = tmp_path / "forecast_b.csv"
+    path.write_bytes("откуда;куда;пассажиры\r\n10;20;4.5\r\n".encode("cp1251"))
+    parsed = demand.parse_forecast_lines(files.read_forecast_lines(spark, str(path)))
+    assert [(r.site_id_on, r.site_id_off, r.cnt) for r in parsed.data.collect()] == [(10, 20, 4.5)]
+    assert [r.line for r in parsed.quarantine.collect()] == ["откуда;куда;пассажиры"]
+
+
 def test_daily_reader_stops_on_a_missing_day(spark, sf0001, tmp_path):
     arrivals = read_table(spark, sf0001, "arrivals")
     out = str(tmp_path / "arrivals_daily")
