@@ -364,3 +364,12 @@ def test_forecast_summary_matches_brute_force(spark, base, forecast):
 def test_observed_schedule_occupancy_matches_brute_force(spark, base):
     got = run.observed_actual_trips_occupancy(spark, base)
     assert same_segments(got, observed_run(spark, base)) == []
+
+
+def test_crowded_segments_are_the_top_of_the_recomputed_table(spark, base, forecast):
+    rated = [s for s in forecast[0] if s["trip_voc"] is not None]
+    rated.sort(key=lambda s: (-s["trip_voc"], -s["trip_volume"], s["trip_id"],
+                              s["stop_sequence_on"]))
+    want = [(s["trip_id"], s["stop_sequence_on"]) for s in rated[:20]]
+    got = [(r.trip_id, r.stop_sequence_on) for r in transit.crowded_segments(spark, base).collect()]
+    assert got == want
