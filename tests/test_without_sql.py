@@ -4,6 +4,7 @@ within their error bound, and the balance laws of the load model."""
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 import os
 import re
 from collections import defaultdict
@@ -98,3 +99,35 @@ def test_forecast_lines_are_each_data_blank_or_quarantined(spark, scale):
                       for r in transit.forecast_line_quarantine(spark, base).collect()]
     assert got_data == want_data
     assert sorted(got_quarantine) == sorted(want_quarantine)
+
+
+def test_frequency_recovery_matches_brute_force(spark):
+    # The larger tables are the ones with trips that demand names but no calendar serves.
+    base = data_dir("sf0.1")
+    if not os.path.isdir(base):
+        pytest.skip("no sf0.1 tables")
+    idle = {(r.route_id, r.trip_id) for r in transit.unscheduled_demand_trips(spark, base).collect()}
+    idle_trips = {t for _, t in idle}
+    rows = duck(base).execute("""
+        SELECT trip_id, num_of_trips, log_id, valid_from, valid_to FROM timetable
+        WHERE scenario_id = 1 AND num_of_trips > 0 AND time >= '08:00:00' AND time < '09:00:00'
+    """).fetchall()
+    rows = [r for r in rows if r[0] in idle_trips]
+    days = [dt.date(2024, 3, 4) + dt.timedelta(days=i) for i in range(14)]
+    per_day = defaultdict(list)
+    for day in days:
+        state = day + dt.timedelta(days=6 - day.weekday())
+        groups = defaultdict(float)
+        for trip, value, log_id, start, end in rows:
+            if start <= state and (end is None or state < end):
+                groups[(trip, log_id, value)] += value
+        best = {}
+        for (trip, log_id, value), total in groups.items():
+            if trip not in best or (log_id, value) > best[trip][0]:
+                best[trip] = ((log_id, value), total)
+        for trip, (_, total) in best.items():
+            per_day[trip].append(total)
+    recovered = {t for t, v in per_day.items() if sum(v) / len(v) > 0}
+    want = {(r, t) for r, t in idle if t not in recovered}
+    got = {(r.route_id, r.trip_id) for r in run.routes_no_schedule(spark, base).collect()}
+    assert idle and got == want
