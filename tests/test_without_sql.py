@@ -106,7 +106,8 @@ def test_frequency_recovery_matches_brute_force(spark):
     base = data_dir("sf0.1")
     if not os.path.isdir(base):
         pytest.skip("no sf0.1 tables")
-    idle = {(r.route_id, r.trip_id) for r in transit.unscheduled_demand_trips(spark, base).collect()}
+    idle = {(r.route_id, r.trip_id)
+            for r in transit.unscheduled_demand_trips(spark, base).collect()}
     idle_trips = {t for _, t in idle}
     rows = duck(base).execute("""
         SELECT trip_id, num_of_trips, log_id, valid_from, valid_to FROM timetable
