@@ -6,7 +6,7 @@ import datetime as dt
 import decimal
 import math
 import os
-from collections import Counter
+from collections import defaultdict
 
 import duckdb
 
@@ -29,13 +29,13 @@ def duck(base: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def _cell(value, digits: int):
+def _cell(value):
     if value is None:
         return None
     if isinstance(value, float):
-        return None if math.isnan(value) else round(value, digits)
+        return None if math.isnan(value) else value
     if isinstance(value, decimal.Decimal):
-        return round(float(value), digits)
+        return float(value)
     if isinstance(value, dt.datetime):
         return value.replace(tzinfo=None)
     if isinstance(value, bool):
@@ -61,19 +61,24 @@ def duck_result(con: duckdb.DuckDBPyConnection, sql: str) -> tuple[list[str], li
 
 
 def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6) -> list[str]:
-    """Differences between the two results as text; empty when they agree as multisets."""
+    """Differences between the two results as text; empty when they agree as multisets.
+
+    Non-float cells must be equal. Float cells must agree within ``10**-digits``
+    (or one part in 10**9), so two sums that differ only in addition order
+    match even when they straddle a rounding boundary.
+    """
     got_cols, got = spark_result(spark_df)
     want_cols, want = duck_result(con, sql)
     if sorted(got_cols) != sorted(want_cols):
         return [f"columns differ: {got_cols} vs {want_cols}"]
     order = [want_cols.index(c) for c in got_cols]
-    a = [tuple(_cell(v, digits) for v in row) for row in got]
-    b = [tuple(_cell(row[i], digits) for i in order) for row in want]
+    a = [tuple(_cell(v) for v in row) for row in got]
+    b = [tuple(_cell(row[i]) for i in order) for row in want]
+    a, b = _floats_by_column(a, b)
     problems = []
     if len(a) != len(b):
         problems.append(f"row counts differ: {len(a)} vs {len(b)}")
-    missing = _multiset_diff(b, a)
-    extra = _multiset_diff(a, b)
+    missing, extra = _tolerant_diff(b, a, 10.0 ** -digits)
     if missing:
         problems.append(f"{len(missing)} expected rows missing, e.g. {sorted(missing, key=_key)[:3]}")
     if extra:
@@ -81,6 +86,44 @@ def compare(spark_df, con: duckdb.DuckDBPyConnection, sql: str, digits: int = 6)
     return problems
 
 
-def _multiset_diff(a: list[tuple], b: list[tuple]) -> list[tuple]:
-    ca, cb = Counter(a), Counter(b)
-    return [row for row, n in (ca - cb).items() for _ in range(n)]
+def _floats_by_column(a: list[tuple], b: list[tuple]) -> tuple[list[tuple], list[tuple]]:
+    """Integers become floats in every column where either side holds a float."""
+    width = len(a[0]) if a else len(b[0]) if b else 0
+    floaty = {i for i in range(width) for row in (*a, *b)
+              if isinstance(row[i], float)}
+
+    def fix(row):
+        return tuple(float(v) if i in floaty and isinstance(v, int) and not isinstance(v, bool)
+                     else v for i, v in enumerate(row))
+    return [fix(r) for r in a], [fix(r) for r in b]
+
+
+def _split(row: tuple) -> tuple[tuple, tuple]:
+    """The exact part of a row (floats masked) and its floats."""
+    exact = tuple("<float>" if isinstance(v, float) else v for v in row)
+    return exact, tuple(v for v in row if isinstance(v, float))
+
+
+def _tolerant_diff(want: list[tuple], got: list[tuple], tol: float) -> tuple[list, list]:
+    """Rows of ``want`` without a partner in ``got`` and the reverse.
+
+    Rows pair up when their exact parts are equal and, after sorting the rows
+    of each exact part by their floats, each float is within ``tol``.
+    """
+    groups_w, groups_g = defaultdict(list), defaultdict(list)
+    for row in want:
+        groups_w[_split(row)[0]].append(row)
+    for row in got:
+        groups_g[_split(row)[0]].append(row)
+    missing, extra = [], []
+    for key in groups_w.keys() | groups_g.keys():
+        w = sorted(groups_w.get(key, []), key=lambda r: _split(r)[1])
+        g = sorted(groups_g.get(key, []), key=lambda r: _split(r)[1])
+        for rw, rg in zip(w, g):
+            fw, fg = _split(rw)[1], _split(rg)[1]
+            if not all(math.isclose(x, y, rel_tol=1e-9, abs_tol=tol) for x, y in zip(fw, fg)):
+                missing.append(rw)
+                extra.append(rg)
+        missing += w[len(g):]
+        extra += g[len(w):]
+    return missing, extra
