@@ -176,3 +176,17 @@ def test_service_window_keeps_exactly_the_rows_of_the_rule(spark, case):
                   dt.datetime.combine(d, dt.time()) + dt.timedelta(hours=lo) <= t
                   < dt.datetime.combine(d, dt.time()) + dt.timedelta(hours=hi))
     assert got == want
+
+
+@settings(max_examples=8, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.integers(0, 23), st.integers(1, 24),
+       st.lists(st.tuples(st.integers(0, 23), st.integers(0, 59)), min_size=1, max_size=40))
+def test_clock_window_keeps_the_times_of_its_hours(spark, start, end, clock):
+    from farebox.functions import calendar as cal
+    times = [f"{h:02d}:{m:02d}:00" for h, m in clock]
+    df = spark.createDataFrame([(t,) for t in times], "time string")
+    got = sorted(r.time for r in df.where(cal.clock_window("time", (start, end))).collect())
+    # The window is [start, end) on the clock, running past midnight when start >= end.
+    hours_in = ({h for h in range(start, end)} if start < end
+                else {h for h in range(24) if h >= start or h < end % 24})
+    assert got == sorted(t for t, (h, _) in zip(times, clock) if h in hours_in)
