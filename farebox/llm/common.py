@@ -31,3 +31,30 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
 def unit_random(*cols: Column | str) -> Column:
     """A number in [0, 1) that depends on the given columns only, so reruns agree."""
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))
+
+
+def components(links: DataFrame) -> DataFrame:
+    """The connected components of ``links`` (longs ``a`` and ``b``): ``node`` and ``component``, its smallest node.
+
+    A distributed union-find. In each round every root joins the neighbour that
+    comes first in a fixed random order, and links between joined roots are
+    contracted, which leaves a fraction of the roots. All steps are partial
+    aggregates and joins on stored tables, so a node with very many links is no bottleneck.
+    """
+    links = stored(links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    nodes = links.select(F.col("a").alias("node")).unionAll(links.select("b")).distinct()
+    roots = nodes.select("node", F.col("node").alias("root"))
+    while not links.isEmpty():
+        both = links.unionAll(links.select("b", "a"))
+        moves = stored(both.groupBy("a").agg(F.min_by("b", F.xxhash64("b")).alias("to"))
+                       .where(F.xxhash64("to") < F.xxhash64("a")).select(F.col("a").alias("from"), "to"), "links")
+
+        def moved(df: DataFrame, name: str, moves: DataFrame = moves) -> DataFrame:
+            joined = df.join(moves, F.col(name) == F.col("from"), "left")
+            return joined.withColumn(name, F.coalesce("to", name)).drop("from", "to")
+
+        roots = stored(moved(roots, "root"), "links")
+        links = moved(moved(links, "a"), "b").where("a <> b")
+        links = stored(links.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), "links")
+    names = stored(roots.groupBy("root").agg(F.min("node").alias("component")), "links")
+    return roots.join(names, "root").select("node", "component")
