@@ -80,8 +80,8 @@ def encoder(path: str) -> WordEncoder:
     return WordEncoder(path)
 
 
-def small_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """The batches cut so that ``column`` holds few megabytes each; a longer text stands alone."""
+def small_slices(batches: Iterator[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """The batches cut so that ``column`` holds ``size`` bytes each; a longer text stands alone."""
     for batch in batches:
         if not batch.num_rows:
             continue
@@ -89,6 +89,6 @@ def small_slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.
         start = 0
         while start < batch.num_rows:
             before = upto[start - 1] if start else 0
-            end = max(start + 1, int(np.searchsorted(upto, before + SLICE_BYTES)))
+            end = max(start + 1, int(np.searchsorted(upto, before + size)))
             yield batch.slice(start, end - start)
             start = end
