@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,6 +10,8 @@ from farebox.session import fresh_dir
 
 # A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+RANGE_ROWS = 2_000    # documents in one range of ids, on average
+MOST_RANGES = 10_000
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -33,6 +36,19 @@ def unit_random(*cols: Column | str) -> Column:
     return F.shiftrightunsigned(F.xxhash64(*cols), 11) / F.lit(float(1 << 53))
 
 
+def in_id_ranges(docs: DataFrame) -> DataFrame:
+    """The rows of ``docs`` that have a ``doc_id``, with the number of the ``range`` of ids they lie in.
+
+    Ranges are numbered in order of id, so whatever needs that order can work on one range at a time.
+    """
+    docs = docs.where("doc_id IS NOT NULL").withColumn("id_key", F.col("doc_id").cast("double"))
+    keys = docs.select("id_key")
+    n = min(MOST_RANGES, keys.count() // RANGE_ROWS + 2)
+    bounds = keys.agg(F.percentile_approx("id_key", [k / n for k in range(1, n)], 100 * n)).first()[0]
+    splits = [-float("inf"), *sorted(set(bounds or [0.0])), float("inf")]
+    return Bucketizer(splits=splits, inputCol="id_key", outputCol="range").transform(docs).drop("id_key")
+
+
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (longs ``a`` and ``b``): ``node`` and ``component``, its smallest node.
 

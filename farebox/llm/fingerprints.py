@@ -15,18 +15,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import documents
+from farebox.llm.common import documents, in_id_ranges
 from farebox.llm.tokens import small_slices
 from farebox.llm.words import STEP, mixed, word_hashes
 
 SAMPLES = 64
 DRAWS = 1 << 18          # a term's hash picks one of so many joint draws
-RANGE_ROWS = 2_000       # documents in one range of ids, on average
-MOST_RANGES = 10_000
 
 _rng = np.random.default_rng(7)
 ROUND = _rng.gamma(2.0, 1.0, DRAWS)
@@ -78,16 +75,11 @@ def with_next(docs: DataFrame) -> DataFrame:
     first one follows the last. ``extra`` marks the added rows. Needs no global order in one task.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    ids = docs.select("doc_id").where("doc_id IS NOT NULL")
-    n = min(MOST_RANGES, ids.count() // RANGE_ROWS + 2)
-    bounds = ids.agg(F.percentile_approx(F.col("doc_id").cast("double"), [k / n for k in range(1, n)], 100 * n)).first()[0]
-    splits = [-float("inf"), *sorted(set(bounds or [0.0])), float("inf")]
-    cut = Bucketizer(splits=splits, inputCol="key", outputCol="range")
-    firsts = cut.transform(ids.withColumn("key", F.col("doc_id").cast("double"))).groupBy("range").agg(F.min("doc_id").alias("first"))
+    ranged = in_id_ranges(docs)
+    firsts = ranged.groupBy("range").agg(F.min("doc_id").alias("first"))
     w = Window.orderBy("range")
     firsts = firsts.select("first", F.coalesce(F.lag("range").over(w), F.max("range").over(Window.partitionBy())).alias("before"))
-    ranged = cut.transform(docs.where("doc_id IS NOT NULL").withColumn("key", F.col("doc_id").cast("double")))
-    # One row for each of at most MOST_RANGES ranges.
+    # One row for each range, whose number is bounded.
     places = F.array(F.struct(F.col("range"), F.lit(False).alias("extra")), F.struct(F.col("before").alias("range"), F.lit(True).alias("extra")))
     return (ranged.join(F.broadcast(firsts), F.col("doc_id") == F.col("first"), "left")
             .select("doc_id", "text", F.explode(places).alias("at")).where("at.range IS NOT NULL")
