@@ -20,10 +20,10 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import documents, unit_random
+from farebox.llm.common import documents, stored, unit_random
 from farebox.llm.tokens import small_slices
 
-LABELLED_ROWS = 20_000   # labelled documents that the lexicon is learned from
+LABELLED_ROWS = 6_000    # labelled documents that the lexicon is learned from
 LEXICON_SIZE = 2_000     # strongest terms kept
 LEAST_DOCS = 5           # toxic documents that a term must occur in,
 LEAST_SHARE = 0.02       # also as a share of all of them, so that copies of one document make no term
@@ -74,7 +74,7 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
     whole = F.transform(F.filter("words", lambda w: F.length(w) > 2), lambda w: F.concat(w, F.lit(END)))
     keys = labelled.select("toxic", words.alias("words")).select(
         "toxic", F.explode(F.array_distinct(F.concat(whole, *stems))).alias("key"))
-    counts = keys.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean"))
+    counts = stored(keys.groupBy("key").agg(F.sum("toxic").alias("toxic"), F.sum(1 - F.col("toxic")).alias("clean")), "toxicity")
     odds = F.log((F.col("toxic") + 0.5) / (n_toxic + 1)) - F.log((F.col("clean") + 0.5) / (n_clean + 1))
     doubt = F.sqrt(1 / (F.col("toxic") + 0.5) + 1 / (F.col("clean") + 0.5))
     found = (
@@ -82,13 +82,19 @@ def learn_lexicon(labelled: DataFrame) -> Lexicon:
         .where((F.col("toxic") >= max(LEAST_DOCS, LEAST_SHARE * n_toxic)) & (F.col("odds") >= LEAST_ODDS))
         .orderBy(F.desc("toxic"), "key").limit(LEXICON_SIZE * 3).collect())
     terms = _choose_terms({r["key"]: (r["toxic"], min(r["odds"], 8.0)) for r in found})
-    fuzzy = [t.text for t in terms if not t.stem and len(t.text) >= FUZZY_LETTERS]
-    if not fuzzy:
-        return Lexicon(terms)
-    word = F.regexp_replace("key", r"\$$", "")
-    near = F.exists(F.array(*map(F.lit, fuzzy)), lambda t: F.levenshtein(word, t) == 1)
-    ordinary = counts.where(F.col("key").endswith(END) & (F.col("clean") > F.col("toxic")) & near).select(word).collect()
-    return Lexicon(terms, frozenset(r[0] for r in ordinary))
+    return Lexicon(terms, _ordinary_words(counts.where(F.col("key").endswith(END) & (F.col("clean") > F.col("toxic"))), terms))
+
+
+def _ordinary_words(words: DataFrame, terms: list[Term]) -> frozenset[str]:
+    """Words of clean documents that lie within one edit of a term."""
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        automaton = Automaton(Lexicon(terms))
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([w for k in batch.column("key").to_pylist() if automaton.weight(w := k[:-1])], pa.string())], ["word"])
+
+    return frozenset(r["word"] for r in words.select("key").mapInArrow(match, "word string").collect())
 
 
 def _choose_terms(found: dict[str, tuple[int, float]]) -> list[Term]:
