@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import documents, in_id_ranges
 from farebox.llm.tokens import small_slices
-from farebox.llm.words import STEP, mixed, word_hashes
+from farebox.llm.words import HASHED_BYTES, STEP, mixed, word_hashes
 
 SAMPLES = 64
 DRAWS = 1 << 18          # a term's hash picks one of so many joint draws
@@ -98,7 +98,7 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None  # the last row so far, waiting for its next document
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", HASHED_BYTES):
             ids, ranges, extra = (batch.column(c).to_pylist() for c in ("doc_id", "range", "extra"))
             texts = [t or "" for t in batch.column("text").to_pylist()]
             codes = list(fingerprints(pa.array(texts, pa.string())))

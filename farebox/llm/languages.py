@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from farebox.llm.common import documents, unit_random
 from farebox.llm.tokens import small_slices
 from farebox.llm.toxicity import fold
+from farebox.llm.words import HASHED_BYTES
 
 LABELLED_ROWS = 20_000     # labelled documents that the model is learned from
 BUCKETS = 1 << 16          # trigrams are hashed to so many counters
@@ -84,7 +85,7 @@ def learn_languages(labelled: DataFrame) -> Model:
     """Learns from ``text`` and ``lang``; counts are summed by Spark and bounded by languages times buckets."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", HASHED_BYTES):
             langs = np.array(batch.column("lang").to_pylist(), object)
             for lang in set(langs):
                 words = find_words(batch.column("text").filter(pa.array(langs == lang)))
@@ -153,7 +154,7 @@ def identify_languages(docs: DataFrame, model: Model) -> DataFrame:
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names = np.array([*model.languages, UNKNOWN], object)
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", HASHED_BYTES):
             texts = batch.column("text")
             words = find_words(texts)
             labels = label_words(words, model)

@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import components, documents, stored
 from farebox.llm.tokens import small_slices
-from farebox.llm.words import mixed, shingles, word_hashes
+from farebox.llm.words import HASHED_BYTES, mixed, shingles, word_hashes
 
 COUNTERS_BITS = 20  # shingles are counted in so many bits' worth of shared counters
 PARTS = 64          # a set's profile counts its shingles in so many parts of the hash range
@@ -47,7 +47,7 @@ def common_shingles(docs: DataFrame, words: int) -> dict[int, int]:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_BITS, np.int64)
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", HASHED_BYTES):
             for found in _sets(batch, words):
                 np.add.at(total, (found >> np.uint64(64 - COUNTERS_BITS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
@@ -65,7 +65,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, common: dict[int, in
     level[list(common)] = list(common.values())
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", HASHED_BYTES):
             sizes, keys, prefixes, profiles = [], [], [], []
             for found in _sets(batch, words):
                 n = len(found)
@@ -87,7 +87,7 @@ def whole_sets(docs: DataFrame, words: int) -> DataFrame:
     """``set_id`` and the whole set of every row of ``docs``."""
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text"):
+        for batch in small_slices(batches, "text", HASHED_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_id"), pa.array([x.tobytes() for x in _sets(batch, words)], pa.binary())], ["set_id", "members"])
 

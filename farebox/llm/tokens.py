@@ -12,8 +12,8 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 VOCABULARY_FILE = "word_bpe_49k.json"
-MOST_KNOWN = 1_000_000
-SLICE_BYTES = 8_000_000
+MOST_KNOWN = 500_000
+SLICE_BYTES = 4_000_000
 
 # The vocabulary lower-cases text, drops white space, and splits words from digits and signs. Texts of these
 # characters can be split the same way beforehand; a text with any other, or with a marker like <|...|>, can't.

@@ -8,6 +8,7 @@ import pyarrow.compute as pc
 
 # A-Z become a-z; ASCII white space separates words.
 FOLDED = np.array([b + 32 if 65 <= b <= 90 else 32 if 9 <= b <= 13 else b for b in range(256)], np.uint8)
+HASHED_BYTES = 2_000_000  # of text at once, since hashing takes some forty times the memory
 BYTE_CODES = np.random.default_rng(1).integers(0, 1 << 64, 256, np.uint64)
 STEP = np.uint64(0x9E3779B97F4A7C15)
 
