@@ -9,6 +9,8 @@ Where all those bytes are equal too, everything there repeats. The others, the e
 repeated passages, are sorted in suffix arrays, and neighbours there with a common prefix
 of ``LENGTH`` bytes repeat. The arrays are built in two stages: suffixes smaller than their
 successor are sorted directly, the rest are induced by scanning the buckets of first bytes.
+An anchor with very many different surroundings would not fit one array; there the
+strings themselves are counted by hash, over as many tasks as it takes.
 """
 
 from __future__ import annotations
@@ -28,7 +30,8 @@ from farebox.llm.words import STEP, mixed, text_bytes
 LENGTH = 400
 ANCHOR = LENGTH // 2
 SLICE = 2_000_000   # bytes hashed at once
-SORTED = 600_000    # bytes in one suffix array, but for a larger group of contexts
+SORTED = 400_000    # bytes from which a suffix array takes no further group of contexts
+CROWD = 500         # contexts of one anchor from which their strings are counted instead
 
 
 def stretch_hashes(data: np.ndarray, size: int) -> np.ndarray:
@@ -166,6 +169,32 @@ def repeats_at_edges(contexts: DataFrame) -> DataFrame:
     return contexts.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(run, "doc_id long, start long, end long")
 
 
+def repeats_in_crowds(contexts: DataFrame) -> DataFrame:
+    """The same as ``repeats_at_edges`` for anchors with any number of contexts."""
+
+    def strings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for k in range(0, batch.num_rows, 500):
+                part = batch.slice(k, 500)
+                data = [c.as_py() for c in part.column("bytes")]
+                ends = np.cumsum([len(d) for d in data])
+                found = stretch_hashes(np.frombuffer(b"".join(data), np.uint8), LENGTH) if ends[-1] >= LENGTH else np.zeros(0, np.uint64)
+                at = np.arange(len(found))
+                row = np.searchsorted(ends, at, side="right")
+                first = np.append(0, ends[:-1])[row]
+                inside = at + LENGTH <= ends[row]
+                row, at, first = row[inside], at[inside], first[inside]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(found[inside].view(np.int64)), part.column("doc_id").take(pa.array(row)),
+                     pa.array(part.column("start").to_numpy()[row] + at - first)], ["string", "doc_id", "start"])
+
+    rows = stored(contexts.mapInArrow(strings, "string long, doc_id long, start long"), "passages")
+    place = F.struct("doc_id", "start")
+    twice = stored(rows.groupBy("string").agg(F.min(place).alias("low"), F.max(place).alias("high"))
+                   .where("low <> high").select("string"), "passages")
+    return rows.join(twice, "string").select("doc_id", "start", (F.col("start") + LENGTH).alias("end")).distinct()
+
+
 def repeated_ranges(docs: DataFrame) -> DataFrame:
     """``doc_id`` and the byte ranges of its text that repeat, for documents that have any."""
     anchors = stored(find_anchors(docs), "passages")
@@ -175,11 +204,15 @@ def repeated_ranges(docs: DataFrame) -> DataFrame:
         F.count("*").alias("n_same"), F.min(F.struct("doc_id", "start", "end")).alias("one")), "passages")
     equal = copies.where("n_same > 1").select("anchor", "around")
     whole = anchors.join(equal, ["anchor", "around"]).where(F.col("end") - F.col("start") >= LENGTH).select("doc_id", "start", "end")
-    edges = stored(copies.where("differ").select("one.*", "anchor").groupBy("doc_id").agg(
-        F.collect_list(F.struct("anchor", "start", "end")).alias("edges")), "passages")
-    contexts = docs.join(edges, "doc_id").select("doc_id", F.col("text").cast("binary").alias("data"), F.explode("edges").alias("e")).select(
-        "e.anchor", "doc_id", "e.start", F.expr("substring(data, cast(e.start + 1 as int), cast(e.end - e.start as int))").alias("bytes"))
-    found = whole.unionByName(repeats_at_edges(contexts))
+    crowds = stored(copies.where("differ").groupBy("anchor").agg((F.count("*") > CROWD).alias("crowded")), "passages")
+    edges = stored(copies.where("differ").join(crowds, "anchor").select("one.*", "anchor", "crowded").groupBy("doc_id").agg(
+        F.collect_list(F.struct("anchor", "crowded", "start", "end")).alias("edges")), "passages")
+    contexts = stored(
+        docs.join(edges, "doc_id").select("doc_id", F.col("text").cast("binary").alias("data"), F.explode("edges").alias("e")).select(
+            "e.anchor", "e.crowded", "doc_id", "e.start",
+            F.expr("substring(data, cast(e.start + 1 as int), cast(e.end - e.start as int))").alias("bytes")), "passages")
+    found = (whole.unionByName(repeats_at_edges(contexts.where("NOT crowded")))
+             .unionByName(repeats_in_crowds(contexts.where("crowded"))))
     return found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("ranges"))
 
 
