@@ -81,11 +81,11 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines; all other columns stay, and so does every document."""
-    extra = stored(repeated_lines(docs), "lines").select(F.col("doc_id").alias("of"), "line_nos")
-    kept = F.filter(F.split("text", "\n"), lambda line, place: ~F.array_contains("line_nos", place))
-    return (docs.join(extra, F.col("doc_id") == F.col("of"), "left")
-            .withColumn("text", F.when(F.col("of").isNull(), F.col("text")).otherwise(F.array_join(kept, "\n")))
-            .select(*docs.columns))
+    extra = stored(repeated_lines(docs), "lines")
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(extra, "doc_id", "left")
+    kept = F.filter(F.split("row.text", "\n"), lambda line, place: ~F.array_contains("line_nos", place))
+    text = F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
+    return rows.select(F.col("row").withField("text", text).alias("row")).select("row.*")
 
 
 def document_lines(spark: SparkSession, base: str) -> DataFrame:

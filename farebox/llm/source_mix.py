@@ -118,15 +118,15 @@ def _meet_in_turn(members: Column) -> Column:
 
 def repeat_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
     """``docs`` as often as ``mix`` takes them; a part of a document is its first words."""
-    taken = mix.select(F.col("doc_id").alias("of"), "size", "taken").where("taken > 0")
+    taken = mix.select("doc_id", "size", "taken").where("taken > 0")
     copies = F.expr("sequence(1L, cast(ceil(taken / size) as long))")
-    words = F.col("taken") - (F.col("copy") - 1) * F.col("size")
-    starts = F.split("text", r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
-    lead = F.when(F.col("text").rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
+    words, text = F.col("taken") - (F.col("copy") - 1) * F.col("size"), F.col("row.text")
+    starts = F.split(text, r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    lead = F.when(text.rlike(r"^[\x20\x09-\x0D]"), 1).otherwise(0)
     first_words = F.array_join(F.slice(starts, F.lit(1), (words + lead).cast("int")), "")
-    return (docs.join(taken, F.col("doc_id") == F.col("of")).withColumn("copy", F.explode(copies))
-            .withColumn("text", F.when(words < F.col("size"), first_words).otherwise(F.col("text")))
-            .select(*docs.columns))
+    rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(taken, "doc_id").withColumn("copy", F.explode(copies))
+    cut = F.when(words < F.col("size"), first_words).otherwise(text)
+    return rows.select(F.col("row").withField("text", cut).alias("row")).select("row.*")
 
 
 def source_mix(spark: SparkSession, base: str) -> DataFrame:
