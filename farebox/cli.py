@@ -37,6 +37,7 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
     p.add_argument("--out", required=True, help="folder that receives the run's result tables")
     p.add_argument("--mode", choices=run.MODES, default="forecast")
+    p.add_argument("--forecast-file", default=None, help="forecast matrix to assign (default: each file)")
     p.add_argument("--schedule", choices=run.SCHEDULES, default=DEFAULT_RUN.schedule)
     p.add_argument("--start", default=DEFAULT_RUN.span_start, help="first service date")
     p.add_argument("--end", default=DEFAULT_RUN.span_end, help="last service date")
@@ -64,7 +65,7 @@ def config(args: argparse.Namespace) -> RunConfig:
                      exclude_trips=tuple(args.exclude_trips),
                      observed_start=args.observed_start or args.start,
                      observed_end=args.observed_end or args.end, today=args.today,
-                     od_agg=args.od_agg, schedule=args.schedule)
+                     od_agg=args.od_agg, schedule=args.schedule, forecast_file=args.forecast_file)
 
 
 def main(argv: Sequence[str] | None = None) -> str:

@@ -344,20 +344,22 @@ def assign_actual(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
     return _combine(m, key, pass1, pass2, residual, matched2)
 
 
-def assignment_summary(assignment: Assignment, occupancy: DataFrame) -> DataFrame:
+def assignment_summary(assignment: Assignment, occupancy: DataFrame,
+                       by: Sequence[str] = ()) -> DataFrame:
     """Demand totals in one row: all demand, placed by pass 1 and pass 2,
     unassigned, and the boardings and alightings of the occupancy table.
 
     A through rider boards twice, so boardings can exceed placed demand. Both
-    inputs are stacked and folded by a single aggregate.
+    inputs are stacked and folded by a single aggregate. ``by`` names columns
+    of both that give each of their values a row of its own.
     """
     none = F.lit(None).cast("double")
-    stacked = (assignment.moves.select(F.col("cnt").cast("double").alias("cnt"), "pass",
+    stacked = (assignment.moves.select(*by, F.col("cnt").cast("double").alias("cnt"), "pass",
                                        none.alias("trip_in"), none.alias("trip_out"))
-               .unionByName(occupancy.select(none.alias("cnt"), F.lit(None).cast("int").alias("pass"),
+               .unionByName(occupancy.select(*by, none.alias("cnt"), F.lit(None).cast("int").alias("pass"),
                                              "trip_in", "trip_out")))
     zero = F.lit(0.0)
-    return stacked.agg(
+    return stacked.groupBy(*by).agg(
         F.coalesce(F.sum("cnt"), zero).alias("demand"),
         F.coalesce(F.sum(F.when(F.col("pass") == 1, F.col("cnt"))), zero).alias("pass1"),
         F.coalesce(F.sum(F.when(F.col("pass") == 2, F.col("cnt"))), zero).alias("pass2"),
@@ -373,22 +375,23 @@ def round_half_away(col: F.Column | str, digits: int) -> F.Column:
 
 
 def segment_occupancy(segments: DataFrame, legs: DataFrame, frequency: DataFrame,
-                      capacity: DataFrame) -> DataFrame:
+                      capacity: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Boardings, alightings, on-board load and volume over capacity per segment.
 
     ``trip_in`` is boarded at the segment's start, ``trip_out`` alighted at
     its end; the load is the running balance. Capacity is places per vehicle
     times frequency; ratios over zero capacity are null. Stage totals pool
-    every trip with the same directed site pair, repeated on each row.
+    every trip with the same directed site pair, repeated on each row. ``by``
+    names columns of both segments and legs whose values are kept apart.
     """
-    ins = (legs.groupBy("trip_id", "stop_sequence_on")
+    ins = (legs.groupBy(*by, "trip_id", "stop_sequence_on")
            .agg(F.sum("corr_cnt").alias("trip_in")))
-    outs = (legs.groupBy("trip_id", F.col("stop_sequence_off"))
+    outs = (legs.groupBy(*by, "trip_id", "stop_sequence_off")
             .agg(F.sum("corr_cnt").alias("trip_out")))
-    seg = (segments.join(ins, ["trip_id", "stop_sequence_on"], "left")
-           .join(outs, ["trip_id", "stop_sequence_off"], "left")
+    seg = (segments.join(ins, [*by, "trip_id", "stop_sequence_on"], "left")
+           .join(outs, [*by, "trip_id", "stop_sequence_off"], "left")
            .fillna(0.0, ["trip_in", "trip_out"]))
-    run = (Window.partitionBy("trip_id").orderBy("stop_sequence_on")
+    run = (Window.partitionBy(*by, "trip_id").orderBy("stop_sequence_on")
            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     volume = F.sum("trip_in").over(run) - F.sum("trip_out").over(run) + F.col("trip_out")
     f = _freq(frequency)
@@ -401,13 +404,13 @@ def segment_occupancy(segments: DataFrame, legs: DataFrame, frequency: DataFrame
            .withColumn("trip_voc", round_half_away(
                F.try_divide("trip_volume", F.when(F.col("trip_capacity") != 0,
                                                   F.col("trip_capacity"))), 2)))
-    stage = Window.partitionBy("site_id_on", "site_id_off")
+    stage = Window.partitionBy(*by, "site_id_on", "site_id_off")
     seg = (seg.withColumn("stage_capacity", F.sum("trip_capacity").over(stage))
            .withColumn("stage_volume", round_half_away(F.sum("trip_volume").over(stage), 2))
            .withColumn("stage_voc", round_half_away(
                F.try_divide("stage_volume", F.when(F.col("stage_capacity") != 0,
                                                    F.col("stage_capacity"))), 2)))
-    return seg.select("route_id", "trip_id", "stop_sequence_on", "stop_id_on", "site_id_on",
+    return seg.select(*by, "route_id", "trip_id", "stop_sequence_on", "stop_id_on", "site_id_on",
                       "stop_sequence_off", "stop_id_off", "site_id_off", "num_of_trips",
                       "trip_capacity", "trip_in", "trip_out", "trip_volume", "trip_voc",
                       "stage_capacity", "stage_volume", "stage_voc")

@@ -54,7 +54,9 @@ def monthly_retention(lines: DataFrame) -> DataFrame:
             .join(active.select(F.col("period_id").alias("prev_period"), "customer"),
                   ["prev_period", "customer"])
             .groupBy("period_id").agg(F.count(F.lit(1)).alias("retained")))
-    pct = F.round(F.coalesce("retained", F.lit(0)) / F.col("prev_customers") * 100.0, 1)
+    # In decimals, since a binary quotient can fall just short of a tie.
+    retained = (F.coalesce("retained", F.lit(0)) * 100).cast("decimal(18,0)")
+    pct = F.round(retained / F.col("prev_customers").cast("decimal(18,0)"), 1).cast("double")
     return (prev.join(base, "prev_period", "left").join(kept, "period_id", "left")
             .select("period_id", F.when(F.col("prev_customers") > 0, pct).alias("retention_pct")))
 

@@ -99,11 +99,11 @@ def wrong_platform_boardings(onoff: DataFrame, expected_stops: DataFrame,
 def missing_days(spark: SparkSession, datasets: dict[str, DataFrame],
                  dates: Sequence[DateLike]) -> DataFrame:
     """Requested service dates with no row in each named dataset."""
-    wanted = spark.createDataFrame([(to_date(d),) for d in sorted({to_date(x) for x in dates})],
-                                   "service_date date")
+    days = sorted({to_date(x) for x in dates})
+    wanted = spark.createDataFrame([(d,) for d in days], "service_date date")
     out = None
     for name, df in datasets.items():
-        present = df.select("service_date").distinct()
+        present = df.where(F.col("service_date").isin(days)).select("service_date").distinct()
         gap = wanted.join(present, "service_date", "left_anti").select(
             F.lit(name).alias("dataset"), "service_date")
         out = gap if out is None else out.unionByName(gap)

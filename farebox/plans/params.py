@@ -15,7 +15,8 @@ class RunConfig:
     ``network_date`` is the state date of the single network snapshot that
     paths and segments use; frequency and capacity are taken per service day
     on that day's state date (the Sunday ending its week, capped at
-    ``today`` when given).
+    ``today`` when given). ``forecast_file`` names the one forecast matrix to
+    assign; without it every file is assigned, each on its own.
     """
 
     span_start: str = "2024-03-04"
@@ -30,6 +31,7 @@ class RunConfig:
     today: str | None = None
     od_agg: str = "mean"
     schedule: str = "planned"
+    forecast_file: str | None = None
     agency_groups: tuple[str, ...] = field(default=("partner_north", "partner_south"))
 
     @property

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.calendar import service_window
 from farebox.operators import assignment as asg
 from farebox.operators import demand, network, supply
+from farebox.operators.ridership import missing_days, require_complete_days
 from farebox.plans import transit
 from farebox.plans.params import DEFAULT_RUN, RunConfig
 from farebox.session import materialize
@@ -30,6 +31,7 @@ class LoadModelResult(NamedTuple):
     onoff_no_trips: DataFrame
     routes_no_schedule: DataFrame
     info: DataFrame
+    summary: DataFrame
 
 
 def run_frequency(t: Tables, cfg: RunConfig, moves: DataFrame, mode: str):
@@ -65,7 +67,9 @@ def run_info(cfg: RunConfig, mode: str, summary: DataFrame) -> DataFrame:
         ("od_aggregate", cfg.od_agg),
     ]
     totals = ["demand", "pass1", "pass2", "unassigned"]
-    entries = [F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in params] + [
+    named = ([F.struct(F.lit("forecast_file").alias("key"), F.col("file_name").alias("value"))]
+             if mode == "forecast" else [])
+    entries = [F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in params] + named + [
         F.struct(F.lit(k).alias("key"), F.format_number(F.col(k), 2).alias("value"))
         for k in totals]
     return (summary.select(F.posexplode(F.array(*entries)).alias("position", "entry"))
@@ -107,10 +111,24 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     if cfg.schedule not in SCHEDULES:
         raise ValueError(f"unknown schedule {cfg.schedule!r}")
     t = Tables(spark, base)
+    needed = {"onoff": t.onoff} if mode == "actual" else {}
+    if cfg.schedule == "observed":
+        needed["arrivals"] = t.arrivals
+    if needed:
+        require_complete_days(missing_days(spark, needed, cfg.dates))
     net = build_network(t, cfg, mode)
     paths, freq = net.paths, net.frequency
+    segments, by = network.trip_segments(paths), []
     if mode == "forecast":
-        moves = materialize(transit.forecast_moves(t))
+        moves = transit.forecast_moves(t)
+        if cfg.forecast_file:
+            moves = moves.where(F.col("file_name") == cfg.forecast_file)
+        moves = materialize(moves)
+        # Matrices are alternatives: every file loads the whole network by itself.
+        files = [F.lit(r["file_name"]) for r in moves.select("file_name").distinct().collect()]
+        if cfg.forecast_file and not files:
+            raise ValueError(f"no forecast file {cfg.forecast_file!r}")
+        segments, by = segments.withColumn("file_name", F.explode(F.array(*files).cast("array<string>"))), ["file_name"]
         result = asg.assign_forecast(moves, paths, freq)
         unassigned = result.unassigned.select("file_name", "site_id_on", "site_id_off", "cnt",
                                               "reason")
@@ -120,9 +138,9 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
         unassigned = result.unassigned.select(*transit.OD_COLUMNS, "site_id_on", "site_id_off",
                                               "reason")
     occupancy = materialize(
-        asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, net.capacity))
-    summary = asg.assignment_summary(result, occupancy)
-    return LoadModelResult(occupancy, unassigned, net.unscheduled, run_info(cfg, mode, summary))
+        asg.segment_occupancy(segments, result.legs, freq, net.capacity, by))
+    summary = asg.assignment_summary(result, occupancy, by)
+    return LoadModelResult(occupancy, unassigned, net.unscheduled, run_info(cfg, mode, summary), summary)
 
 
 def write_results(result: LoadModelResult, out: str, fmt: str = "parquet",
@@ -138,6 +156,55 @@ def write_results(result: LoadModelResult, out: str, fmt: str = "parquet",
     return folder
 
 
+def forecast_trips_occupancy(spark: SparkSession, base: str,
+                             cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Boardings, load and volume over capacity per segment, for each forecast matrix."""
+    return run_load_model(spark, base, cfg, "forecast").trips_occupancy
+
+
+def forecast_unassigned_moves(spark: SparkSession, base: str,
+                              cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Forecast moves no trip could carry: ``no_routes`` or ``no_schedules``."""
+    return run_load_model(spark, base, cfg, "forecast").onoff_no_trips
+
+
+def forecast_assignment_summary(spark: SparkSession, base: str,
+                                cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Demand, placed by each pass, unassigned, boardings and alightings of each forecast matrix."""
+    return run_load_model(spark, base, cfg, "forecast").summary
+
+
+def crowded_segments(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
+                     n: int = 20) -> DataFrame:
+    """The most crowded segments of the forecast runs by volume over capacity."""
+    occ = forecast_trips_occupancy(spark, base, cfg).where(F.col("trip_voc").isNotNull())
+    return occ.orderBy(F.desc("trip_voc"), F.desc("trip_volume"), "trip_id",
+                       "stop_sequence_on", "file_name").limit(n)
+
+
+def morning_crowding(spark: SparkSession, base: str) -> DataFrame:
+    """The most crowded segments under the morning matrix."""
+    return crowded_segments(spark, base, RunConfig(forecast_file="forecast_2030_am.csv"))
+
+
+def actual_trips_occupancy(spark: SparkSession, base: str,
+                           cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Boardings, load and volume over capacity per segment for recorded demand."""
+    return run_load_model(spark, base, cfg, "actual").trips_occupancy
+
+
+def actual_unassigned_moves(spark: SparkSession, base: str,
+                            cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Recorded moves no trip of their route could carry, with the reason."""
+    return run_load_model(spark, base, cfg, "actual").onoff_no_trips
+
+
+def actual_assignment_summary(spark: SparkSession, base: str,
+                              cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Demand, placed by each pass, unassigned, boardings and alightings of the recorded run."""
+    return run_load_model(spark, base, cfg, "actual").summary
+
+
 def forecast_run_info(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The report of a forecast run with the planned schedule."""
     return run_load_model(spark, base, cfg, "forecast").info

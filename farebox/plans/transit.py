@@ -319,51 +319,6 @@ def forecast_residual_moves(spark: SparkSession, base: str,
     return out.select("file_name", "site_id_on", "site_id_off", "cnt", "reason")
 
 
-# --- the load model ------------------------------------------------------------------------
-
-def forecast_load_model(t: Tables, cfg: RunConfig):
-    """Both assignment passes of the forecast matrix and the segment occupancy table.
-
-    Paths, frequency, capacity and the moves feed several joins each, so
-    they are materialized once in the shared work folder.
-    """
-    paths = materialize(paths_on(t, cfg))
-    freq = materialize(frequency_for(t, cfg))
-    cap = materialize(capacity_per_trip(t, cfg))
-    moves = materialize(forecast_moves(t))
-    result = asg.assign_forecast(moves, paths, freq)
-    occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
-    return result, occupancy
-
-
-def forecast_trips_occupancy(spark: SparkSession, base: str,
-                             cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Boardings, load and volume over capacity per segment for the forecast matrix."""
-    return forecast_load_model(Tables(spark, base), cfg)[1]
-
-
-def forecast_unassigned_moves(spark: SparkSession, base: str,
-                              cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Forecast moves no trip could carry: ``no_routes`` or ``no_schedules``."""
-    result, _ = forecast_load_model(Tables(spark, base), cfg)
-    return result.unassigned.select("file_name", "site_id_on", "site_id_off", "cnt", "reason")
-
-
-def forecast_assignment_summary(spark: SparkSession, base: str,
-                                cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Demand, placed by each pass, unassigned, boardings and alightings of the forecast run."""
-    result, occupancy = forecast_load_model(Tables(spark, base), cfg)
-    return asg.assignment_summary(result, occupancy)
-
-
-def crowded_segments(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
-                     n: int = 20) -> DataFrame:
-    """The most crowded segments of the forecast run by volume over capacity."""
-    occ = forecast_trips_occupancy(spark, base, cfg).where(F.col("trip_voc").isNotNull())
-    return occ.orderBy(F.desc("trip_voc"), F.desc("trip_volume"), "trip_id",
-                       "stop_sequence_on").limit(n)
-
-
 def recorded_moves(t: Tables, cfg: RunConfig) -> DataFrame:
     """The run's OD matrix from recorded boardings, with the site of each end."""
     stops = network.normalize_stops(t.stops, [cfg.network_day], cfg.scenario_id)
@@ -371,37 +326,6 @@ def recorded_moves(t: Tables, cfg: RunConfig) -> DataFrame:
     return demand.attach_sites(moves, stops).select(*OD_COLUMNS, "site_id_on", "site_id_off")
 
 
-def actual_load_model(t: Tables, cfg: RunConfig):
-    """Both assignment passes of recorded demand, each move on its own route, and occupancy."""
-    paths = materialize(paths_on(t, cfg))
-    freq = materialize(frequency_for(t, cfg))
-    cap = materialize(capacity_per_trip(t, cfg))
-    moves = materialize(recorded_moves(t, cfg))
-    result = asg.assign_actual(moves, paths, freq, demand.MOVE_KEY)
-    occupancy = asg.segment_occupancy(network.trip_segments(paths), result.legs, freq, cap)
-    return result, occupancy
-
-
-def actual_trips_occupancy(spark: SparkSession, base: str,
-                           cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Boardings, load and volume over capacity per segment for recorded demand."""
-    return actual_load_model(Tables(spark, base), cfg)[1]
-
-
-def actual_unassigned_moves(spark: SparkSession, base: str,
-                            cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Recorded moves no trip of their route could carry, with the reason."""
-    result, _ = actual_load_model(Tables(spark, base), cfg)
-    return result.unassigned.select(*OD_COLUMNS, "site_id_on", "site_id_off", "reason")
-
-
-def actual_assignment_summary(spark: SparkSession, base: str,
-                              cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
-    """Demand, placed by each pass, unassigned, boardings and alightings of the recorded run."""
-    result, occupancy = actual_load_model(Tables(spark, base), cfg)
-    return asg.assignment_summary(result, occupancy)
-
-
 # --- ridership and delivery ----------------------------------------------------------------
 
 def distinct_onoff(t: Tables) -> DataFrame:

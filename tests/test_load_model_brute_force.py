@@ -16,9 +16,11 @@ from collections import defaultdict
 from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox.plans import run, transit
 from farebox.plans.params import DEFAULT_RUN, RunConfig
+from farebox.sources.tables import Tables
 from frames import data_dir
 
 
@@ -270,28 +272,31 @@ def base(request):
     return path
 
 
-@pytest.fixture(scope="module")
-def network(spark, base):
+FILE = "forecast_2030_am.csv"
+ONE_FILE = RunConfig(forecast_file=FILE)
+
+
+def run_network(spark, base, mode):
     paths = [r.asDict() for r in transit.trip_stop_paths(spark, base).collect()]
     variants = {r.trip_id: r.variant_name for r in transit.select_routes(spark, base).collect()}
     freq = {r.trip_id: r.num_of_trips
-            for r in transit.mean_planned_frequency(spark, base).collect()}
+            for r in run.build_network(Tables(spark, base), DEFAULT_RUN, mode).frequency.collect()}
     cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, base).collect()}
     return Network(paths, variants, freq), cap
 
 
 @pytest.fixture(scope="module")
-def forecast(spark, base, network):
-    net, cap = network
+def forecast(spark, base):
+    net, cap = run_network(spark, base, "forecast")
     moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
-             for r in transit.forecast_matrix(spark, base).collect()}
+             for r in transit.forecast_matrix(spark, base).where(F.col("file_name") == FILE).collect()}
     legs, unassigned, placed = assign_forecast(net, moves)
     return occupancy(net, cap, legs), unassigned, placed
 
 
 @pytest.fixture(scope="module")
-def actual(spark, base, network):
-    net, cap = network
+def actual(spark, base):
+    net, cap = run_network(spark, base, "actual")
     moves = [r.asDict() for r in transit.od_matrix_sites(spark, base).collect()]
     legs, unassigned, placed = assign_actual(net, moves)
     return occupancy(net, cap, legs), unassigned, placed
@@ -330,34 +335,34 @@ def test_tables_exercise_both_passes(base, forecast, actual):
 
 
 def test_forecast_occupancy_matches_brute_force(spark, base, forecast):
-    assert same_segments(transit.forecast_trips_occupancy(spark, base), forecast[0]) == []
+    assert same_segments(run.forecast_trips_occupancy(spark, base).where(F.col("file_name") == FILE), forecast[0]) == []
 
 
 def test_forecast_unassigned_moves_match_brute_force(spark, base, forecast):
     got = {(r.file_name, r.site_id_on, r.site_id_off): r.reason
-           for r in transit.forecast_unassigned_moves(spark, base).collect()}
+           for r in run.forecast_unassigned_moves(spark, base, ONE_FILE).collect()}
     assert got == forecast[1]
 
 
 def test_actual_occupancy_matches_brute_force(spark, base, actual):
-    assert same_segments(transit.actual_trips_occupancy(spark, base), actual[0]) == []
+    assert same_segments(run.actual_trips_occupancy(spark, base), actual[0]) == []
 
 
 def test_actual_unassigned_moves_match_brute_force(spark, base, actual):
     got = {tuple(r[c] for c in MOVE_COLUMNS): r.reason
-           for r in transit.actual_unassigned_moves(spark, base).collect()}
+           for r in run.actual_unassigned_moves(spark, base).collect()}
     assert got == actual[1]
 
 
 def test_forecast_summary_matches_brute_force(spark, base, forecast):
     segments, unassigned, placed = forecast
     moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
-             for r in transit.forecast_matrix(spark, base).collect()}
+             for r in transit.forecast_matrix(spark, base).where(F.col("file_name") == FILE).collect()}
     want = {"demand": sum(moves.values()), "pass1": placed[1], "pass2": placed[2],
             "unassigned": sum(moves[k] for k in unassigned),
             "boardings": sum(s["trip_in"] for s in segments),
             "alightings": sum(s["trip_out"] for s in segments)}
-    got = transit.forecast_assignment_summary(spark, base).first().asDict()
+    got = run.forecast_assignment_summary(spark, base, ONE_FILE).first().asDict()
     assert {k: v for k, v in want.items() if not close(got[k], v)} == {}
 
 
@@ -371,5 +376,5 @@ def test_crowded_segments_are_the_top_of_the_recomputed_table(spark, base, forec
     rated.sort(key=lambda s: (-s["trip_voc"], -s["trip_volume"], s["trip_id"],
                               s["stop_sequence_on"]))
     want = [(s["trip_id"], s["stop_sequence_on"]) for s in rated[:20]]
-    got = [(r.trip_id, r.stop_sequence_on) for r in transit.crowded_segments(spark, base).collect()]
+    got = [(r.trip_id, r.stop_sequence_on) for r in run.crowded_segments(spark, base, ONE_FILE).collect()]
     assert got == want

@@ -5,9 +5,13 @@ from __future__ import annotations
 import datetime as dt
 from collections import Counter
 
+import pytest
+
 from farebox import cli
 from farebox.operators import supply
+from farebox.operators.ridership import MissingServiceDays
 from farebox.plans import run
+from farebox.plans.params import RunConfig
 
 
 def test_recovery_uses_the_latest_revision_without_calendar(spark):
@@ -38,12 +42,18 @@ def test_results_round_trip_through_parquet(spark, sf0001, tmp_path):
 
 
 def test_report_totals_balance(spark, sf0001):
-    info = {r.key: r.value for r in run.run_load_model(spark, sf0001, mode="forecast").info.collect()}
+    info = {r.key: r.value for r in run.run_load_model(spark, sf0001, RunConfig(forecast_file="forecast_2030_pm.csv")).info.collect()}
     total = sum(float(info[k].replace(",", "")) for k in ("pass1", "pass2", "unassigned"))
     assert abs(total - float(info["demand"].replace(",", ""))) < 0.02
+    assert info["forecast_file"] == "forecast_2030_pm.csv"
     assert info["mode"] == "forecast" and info["hours"] == "08-09"
 
 
+def test_recorded_run_refuses_missing_days(spark, sf0001):
+    with pytest.raises(MissingServiceDays):
+        run.run_load_model(spark, sf0001, RunConfig(span_end="2024-03-20"), "actual")
+
+
 def test_command_line_arguments_describe_the_run():
     args = cli.parser().parse_args(["--tables", "t", "--out", "o", "--hours", "23-2",
                                     "--start", "2024-03-08", "--end", "2024-03-09",
