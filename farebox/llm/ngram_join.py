@@ -11,7 +11,8 @@ among the first few of each, the prefix. So only prefixes are joined:
 Links are sought in two passes. The first compares each set only with the leader of its
 group and the hubs of its shingles, which joins most copies. The second compares just those
 members of groups that met that are still in different components. No link between components is
-missed, and copies never meet in all pairs.
+missed, and copies never meet in all pairs. Where very many sets share a shingle, they are
+dealt into blocks, and each task compares two blocks and returns only the links.
 """
 
 from __future__ import annotations
@@ -30,6 +31,8 @@ from farebox.llm.words import HASHED_BYTES, mixed, shingles, word_hashes
 
 COUNTERS_BITS = 20  # shingles are counted in so many bits' worth of shared counters
 PARTS = 64          # a set's profile counts its shingles in so many parts of the hash range
+CROWD = 60          # sets that share a shingle from which they are compared in blocks
+BLOCK = 200_000     # shingles of all sets in one block, on average
 
 
 def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
@@ -142,8 +145,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     links = stored(_verified(nearby, sets, percent), "ngrams")
     joined = stored(components(links), "ngrams")
 
-    pairs = _apart(members, shared, joined, percent)
-    links = links.unionAll(stored(_verified(pairs, sets, percent), "ngrams"))
+    rows = stored(_apart(members, shared, joined), "ngrams")
+    pairs = stored(_pairs(rows.where(F.col("n_sets") < CROWD), percent), "ngrams")
+    links = links.unionAll(stored(_verified(pairs, sets, percent), "ngrams")).unionAll(
+        stored(_links_in_blocks(rows.where(F.col("n_sets") >= CROWD), sets, percent), "ngrams"))
     joined = stored(components(links), "ngrams")
     named = distinct.join(joined, F.col("set_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "set_id").alias("component_id"))
@@ -167,19 +172,24 @@ def _nearby(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     return members.where("before IS NOT NULL").select(F.col("group_id").alias("a"), F.col("set_id").alias("b")).unionAll(with_hub)
 
 
-def _apart(members: DataFrame, shared: DataFrame, joined: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets that a shared shingle or an equal prefix allows to link, in different components so far.
-
-    Two profiles differ by no more than the sets do, so a pair whose profiles differ too much is left out at once.
-    """
+def _apart(members: DataFrame, shared: DataFrame, joined: DataFrame) -> DataFrame:
+    """The sets at each place, a shared shingle or an equal prefix, where sets of different components meet."""
     placed = stored(members.join(joined, F.col("set_id") == F.col("node"), "left").select(
         "set_id", "group_id", "n_shingles", F.coalesce("component", "set_id").alias("component")), "ngrams")
     at_shingle = shared.select("group_id", F.col("shingle").alias("place")).join(placed, "group_id")
     in_group = placed.select("group_id", F.col("group_id").alias("place"), "set_id", "n_shingles", "component")
-    rows = at_shingle.unionByName(in_group).drop("group_id")
-    mixed_places = rows.groupBy("place").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    rows = rows.join(mixed_places.select("place"), "place").join(members.select("set_id", "profile"), "set_id")
-    rows = stored(rows, "ngrams")
+    rows = stored(at_shingle.unionByName(in_group).drop("group_id"), "ngrams")
+    places = rows.groupBy("place").agg(
+        F.min("component").alias("low"), F.max("component").alias("high"), F.count("*").alias("n_sets"),
+        F.ceil(F.sum("n_shingles") / BLOCK).alias("n_blocks")).where("low < high")
+    return rows.join(stored(places.drop("low", "high"), "ngrams"), "place").join(members.select("set_id", "profile"), "set_id")
+
+
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that meet at a place.
+
+    Two profiles differ by no more than the sets do, so a pair whose profiles differ too much is left out at once.
+    """
 
     def side(name: str) -> DataFrame:
         return rows.select("place", F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
@@ -191,6 +201,37 @@ def _apart(members: DataFrame, shared: DataFrame, joined: DataFrame, percent: in
     return side("a").join(side("b"), "place").where((F.col("of_a") < F.col("of_b")) & fits & near).select("a", "b").distinct()
 
 
+def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Links ``a``, ``b`` between different components at crowded places."""
+
+    def compare(table: pa.Table) -> pa.Table:
+        ids, component = table.column("set_id").to_numpy(), table.column("component").to_numpy()
+        members = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("members")]
+        sizes = np.array([len(x) for x in members])
+        starts = np.cumsum(sizes) - sizes
+        values, codes = np.unique(np.concatenate(members), return_inverse=True)
+        held = np.zeros(len(values), np.int32)
+        found, counts = np.unique(component, return_counts=True)
+        links = []
+        # Every pair of components has a set outside the largest.
+        for i in np.flatnonzero(component != found[np.argmax(counts)]):
+            own = codes[starts[i]:starts[i] + sizes[i]]
+            held[own] = 1
+            both = np.add.reduceat(held[codes], starts)
+            held[own] = 0
+            linked = (100 * both >= percent * (sizes + sizes[i] - both)) & (component != component[i])
+            links += [(ids[i], ids[j]) for j in np.flatnonzero(linked)]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    block = F.pmod(F.xxhash64("set_id"), "n_blocks")
+    dealt = rows.select("set_id", "place", "component", block.alias("block"), "n_blocks").join(sets, "set_id")
+    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
+        "place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+        "set_id", "component", "members")
+    return met.groupBy("place", "low", "high").applyInArrow(compare, "a long, b long")
+
+
 def near_duplicates(spark: SparkSession, base: str) -> DataFrame:
     """Components of documents whose sets of three-word shingles have a similarity of 0.9 or more."""
     return similar_documents(documents(spark, base), words=3, percent=90)

@@ -86,7 +86,7 @@ def test_mix_meets_targets(docs, texts, empty):
     assert source_mix.mix_sources(empty).count() == 0
 
 
-def test_near_duplicates_match_all_pairs(docs, texts, empty):
+def test_near_duplicates_match_all_pairs(docs, texts, empty, monkeypatch):
     sets = {}
     for d, t in texts.items():
         w = re.findall(common.WORD, re.sub("[A-Z]", lambda m: m[0].lower(), t))
@@ -97,11 +97,37 @@ def test_near_duplicates_match_all_pairs(docs, texts, empty):
             for b in sets:
                 if sets[a] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
                     label[a] = label[b] = min(label[a], label[b])
-    got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(docs).collect()}
-    assert got == {d: (len(sets[d]), label[d]) for d in sets}
+    for crowd, block in ((ngram_join.CROWD, ngram_join.BLOCK), (1, 100)):
+        monkeypatch.setattr(ngram_join, "CROWD", crowd)
+        monkeypatch.setattr(ngram_join, "BLOCK", block)
+        got = {r["doc_id"]: (r["n_shingles"], r["component_id"]) for r in ngram_join.similar_documents(docs).collect()}
+        assert got == {d: (len(sets[d]), label[d]) for d in sets}
     assert ngram_join.similar_documents(empty).count() == 0
 
 
+def test_isolated_near_copies_meet_in_blocks(spark, monkeypatch):
+    # Made up for the test: one text with one to nine words changed, so that some copies link to none or only to others.
+    rng = np.random.default_rng(3)
+    base = [f"w{k}" for k in range(150)]
+    rows = []
+    for d in range(80):
+        words = list(base)
+        for k in rng.choice(150, d % 9 + 1, replace=False):
+            words[k] = f"x{d}y{k}"
+        rows.append((d, " ".join(words)))
+    sets = {d: {tuple(t.split()[i:i + 3]) for i in range(148)} for d, t in rows}
+    label = {d: d for d in sets}
+    for _ in range(5):
+        for a in sets:
+            for b in sets:
+                if 100 * len(sets[a] & sets[b]) >= 90 * len(sets[a] | sets[b]):
+                    label[a] = label[b] = min(label[a], label[b])
+    monkeypatch.setattr(ngram_join, "CROWD", 10)
+    monkeypatch.setattr(ngram_join, "BLOCK", 3000)
+    got = ngram_join.similar_documents(spark.createDataFrame(rows, "doc_id long, text string"), 3, 90).collect()
+    assert {r["doc_id"]: r["component_id"] for r in got} == label
+
+
 def test_repeated_passages_match_every_string(docs, texts, empty, monkeypatch):
     data = {d: t.encode() for d, t in texts.items()}
     n = repeated_passages.LENGTH
