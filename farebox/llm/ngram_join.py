@@ -132,9 +132,10 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     group = Window.partitionBy("group_key", "n_shingles").orderBy("set_id")
     members = distinct.select("set_id", "n_shingles", F.xxhash64("prefix").alias("group_key"), "prefix", "profile")
     members = stored(members.withColumns({"group_id": F.first("set_id").over(group), "before": F.lag("set_id").over(group)}), "ngrams")
-    shared = stored(
-        members.where("before IS NULL").select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
-        .withColumn("n_groups", F.count("*").over(Window.partitionBy("shingle"))).where("n_groups > 1"), "ngrams")
+    prefixes = members.where("before IS NULL").select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
+    # Counted and joined back, so that a shingle of very many groups is folded before the shuffle.
+    repeated = stored(prefixes.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1"), "ngrams")
+    shared = stored(prefixes.join(repeated, "shingle"), "ngrams")
     nearby = stored(_nearby(members, shared, percent), "ngrams")
 
     met = shared.select("group_id").distinct()
@@ -164,8 +165,9 @@ def _nearby(members: DataFrame, shared: DataFrame, percent: int) -> DataFrame:
     """
     met = stored(shared.groupBy("group_id").agg(F.count("*").alias("n_met")), "ngrams")
     hub = F.struct("n_met", -F.col("group_id"))
-    hubs = shared.join(met, "group_id").withColumn("hub", F.max_by(F.struct("group_id", "n_shingles"), hub).over(
-        Window.partitionBy("shingle")))
+    best = stored(shared.join(met, "group_id").groupBy("shingle").agg(
+        F.max_by(F.struct("group_id", "n_shingles"), hub).alias("hub")), "ngrams")
+    hubs = shared.join(best, "shingle")
     fits = F.least("n_shingles", "hub.n_shingles") * 100 >= F.greatest("n_shingles", "hub.n_shingles") * percent
     with_hub = hubs.where(fits & (F.col("group_id") != F.col("hub.group_id"))).select(
         F.least("group_id", "hub.group_id").alias("a"), F.greatest("group_id", "hub.group_id").alias("b")).distinct()
