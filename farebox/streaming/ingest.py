@@ -10,12 +10,10 @@ delivery, in arrival order. Two Structured Streaming jobs consume them:
   repeated delivery adds nothing: the table is the distinct union of all
   deliveries whatever their order, and a restart from the checkpoint neither
   loses nor doubles rows. Late rows land in their own service date.
-* :func:`hourly_boardings` keeps running totals per service date, hour and
-  route. Duplicates are removed and totals kept in the streaming state
-  store; a watermark on the service date bounds that state, so a day's
-  state is dropped once rows for it can no longer arrive. Each micro-batch
-  writes the groups it changed under its batch id (overwriting on replay),
-  and the current totals are the latest batch's value per group.
+* :func:`hourly_boardings` merges each micro-batch the same way, then counts
+  every service date of the batch anew and overwrites its totals. A row counts
+  however late it comes, no streaming state grows, and a batch that stopped
+  half way is made good when it runs again.
 """
 
 from __future__ import annotations
@@ -28,10 +26,7 @@ from farebox.operators.ridership import passengers
 from farebox.sources.schemas import ARRIVALS, ONOFF
 
 ONOFF_COLUMNS = [f.name for f in ONOFF.fields]
-HOURLY_KEY = ["service_date", "hour", "route_id"]
-STATE_PROVIDER_KEY = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB_PROVIDER = ("org.apache.spark.sql.execution.streaming.state."
-                    "RocksDBStateStoreProvider")
+HOURLY_TOTALS = "service_date date, hour int, route_id long, passengers double, moves long"
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -42,23 +37,29 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> None:
-    """Appends the rows of ``delivery`` that ``table`` does not hold yet.
+def on_days(df: DataFrame, days: list) -> DataFrame:
+    """The rows of the given service dates, where None stands for rows without one."""
+    day = F.col("service_date")
+    named = day.isin([d for d in days if d is not None])
+    return df.where(named | day.isNull() if None in days else named)
+
+
+def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> list:
+    """Appends the rows of ``delivery`` that ``table`` does not hold yet; returns its service dates.
 
     Rows equal in every column are one row. Rerunning the same delivery, or
     one that overlaps earlier ones, adds nothing.
     """
+    # A delivery touches a handful of service dates (its own day and the days its
+    # late rows belong to); naming them prunes the scan of the held table to those partitions.
+    days = [r[0] for r in delivery.select("service_date").distinct().collect()]
     new = delivery.select(*ONOFF_COLUMNS).dropDuplicates()
     if path_exists(spark, table):
-        # A delivery touches a handful of service dates (its own day and the
-        # few days its late rows belong to); naming them lets the scan of the
-        # held table prune to those partitions.
-        days = [r[0] for r in new.select("service_date").distinct().collect()]
-        held = (spark.read.schema(ONOFF).parquet(table)
-                .where(F.col("service_date").isin(days)))
+        held = on_days(spark.read.schema(ONOFF).parquet(table), days)
         same = [new[c].eqNullSafe(held[c]) for c in ONOFF_COLUMNS]
         new = new.join(held, same, "left_anti")
     new.write.mode("append").partitionBy("service_date").parquet(table)
+    return days
 
 
 def ingest_onoff(spark: SparkSession, landing: str, table: str, checkpoint: str,
@@ -86,38 +87,36 @@ def read_onoff_table(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.schema(ONOFF).parquet(table).select(*ONOFF_COLUMNS)
 
 
-def hourly_totals_stream(deliveries: DataFrame, lateness: str = "7 days") -> DataFrame:
-    """Streaming running totals of passengers and distinct rows per date, hour and route.
-
-    ``lateness`` is how long after a service day its rows may still arrive,
-    measured against the newest service day seen so far.
-    """
-    events = (deliveries.withColumn("service_ts", F.col("service_date").cast("timestamp_ltz"))
-              .withWatermark("service_ts", lateness))
-    distinct = events.dropDuplicates([*ONOFF_COLUMNS, "service_ts"])
-    return (distinct.groupBy("service_ts", F.hour("timestamp_on").alias("hour"), "route_id")
+def hourly_totals(moves: DataFrame) -> DataFrame:
+    """Passengers and rows per service date, hour and route."""
+    return (moves.groupBy("service_date", F.hour("timestamp_on").alias("hour"), "route_id")
             .agg(F.sum(passengers()).alias("passengers"), F.count(F.lit(1)).alias("moves")))
 
 
-def _write_changed(changed: DataFrame, batch_id: int, out: str) -> None:
-    (changed.withColumn("service_date", F.to_date("service_ts")).drop("service_ts")
-     .write.mode("overwrite").parquet(f"{out}/batch_id={batch_id}"))
+def update_hourly_totals(spark: SparkSession, delivery: DataFrame, table: str, out: str) -> None:
+    """Merges ``delivery`` into ``table`` and overwrites the totals of its service dates in ``out``.
 
+    The dates are counted even if no row was new, so a run that stopped between
+    the two steps is repaired when the delivery comes again.
+    """
+    days = merge_delivery(spark, delivery, table)
+    if days:
+        (hourly_totals(on_days(spark.read.schema(ONOFF).parquet(table), days))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("service_date").parquet(out))
 
-def hourly_boardings(spark: SparkSession, landing: str, out: str, checkpoint: str,
-                     lateness: str = "7 days", files_per_batch: int = 1,
-                     wait: bool = True) -> StreamingQuery:
-    """Consumes deliveries in arrival order and records changed hourly totals per batch."""
-    if not spark.conf.get(STATE_PROVIDER_KEY, None):
-        # Deduplication keeps every distinct row of the lateness horizon in
-        # state; RocksDB keeps that state on local disk instead of the heap.
-        spark.conf.set(STATE_PROVIDER_KEY, ROCKSDB_PROVIDER)
+
+def hourly_boardings(spark: SparkSession, landing: str, table: str, out: str, checkpoint: str,
+                     files_per_batch: int = 1, wait: bool = True) -> StreamingQuery:
+    """Keeps hourly totals in ``out`` up to date with the deliveries in ``landing``.
+
+    ``table`` holds the distinct rows delivered so far and belongs to this stream.
+    """
     stream = (spark.readStream.schema(ONOFF)
               .option("maxFilesPerTrigger", files_per_batch)
               .parquet(landing))
-    query = (hourly_totals_stream(stream, lateness).writeStream
-             .outputMode("update")
-             .foreachBatch(lambda changed, batch_id: _write_changed(changed, batch_id, out))
+    query = (stream.writeStream
+             .foreachBatch(lambda batch, _batch_id: update_hourly_totals(spark, batch, table, out))
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
              .start())
@@ -127,12 +126,8 @@ def hourly_boardings(spark: SparkSession, landing: str, out: str, checkpoint: st
 
 
 def read_hourly_totals(spark: SparkSession, out: str) -> DataFrame:
-    """Current totals: for each group, the value written by the latest batch."""
-    updates = spark.read.parquet(out)
-    latest = F.max_by(F.struct("passengers", "moves"), "batch_id").alias("t")
-    return (updates.groupBy(*HOURLY_KEY).agg(latest)
-            .select(F.col("service_date"), F.col("hour").cast("int").alias("hour"), "route_id",
-                    F.col("t.passengers").alias("passengers"), F.col("t.moves").alias("moves")))
+    """Current totals per service date, hour and route."""
+    return spark.read.schema(HOURLY_TOTALS).parquet(out)
 
 
 def ingest_arrivals(spark: SparkSession, arrivals: DataFrame, table: str,
