@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from farebox.session import stored
+
 MISSED = "Yes"
 COHORT_MIN_VISITS = (("ever_absent", 1), ("ever_absent_2", 2), ("ever_absent_5", 5))
 
@@ -64,11 +66,33 @@ def visit_counts(clean: DataFrame) -> DataFrame:
 def with_visit_counts(clean: DataFrame) -> DataFrame:
     """Each booking with its patient's total bookings.
 
-    The counts are aggregated first and joined back; a patient with a large
-    share of all rows becomes one skewed join key, which adaptive execution
-    splits across tasks instead of sorting the group in one task.
+    The counts are written first and joined back. Read from storage they carry no
+    partitioning, so adaptive execution can split a patient who has a large share
+    of all rows across tasks.
+    """
+    return clean.join(stored(visit_counts(clean), "visit_counts"), "patient_id")
+
+
+def absence_by_visits(clean: DataFrame) -> DataFrame:
+    """Bookings by the patient's total bookings and attendance; bookings without a patient are left out.
+
+    Bookings are folded per patient first, so a patient adds one row per
+    attendance value to the second step however many bookings they have.
     """
-    return clean.join(visit_counts(clean), "patient_id")
+    cells = (clean.where(F.col("patient_id").isNotNull()).groupBy("patient_id", "is_absence")
+             .agg(F.count(F.lit(1)).alias("rows")))
+    patients = cells.groupBy("patient_id").agg(
+        F.sum("rows").alias("app_count"), F.collect_list(F.struct("is_absence", "rows")).alias("cells"))
+    return (patients.select("app_count", F.inline("cells"))
+            .groupBy("app_count", "is_absence").agg(F.sum("rows").alias("rows")))
+
+
+def absence_rate_by_visits(clean: DataFrame) -> DataFrame:
+    """Percent of bookings missed by the patient's total bookings; counts without a miss are left out."""
+    patients = patient_misses(clean.where(F.col("patient_id").isNotNull()))
+    return (patients.groupBy("app_count")
+            .agg((F.sum("missed") / F.sum("app_count") * 100.0).alias("missed_pct"))
+            .where(F.col("missed_pct") > 0))
 
 
 def count_by(df: DataFrame, dims: Sequence[str], name: str = "rows") -> DataFrame:

@@ -59,8 +59,7 @@ def gender_by_age(spark: SparkSession, base: str) -> DataFrame:
 
 def absence_by_visit_count(spark: SparkSession, base: str) -> DataFrame:
     """Bookings by the patient's total bookings and attendance, for all and for over ten."""
-    rows = att.with_visit_counts(_clean(spark, base))
-    cells = att.count_by(rows, ["app_count", "is_absence"])
+    cells = att.absence_by_visits(_clean(spark, base))
     subsets = F.filter(F.array(F.lit("all"), F.when(F.col("app_count") > OVER_10, F.lit("over_10"))),
                        lambda s: s.isNotNull())
     return cells.select(F.explode(subsets).alias("subset"), "app_count", "is_absence", "rows")
@@ -68,7 +67,7 @@ def absence_by_visit_count(spark: SparkSession, base: str) -> DataFrame:
 
 def absence_rate_by_visit_count(spark: SparkSession, base: str) -> DataFrame:
     """Percent of bookings missed by the patient's total bookings."""
-    return att.absence_rate(att.with_visit_counts(_clean(spark, base)), ["app_count"])
+    return att.absence_rate_by_visits(_clean(spark, base))
 
 
 def absence_rate_by_age(spark: SparkSession, base: str) -> DataFrame:

@@ -196,3 +196,23 @@ def test_wrong_platform_boardings_without_boardings_is_empty(spark, sf0001, tmp_
     out = transit.wrong_platform_boardings(spark, str(tmp_path))
     assert out.count() == 0
     assert "expected_stop_id" in out.columns
+
+
+def test_bookings_of_one_busy_patient_are_split_across_tasks(spark):
+    bookings = spark.range(60_000).select(
+        F.when(F.col("id") % 3 == 0, 1).otherwise(F.col("id") + 2).alias("patient_id"),
+        F.sha2(F.col("id").cast("string"), 256).alias("note"), F.lit("No").alias("is_absence"))
+    small = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64k",
+             "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5"}
+    before = {k: spark.conf.get(k, None) for k in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        joined = att.with_visit_counts(bookings.repartition(16))
+        assert len(joined.collect()) == 60_000
+        assert "skew=true" in joined._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
