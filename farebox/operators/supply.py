@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from farebox.functions.calendar import (DateLike, clock_window, explode_service_dates,
@@ -193,16 +193,21 @@ def trip_capacity(trips: DataFrame, daily: DataFrame, defaults: DataFrame) -> Da
 def unscheduled_demand_trips(frequency: DataFrame, moves: DataFrame) -> DataFrame:
     """Trips with zero frequency that recorded moves name at either end.
 
-    A move without trip ids names every trip of its route.
+    A move without trip ids names every trip of its route. The moves are read
+    once and folded to the distinct trips and routes they name.
     """
-    idle = frequency.where(F.col("num_of_trips") == 0).select("route_id", "trip_id")
-    by_trip = (moves.select(F.col("trip_id_on").alias("trip_id"))
-               .unionByName(moves.select(F.col("trip_id_off").alias("trip_id")))
-               .where(F.col("trip_id").isNotNull()).distinct())
-    by_route = moves.where(F.col("trip_id_on").isNull()).select("route_id").distinct()
-    return (idle.join(by_trip, "trip_id", "left_semi")
-            .unionByName(idle.join(by_route, "route_id", "left_semi"))
-            .distinct())
+    def named(kind: str, number: Column) -> Column:
+        return F.struct(F.lit(kind).alias("kind"), number.alias("number"))
+
+    whole_route = F.when(F.col("trip_id_on").isNull(), F.col("route_id"))
+    seen = (moves.select("route_id", "trip_id_on", "trip_id_off").distinct()
+            .select(F.inline(F.array(named("trip", F.col("trip_id_on")), named("trip", F.col("trip_id_off")),
+                                     named("route", whole_route))))
+            .where(F.col("number").isNotNull()).distinct())
+    idle = (frequency.where(F.col("num_of_trips") == 0)
+            .select("route_id", "trip_id", F.inline(F.array(named("trip", F.col("trip_id")),
+                                                            named("route", F.col("route_id"))))))
+    return idle.join(seen, ["kind", "number"], "left_semi").select("route_id", "trip_id").distinct()
 
 
 def recover_frequency(frequency: DataFrame, unscheduled: DataFrame, timetable: DataFrame,
