@@ -16,8 +16,9 @@ import datetime as dt
 import sys
 from collections.abc import Sequence
 
+from farebox.functions.calendar import expand_calendar
 from farebox.plans import run
-from farebox.plans.params import DEFAULT_RUN, RunConfig
+from farebox.plans.params import DEFAULT_RUN, DateRange, RunConfig
 from farebox.session import build_session
 
 
@@ -28,6 +29,19 @@ def _hours(text: str) -> tuple[int, int]:
     return int(start), int(end)
 
 
+def _ranges(text: str) -> tuple[DateRange, ...]:
+    ranges = []
+    for part in text.split(","):
+        first, _, rest = part.strip().partition(":")
+        last, _, days = rest.partition(":")
+        ranges.append((first, last or first, days or "all"))
+    try:
+        expand_calendar(ranges)
+    except ValueError as wrong:
+        raise argparse.ArgumentTypeError(f"dates look like 2024-03-04:2024-03-15:weekdays ({wrong})") from wrong
+    return tuple(ranges)
+
+
 def _trips(text: str) -> tuple[int, ...]:
     return tuple(int(t) for t in text.split(",") if t.strip())
 
@@ -41,8 +55,10 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--schedule", choices=run.SCHEDULES, default=DEFAULT_RUN.schedule)
     p.add_argument("--start", default=DEFAULT_RUN.span_start, help="first service date")
     p.add_argument("--end", default=DEFAULT_RUN.span_end, help="last service date")
-    p.add_argument("--network-date", default=None,
-                   help="network snapshot for paths and segments (default: --end)")
+    p.add_argument("--demand-dates", type=_ranges, default=(), metavar="FIRST:LAST[:DAYS],...",
+                   help="days whose passengers count, instead of --start and --end; DAYS is all, weekdays or weekends")
+    p.add_argument("--network-dates", type=_ranges, default=(), metavar="FIRST:LAST[:DAYS],...",
+                   help="days whose network and timetable are used (default: the demand days)")
     p.add_argument("--observed-start", default=None, help="first day of observed departures")
     p.add_argument("--observed-end", default=None, help="last day of observed departures")
     p.add_argument("--hours", type=_hours, default=DEFAULT_RUN.hours,
@@ -60,7 +76,8 @@ def parser() -> argparse.ArgumentParser:
 def config(args: argparse.Namespace) -> RunConfig:
     """The run parameters the arguments describe."""
     return RunConfig(span_start=args.start, span_end=args.end,
-                     network_date=args.network_date or args.end, hours=tuple(args.hours),
+                     demand_ranges=args.demand_dates, network_ranges=args.network_dates,
+                     hours=tuple(args.hours),
                      scenario_id=args.scenario, include_rail=args.include_rail,
                      exclude_trips=tuple(args.exclude_trips),
                      observed_start=args.observed_start or args.start,

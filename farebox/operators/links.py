@@ -34,7 +34,7 @@ def direct_links(paths: DataFrame) -> DataFrame:
                     F.abs(F.col("length_off") - F.col("length_on")).alias("link_length")))
 
 
-THROUGH_KEY = ("state_date", "route_id", "variant_name")
+THROUGH_KEY = ("route_id", "variant_name")
 THROUGH_COLUMNS = ["trip_id_on", "stop_sequence_on", "stop_id_on", "site_id_on",
                    "trip_id_off", "stop_sequence_off", "stop_id_off", "site_id_off",
                    "hops", "link_length"]
@@ -74,7 +74,8 @@ def through_links(paths: DataFrame) -> DataFrame:
     A and B are different trips of the same route and variant; every row of
     A can be the boarding end and every row of B after its first stop the
     alighting end. The trips need not share a stop. Hops and length count
-    the rest of A plus the start of B. This is the full report of all pairs;
+    the rest of A plus the start of B. ``paths`` holds each trip once, so trips
+    last valid on different dates still pair. This is the full report of all pairs;
     assignment builds only the pairs its moves ask for
     (:func:`farebox.operators.assignment.through_candidates`).
     """

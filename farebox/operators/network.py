@@ -97,14 +97,16 @@ def trip_stop_paths(routes: DataFrame, trip_stops: DataFrame, stops: DataFrame,
     """Ordered stop list of each selected trip with cumulative distance and its site.
 
     ``routes`` is the output of :func:`select_routes` for the same dates and
-    ``stops`` that of :func:`normalize_stops`. A stop missing on the date is
-    its own site ``-stop_id``. ``last_sequence`` is the trip's largest sequence.
+    ``stops`` that of :func:`normalize_stops`, or of :func:`latest_stops` to use
+    one site per stop on every date. A stop missing there is its own site
+    ``-stop_id``. ``last_sequence`` is the trip's largest sequence.
     """
     rows = latest_trip_stops(trip_stops, state_dates, scenario_id)
     trips = routes.select("state_date", "trip_id", "route_id", "variant_name")
-    sites = stops.select("state_date", "stop_id", "site_id")
+    site_key = [c for c in ("state_date", "stop_id") if c in stops.columns]
+    sites = stops.select(*site_key, "site_id")
     path = (rows.join(trips, ["state_date", "trip_id"])
-            .join(sites, ["state_date", "stop_id"], "left")
+            .join(sites, site_key, "left")
             .withColumn("site_id", F.coalesce("site_id", -F.col("stop_id"))))
     per_trip = Window.partitionBy("state_date", "trip_id")
     return path.select("state_date", "route_id", "variant_name", "trip_id", "stop_sequence",
@@ -125,6 +127,16 @@ def trip_segments(paths: DataFrame) -> DataFrame:
             .where(F.col("stop_sequence_off").isNotNull()))
 
 
+def last_selected(routes: DataFrame) -> DataFrame:
+    """Each trip once, as it was on the last state date on which it was selected."""
+    return latest_per_key(routes, ["trip_id"], ["state_date"])
+
+
+def latest_stops(stops: DataFrame) -> DataFrame:
+    """Each stop once, as it was on the last state date that has it."""
+    return latest_per_key(stops, ["stop_id"], ["state_date"]).drop("state_date")
+
+
 def union_over_dates(routes: DataFrame) -> DataFrame:
     """One trip list over several state dates; each trip's latest selected state wins."""
     attrs = ["route_id", "mvn", "variant_name", "transport_type", "agency_id"]

@@ -5,18 +5,22 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass, field
 
-from farebox.functions.calendar import date_range, state_date_of, to_date
+from farebox.functions.calendar import date_range, expand_calendar, state_date_of, to_date
+
+DateRange = tuple[str, str, str]  # first date, last date, and "all", "weekdays" or "weekends"
 
 
 @dataclass(frozen=True)
 class RunConfig:
     """One load-model run: service days, hour window, network scenario and options.
 
-    ``network_date`` is the state date of the single network snapshot that
-    paths and segments use; frequency and capacity are taken per service day
-    on that day's state date (the Sunday ending its week, capped at
-    ``today`` when given). ``forecast_file`` names the one forecast matrix to
-    assign; without it every file is assigned, each on its own.
+    Passengers are counted on ``demand_ranges`` and the network, its frequency
+    and its capacity taken on ``network_ranges``. Without the first, every day of
+    the span counts; without the second, the network follows the demand days.
+    Each service day uses the network of its state date (the Sunday ending its
+    week, capped at ``today`` when given). ``network_date`` is the one date of the
+    network reports, which show a single snapshot. ``forecast_file`` names the one
+    forecast matrix to assign; without it every file is assigned, each on its own.
     """
 
     span_start: str = "2024-03-04"
@@ -32,11 +36,19 @@ class RunConfig:
     od_agg: str = "mean"
     schedule: str = "planned"
     forecast_file: str | None = None
+    demand_ranges: tuple[DateRange, ...] = ()
+    network_ranges: tuple[DateRange, ...] = ()
     agency_groups: tuple[str, ...] = field(default=("partner_north", "partner_south"))
 
     @property
     def dates(self) -> list[dt.date]:
-        return date_range(self.span_start, self.span_end)
+        """Service days whose passengers the run counts."""
+        return expand_calendar(self.demand_ranges or [(self.span_start, self.span_end, "all")])
+
+    @property
+    def network_dates(self) -> list[dt.date]:
+        """Service days whose timetable, fleet and network the run uses."""
+        return expand_calendar(self.network_ranges) if self.network_ranges else self.dates
 
     @property
     def observed_dates(self) -> list[dt.date]:
@@ -44,7 +56,7 @@ class RunConfig:
 
     @property
     def state_dates(self) -> list[dt.date]:
-        return sorted({state_date_of(d, self.today) for d in self.dates})
+        return sorted({state_date_of(d, self.today) for d in self.network_dates})
 
     @property
     def network_day(self) -> dt.date:

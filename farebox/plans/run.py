@@ -49,8 +49,8 @@ def run_frequency(t: Tables, cfg: RunConfig, moves: DataFrame, mode: str):
     if mode == "forecast":
         idle = freq.where(F.col("num_of_trips") == 0).select("route_id", "trip_id")
     else:
-        idle = supply.unscheduled_demand_trips(freq, moves)
-    return supply.recover_frequency(freq, idle, t.timetable, cfg.dates, cfg.hours,
+        idle = materialize(supply.unscheduled_demand_trips(freq, moves))
+    return supply.recover_frequency(freq, idle, t.timetable, cfg.network_dates, cfg.hours,
                                     cfg.scenario_id, cfg.today)
 
 
@@ -60,7 +60,6 @@ def run_info(cfg: RunConfig, mode: str, summary: DataFrame) -> DataFrame:
         ("mode", mode), ("schedule", cfg.schedule), ("scenario_id", str(cfg.scenario_id)),
         ("include_rail", str(cfg.include_rail).lower()),
         ("exclude_trips", ",".join(str(x) for x in cfg.exclude_trips)),
-        ("network_date", cfg.network_day.isoformat()),
         ("od_dates", ",".join(d.isoformat() for d in cfg.dates)),
         ("network_state_dates", ",".join(d.isoformat() for d in cfg.state_dates)),
         ("hours", f"{cfg.hours[0]:02d}-{cfg.hours[1]:02d}"),
@@ -96,7 +95,7 @@ def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast") -> Network:
     if mode == "actual":
         window_moves = service_window(t.onoff, "timestamp_on", cfg.dates, cfg.hours)
     trips = materialize(transit.network_union(t, cfg))
-    paths = materialize(transit.paths_on(t, cfg))
+    paths = materialize(transit.run_paths(t, cfg))
     freq, idle = run_frequency(t, cfg, window_moves, mode)
     cap = materialize(supply.trip_capacity(trips, transit.fleet_per_day(t, cfg),
                                            supply.default_capacities(t.vehicle_capacities)))
@@ -111,11 +110,10 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     if cfg.schedule not in SCHEDULES:
         raise ValueError(f"unknown schedule {cfg.schedule!r}")
     t = Tables(spark, base)
-    needed = {"onoff": t.onoff} if mode == "actual" else {}
+    if mode == "actual":
+        require_complete_days(missing_days(spark, {"onoff": t.onoff}, cfg.dates))
     if cfg.schedule == "observed":
-        needed["arrivals"] = t.arrivals
-    if needed:
-        require_complete_days(missing_days(spark, needed, cfg.dates))
+        require_complete_days(missing_days(spark, {"arrivals": t.arrivals}, cfg.observed_dates))
     net = build_network(t, cfg, mode)
     paths, freq = net.paths, net.frequency
     segments, by = network.trip_segments(paths), []

@@ -1,8 +1,9 @@
 """Transit jobs: each reads the tables under ``base`` and returns one result DataFrame.
 
 The jobs compose the operators in ``farebox.operators`` for one run
-configuration (:class:`~farebox.plans.params.RunConfig`). Nothing is
-collected to the driver; every job is a lazy plan.
+configuration (:class:`~farebox.plans.params.RunConfig`). Most are lazy plans;
+the wrong-platform report first collects its few state dates, and the arrivals
+ingest writes its table before it returns.
 """
 
 from __future__ import annotations
@@ -40,6 +41,16 @@ def paths_on(t: Tables, cfg: RunConfig) -> DataFrame:
     return network.trip_stop_paths(routes_on(t, cfg), t.trip_stops, stops, day, cfg.scenario_id)
 
 
+def run_stops(t: Tables, cfg: RunConfig) -> DataFrame:
+    return network.latest_stops(network.normalize_stops(t.stops, cfg.state_dates, cfg.scenario_id))
+
+
+def run_paths(t: Tables, cfg: RunConfig) -> DataFrame:
+    """The whole path of every trip of the run, as on the last state date that selects the trip."""
+    routes = network.last_selected(routes_on(t, cfg, cfg.state_dates))
+    return network.trip_stop_paths(routes, t.trip_stops, run_stops(t, cfg), cfg.state_dates, cfg.scenario_id)
+
+
 def select_routes(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Trips a run may use on the network date."""
     return routes_on(Tables(spark, base), cfg).select(*SELECTED_TRIP_COLUMNS)
@@ -119,7 +130,7 @@ def state_dates(spark: SparkSession, base: str, today: str | None = "2024-03-14"
 
 def active_services(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Operating calendars running on each service date of the span."""
-    return supply.active_services(Tables(spark, base).services, cfg.dates)
+    return supply.active_services(Tables(spark, base).services, cfg.network_dates)
 
 
 def network_change_log(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -132,9 +143,9 @@ def network_change_log(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_
 # --- supply --------------------------------------------------------------------------------
 
 def _planned(t: Tables, cfg: RunConfig, rule: str) -> DataFrame:
-    active = supply.active_services(t.services, cfg.dates)
+    active = supply.active_services(t.services, cfg.network_dates)
     return supply.planned_departures(routes_on(t, cfg, cfg.state_dates), t.timetable, active,
-                                     cfg.dates, cfg.hours, cfg.scenario_id, rule, cfg.today)
+                                     cfg.network_dates, cfg.hours, cfg.scenario_id, rule, cfg.today)
 
 
 def planned_departures(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -180,9 +191,9 @@ def fleet_per_day(t: Tables, cfg: RunConfig) -> DataFrame:
 
 
 def _fleet(t: Tables, cfg: RunConfig) -> DataFrame:
-    active = supply.active_services(t.services, cfg.dates)
+    active = supply.active_services(t.services, cfg.network_dates)
     return supply.fleet_capacity(routes_on(t, cfg, cfg.state_dates), t.fleet, active,
-                                 t.vehicle_capacities, cfg.dates, cfg.scenario_id, cfg.today)
+                                 t.vehicle_capacities, cfg.network_dates, cfg.scenario_id, cfg.today)
 
 
 def fleet_capacity(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -321,9 +332,8 @@ def forecast_residual_moves(spark: SparkSession, base: str,
 
 def recorded_moves(t: Tables, cfg: RunConfig) -> DataFrame:
     """The run's OD matrix from recorded boardings, with the site of each end."""
-    stops = network.normalize_stops(t.stops, [cfg.network_day], cfg.scenario_id)
     moves = demand.od_matrix(t.onoff, cfg.dates, cfg.hours, cfg.od_agg)
-    return demand.attach_sites(moves, stops).select(*OD_COLUMNS, "site_id_on", "site_id_off")
+    return demand.attach_sites(moves, run_stops(t, cfg)).select(*OD_COLUMNS, "site_id_on", "site_id_off")
 
 
 # --- ridership and delivery ----------------------------------------------------------------

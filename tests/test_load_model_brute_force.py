@@ -305,7 +305,7 @@ def actual(spark, base):
 def observed_run(spark, base):
     """The recorded-demand run over the observed days with observed departures as frequency."""
     cfg = RunConfig(schedule="observed", span_start=DEFAULT_RUN.observed_start,
-                    span_end=DEFAULT_RUN.observed_end)
+                    span_end=DEFAULT_RUN.observed_end, network_date=DEFAULT_RUN.observed_end)
     paths = [r.asDict() for r in transit.trip_stop_paths(spark, base, cfg).collect()]
     variants = {r.trip_id: r.variant_name
                 for r in transit.select_routes(spark, base, cfg).collect()}

@@ -3,15 +3,18 @@
 from __future__ import annotations
 
 import datetime as dt
-from collections import Counter
+import os
+from collections import Counter, defaultdict
 
 import pytest
+from pyspark.sql import functions as F
 
 from farebox import cli
 from farebox.operators import supply
 from farebox.operators.ridership import MissingServiceDays
-from farebox.plans import run
+from farebox.plans import run, transit
 from farebox.plans.params import RunConfig
+from farebox.sources.tables import Tables
 
 
 def test_recovery_uses_the_latest_revision_without_calendar(spark):
@@ -60,7 +63,7 @@ def test_command_line_arguments_describe_the_run():
                                     "--exclude-trips", "5,7", "--include-rail"])
     cfg = cli.config(args)
     assert cfg.hours == (23, 2) and cfg.exclude_trips == (5, 7) and cfg.include_rail
-    assert cfg.network_date == "2024-03-09" and cfg.observed_start == "2024-03-08"
+    assert cfg.observed_start == "2024-03-08" and cfg.network_dates == cfg.dates
 
 
 def test_command_line_run_writes_the_four_tables(spark, sf0001, tmp_path):
@@ -71,3 +74,40 @@ def test_command_line_run_writes_the_four_tables(spark, sf0001, tmp_path):
     assert info["mode"] == "actual"
     for name in run.RESULT_TABLES:
         assert spark.read.parquet(f"{folder}/{name}").columns, name
+
+
+def test_trips_that_ended_during_the_run_keep_their_passengers(spark, sf0001, tmp_path):
+    occupancy = run.run_load_model(spark, sf0001, mode="actual").trips_occupancy
+    busiest = occupancy.groupBy("trip_id").agg(F.sum("trip_in").alias("n")).orderBy(F.desc("n")).first()
+    for table in os.listdir(sf0001):
+        if table != "trips.parquet":
+            (tmp_path / table).symlink_to(os.path.join(sf0001, table))
+    # The trip is made to end after the first week.
+    ended = F.when(F.col("trip_id") == busiest.trip_id, F.lit(dt.date(2024, 3, 12))).otherwise(F.col("valid_to"))
+    (Tables(spark, sf0001).trips.withColumn("valid_to", ended).where("valid_to IS NULL OR valid_from < valid_to")
+     .write.parquet(str(tmp_path / "trips.parquet")))
+    after = run.run_load_model(spark, str(tmp_path), mode="actual").trips_occupancy
+    assert after.where(F.col("trip_id") == busiest.trip_id).agg(F.sum("trip_in")).first()[0] > 0
+
+
+def test_weekday_runs_average_over_weekdays_only(spark, sf0001):
+    cfg = RunConfig(demand_ranges=(("2024-03-04", "2024-03-17", "weekdays"),))
+    assert len(cfg.dates) == 10 and cfg.network_dates == cfg.dates
+    every_day = transit.planned_departures(spark, sf0001).collect()
+    runs = defaultdict(list)
+    for r in every_day:
+        if r.service_date.weekday() < 5:
+            runs[r.trip_id].append(r.departures)
+    got = {r.trip_id: r.num_of_trips for r in transit.mean_planned_frequency(spark, sf0001, cfg).collect() if r.num_of_trips}
+    assert got == pytest.approx({trip: sum(n) / len(n) for trip, n in runs.items()})
+    assert any(r.service_date.weekday() >= 5 for r in every_day)
+
+
+def test_command_line_date_lists():
+    base = ["--tables", "t", "--out", "o"]
+    args = cli.parser().parse_args([*base, "--demand-dates", "2024-03-04:2024-03-10:weekends,2024-03-12",
+                                    "--network-dates", "2024-03-11:2024-03-12"])
+    cfg = cli.config(args)
+    assert [d.day for d in cfg.dates] == [9, 10, 12] and [d.day for d in cfg.network_dates] == [11, 12]
+    with pytest.raises(SystemExit):
+        cli.parser().parse_args([*base, "--demand-dates", "2024-03-04:2024-03-10:mondays"])
