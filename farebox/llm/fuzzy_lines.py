@@ -1,8 +1,8 @@
 """Removing repeated lines, also slightly edited ones.
 
-A line becomes the set of its character shingles: the stretch of ``SHINGLE`` characters
-from the start of each word. The lowest ``SKETCH`` hashes of the set are its MinHash
-signature. Lines meet in bands, one for each of their ``BANDS`` lowest hashes; there each is
+A line becomes the set of its character shingles: the ``SHINGLE`` characters from every
+position on, so scripts without spaces count like others. The lowest ``SKETCH`` hashes
+of the set are its MinHash signature. Lines meet in bands, one for each of their ``BANDS`` lowest hashes; there each is
 compared only with the next in order of signature, so a crowded band yields no more
 pairs than lines. Pairs whose signatures agree are verified by their exact Jaccard
 similarity. A distributed union-find joins the links, and one line of each component
@@ -28,7 +28,7 @@ LEAST_CHARS = 20   # shorter lines, such as headings and blank ones, always stay
 
 def _shingles(line: Column) -> Column:
     """The distinct hashes of the character shingles of a line."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?<!\S)(?=(\S.{{0,{SHINGLE - 1}}}))"), F.lit(1))
+    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
     return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 

@@ -174,6 +174,17 @@ def test_repeated_lines_leave_one(docs, spark, empty):
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_lines_that_only_begin_alike_stay(spark):
+    # Made-up lines: no spaces and one common beginning, long words with different tails, and one real near copy.
+    rng = np.random.default_rng(5)
+    han = ["今天的天气非常好" + "".join(map(chr, rng.integers(0x4E00, 0x9000, 40))) for _ in range(3)]
+    urls = ["https://" + "".join(map(chr, rng.integers(97, 123, 60))) for _ in range(3)]
+    tails = [" ".join("customer" + "".join(map(chr, rng.integers(97, 123, 20))) for _ in range(3)) for _ in range(2)]
+    rows = [*han, *urls, *tails, han[0] + "了", "=" * 30]
+    got = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert [(r["doc_id"], r["line_nos"]) for r in got] == [(8, [0])]
+
+
 def test_toxicity_finds_misspellings_and_spares_quotes(spark, docs, empty):
     # Made up for the test; "blarg" plays the insult.
     lexicon = toxicity.Lexicon([toxicity.Term("blarghead", 7.0), toxicity.Term("snork", 7.0, stem=True)], frozenset(["blargbead"]))
