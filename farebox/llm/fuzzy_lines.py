@@ -1,28 +1,36 @@
 """Removing repeated lines, also slightly edited ones.
 
 A line becomes the set of its character shingles: the ``SHINGLE`` characters from every
-position on, so scripts without spaces count like others. The lowest ``SKETCH`` hashes
-of the set are its MinHash signature. Lines meet in bands, one for each of their ``BANDS`` lowest hashes; there each is
-compared only with the next in order of signature, so a crowded band yields no more
-pairs than lines. Pairs whose signatures agree are verified by their exact Jaccard
-similarity. A distributed union-find joins the links, and one line of each component
-stays: the first by document id and position.
+position on, so scripts without spaces count like others. The lowest ``SKETCH`` hashes of
+the set are its MinHash signature. Lines meet in bands, one for each pair of their ``LOWEST``
+lowest hashes. Two lines at the least similarity share no band in fewer than 1 of 100
+cases, more similar ones far more rarely.
+
+Links are sought in two passes. The first compares each line only with the hub of its
+bands, which joins most copies. The second compares all lines of a band that are still in
+different components; crowded bands are dealt into blocks, and two blocks meet at a time.
+Pairs whose signatures agree are verified by their exact Jaccard similarity. A distributed
+union-find joins the links, and one line of each component stays: the first by document
+id and position.
 
 All steps are DataFrame functions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import components, documents, stored
 
 SHINGLE = 8
 SKETCH = 8
-BANDS = 4
+LOWEST = 5
 AGREEING = 3       # hashes that two signatures must share
 SIMILARITY = 0.8
+BLOCK = 1_000      # lines of one band in a block, on average
 LEAST_CHARS = 20   # shorter lines, such as headings and blank ones, always stay
 
 
@@ -32,6 +40,23 @@ def _shingles(line: Column) -> Column:
     return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
 
 
+def _bands(signature: Column) -> Column:
+    """A key for each pair of the lowest hashes; a lone hash is its own key."""
+    pairs = [F.when(F.size(signature) > j, F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))))
+             for i, j in combinations(range(LOWEST), 2)]
+    return F.when(F.size(signature) == 1, signature).otherwise(F.array_compact(F.array(*pairs)))
+
+
+def _alike() -> Column:
+    """Whether lines ``a`` and ``b`` may be similar enough by their set sizes and signatures."""
+    fits = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
+    return fits & (F.size(F.array_intersect("signature_a", "signature_b")) >= F.least(F.lit(AGREEING), "n_a", "n_b"))
+
+
+def _side(rows: DataFrame, name: str) -> DataFrame:
+    return rows.withColumnsRenamed({"line_key": name, "n_shingles": f"n_{name}", "signature": f"signature_{name}"})
+
+
 def _lines(docs: DataFrame) -> DataFrame:
     """Each line long enough to be compared, with its document, position and hash."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
@@ -40,27 +65,58 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links between different lines: their hashes ``a`` and ``b``."""
-    hashes = _lines(docs).select("line_key", F.slice(F.array_sort(_shingles(F.col("line"))), 1, SKETCH).alias("signature"))
+    hashes = _lines(docs).select("line_key", _shingles(F.col("line")).alias("members")).select(
+        "line_key", F.size("members").alias("n_shingles"), F.slice(F.sort_array("members"), 1, SKETCH).alias("signature"))
     signed = stored(hashes.dropDuplicates(["line_key"]), "lines")
-    band = Window.partitionBy("band").orderBy("signature", "line_key")
-    met = signed.select("line_key", "signature", F.explode(F.slice("signature", 1, BANDS)).alias("band")).withColumn(
-        "other", F.lead(F.struct("line_key", "signature")).over(band))
-    agreeing = F.size(F.array_intersect("signature", "other.signature"))
-    pairs = stored(
-        met.where(agreeing >= F.least(F.lit(AGREEING), F.size("signature"), F.size("other.signature")))
-        .select(F.least("line_key", "other.line_key").alias("a"), F.greatest("line_key", "other.line_key").alias("b"))
-        .distinct(), "lines")
+    banded = signed.select("line_key", F.explode(_bands(F.col("signature"))).alias("band"))
+    # Counted and joined back, so that a band of very many lines is folded before the shuffle.
+    shared = stored(banded.groupBy("band").agg(F.count("*").alias("n_lines")).where("n_lines > 1"), "lines")
+    met = stored(banded.join(shared, "band"), "lines")
+    links = _verified(stored(_with_hubs(met, signed), "lines"), docs, lines)
+    joined = stored(components(links), "lines")
+    return links.unionAll(_verified(stored(_apart(met, signed, joined), "lines"), docs, lines))
+
+
+def _with_hubs(met: DataFrame, signed: DataFrame) -> DataFrame:
+    """Pairs of each line with the hub of each of its bands, the line there that meets most others.
+
+    Among edited copies of one text that is mostly the text itself, which is closer to every copy than they are to each other.
+    """
+    weights = stored(met.groupBy("line_key").agg(F.sum("n_lines").alias("n_met")), "lines")
+    hubs = stored(met.join(weights, "line_key").groupBy("band").agg(
+        F.max_by("line_key", F.struct("n_met", "line_key")).alias("hub")), "lines")
+    pairs = met.join(hubs, "band").where("line_key <> hub").select(
+        F.least("line_key", "hub").alias("a"), F.greatest("line_key", "hub").alias("b")).distinct()
+    return pairs.join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(_alike()).select("a", "b")
+
+
+def _apart(met: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFrame:
+    """All pairs of lines that meet in a band and are in different components."""
+    placed = stored(met.join(joined, F.col("line_key") == F.col("node"), "left").select(
+        "band", "line_key", F.coalesce("component", "line_key").alias("of")), "lines")
+    mixed = stored(placed.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
+                   .where("low < high").drop("low", "high"), "lines")
+    rows = stored(placed.join(mixed, "band").join(signed, "line_key").withColumn("block", F.pmod("line_key", "n_blocks")), "lines")
+    every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
+    first = _side(rows, "a").withColumnsRenamed({"of": "of_a", "block": "block_a"}).withColumn("block_b", every)
+    second = _side(rows, "b").withColumnsRenamed({"of": "of_b", "block": "block_b"}).withColumn("block_a", every)
+    return first.join(second, ["band", "block_a", "block_b"]).where((F.col("of_a") < F.col("of_b")) & _alike()).select("a", "b").distinct()
+
+
+def _verified(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
+    """The pairs whose whole sets are similar enough."""
     # The texts of the lines that met, each from the first document that holds it.
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
     places = stored(lines.join(wanted, "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
                     .groupBy("at.doc_id").agg(F.collect_list(F.struct("line_key", "at.line_no")).alias("found")), "lines")
-    texts = docs.join(places, "doc_id").select(F.split("text", "\n").alias("all"), F.explode("found").alias("one"))
-    sets = stored(texts.select("one.line_key", _shingles(F.get("all", F.col("one.line_no"))).alias("members")), "lines")
-    sets = sets.dropDuplicates(["line_key"])
-    both = (pairs.join(sets.select(F.col("line_key").alias("a"), F.col("members").alias("x")), "a")
-            .join(sets.select(F.col("line_key").alias("b"), F.col("members").alias("y")), "b"))
-    shared = F.size(F.array_intersect("x", "y"))
-    return both.where(shared >= SIMILARITY * (F.size("x") + F.size("y") - shared)).select("a", "b")
+    found = docs.join(places, "doc_id").select(F.split("text", "\n").alias("all"), F.explode("found").alias("one"))
+    texts = stored(found.select("one.line_key", F.get("all", F.col("one.line_no")).alias("line")).dropDuplicates(["line_key"]), "lines")
+    # Texts are joined, not sets, which take many times the room.
+    both = (pairs.join(texts.withColumnsRenamed({"line_key": "a", "line": "x"}), "a")
+            .join(texts.withColumnsRenamed({"line_key": "b", "line": "y"}), "b"))
+    sets = stored(both.select("a", "b", _shingles(F.col("x")).alias("x"), _shingles(F.col("y")).alias("y")).select(
+        "a", "b", F.size("x").alias("n_x"), F.size("y").alias("n_y"), F.size(F.array_intersect("x", "y")).alias("shared")), "lines")
+    return sets.where(F.col("shared") >= SIMILARITY * (F.col("n_x") + F.col("n_y") - F.col("shared"))).select("a", "b")
 
 
 def repeated_lines(docs: DataFrame) -> DataFrame:

@@ -185,6 +185,17 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert [(r["doc_id"], r["line_nos"]) for r in got] == [(8, [0])]
 
 
+def test_near_copies_meet_in_crowded_bands(spark, monkeypatch):
+    # Made-up lines of one common phrase and a tail of their own; every line comes twice, once with four letters changed.
+    monkeypatch.setattr(fuzzy_lines, "BLOCK", 7)
+    letters = np.random.default_rng(6).integers(97, 123, (151, 300))
+    phrase, *tails = ("".join(map(chr, x)) for x in letters)
+    rows = [phrase + t[:100] for t in tails]
+    rows += [phrase + "#".join(t[k:k + 24] for k in range(0, 100, 25)) + "#" for t in tails]
+    got = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(rows)), "doc_id long, text string")).collect()
+    assert sorted(r["doc_id"] for r in got) == list(range(150, 300))
+
+
 def test_toxicity_finds_misspellings_and_spares_quotes(spark, docs, empty):
     # Made up for the test; "blarg" plays the insult.
     lexicon = toxicity.Lexicon([toxicity.Term("blarghead", 7.0), toxicity.Term("snork", 7.0, stem=True)], frozenset(["blargbead"]))
