@@ -98,7 +98,10 @@ def _ordinary_words(words: DataFrame, terms: list[Term]) -> frozenset[str]:
 
 
 def _choose_terms(found: dict[str, tuple[int, float]]) -> list[Term]:
-    """Keeps a stem only where no single word accounts for it, and a word only where no stem covers it."""
+    """Keeps a stem only where no single word accounts for it.
+
+    The words of a stem stay beside it, since only whole words are matched when misspelt. They take no other term's place.
+    """
     words = {k[:-1]: v for k, v in found.items() if k.endswith(END)}
     terms: list[Term] = []
     for key, (n, odds) in sorted(found.items(), key=lambda x: (len(x[0]), x[0])):
@@ -108,7 +111,9 @@ def _choose_terms(found: dict[str, tuple[int, float]]) -> list[Term]:
             terms.append(Term(key, odds, stem=True))
     covered = tuple(t.text for t in terms)
     terms += [Term(w, odds) for w, (_, odds) in words.items() if not w.startswith(covered or ("\n",))]
-    return sorted(terms, key=lambda t: (-t.weight, t.text))[:LEXICON_SIZE]
+    terms = sorted(terms, key=lambda t: (-t.weight, t.text))[:LEXICON_SIZE]
+    kept = tuple(t.text for t in terms if t.stem)
+    return terms + [Term(w, odds) for w, (_, odds) in words.items() if w.startswith(kept or ("\n",))]
 
 
 class Automaton:
@@ -117,16 +122,18 @@ class Automaton:
     def __init__(self, lexicon: Lexicon):
         self.ordinary = lexicon.ordinary
         self.children: list[dict[str, int]] = [{}]
-        self.term: list[Term | None] = [None]
+        self.word: list[Term | None] = [None]
+        self.stem: list[Term | None] = [None]  # a stem can be a word too
         for term in lexicon.terms:
             node = 0
             for letter in term.text:
                 if letter not in self.children[node]:
                     self.children[node][letter] = len(self.children)
                     self.children.append({})
-                    self.term.append(None)
+                    self.word.append(None)
+                    self.stem.append(None)
                 node = self.children[node][letter]
-            self.term[node] = term
+            (self.stem if term.stem else self.word)[node] = term
         self.states: dict[frozenset, int] = {}
         self.sets: list[frozenset] = []
         self.moves: list[dict[str, int]] = []
@@ -142,8 +149,7 @@ class Automaton:
     def _move(self, state: int, letter: str) -> int:
         after = set()
         for node, edits in self.sets[state]:
-            term = self.term[node]
-            if term and term.stem and not edits:
+            if self.stem[node] and not edits:
                 after.add((node, 0))  # the rest of the word is an ending
             below = self.children[node]
             if letter in below:
@@ -166,9 +172,11 @@ class Automaton:
                 return 0.0
         best = 0.0
         for node, edits in self.sets[state]:
-            ends = [(self.term[node], edits)] + [(self.term[c], 1) for c in self.children[node].values() if not edits]
+            ends = [(self.word[node], edits)]
+            if not edits:
+                ends += [(self.stem[node], 0)] + [(self.word[c], 1) for c in self.children[node].values()]
             for term, n in ends:
-                if term and (not n or word not in self.ordinary and len(term.text) >= FUZZY_LETTERS and not term.stem):
+                if term and (not n or word not in self.ordinary and len(term.text) >= FUZZY_LETTERS):
                     best = max(best, term.weight * (FUZZY_SHARE if n else 1.0))
         return best
 

@@ -207,6 +207,15 @@ def test_toxicity_finds_misspellings_and_spares_quotes(spark, docs, empty):
     assert toxicity.score_toxicity(empty, lexicon).count() == 0
 
 
+def test_misspelt_words_of_a_stem_are_found():
+    # Made-up insults: no form of "snork" is common enough to stand for all.
+    forms = {"snork$": 30, "snorker$": 40, "snorking$": 30, "snor": 100, "kind$": 5}
+    automaton = toxicity.Automaton(toxicity.Lexicon(toxicity._choose_terms({k: (n, 5.0) for k, n in forms.items()})))
+    assert all(automaton.weight(w) == 5.0 for w in ("snork", "snorking", "snorkish"))
+    assert all(0 < automaton.weight(w) < 5.0 for w in ("sbork", "snrking", "znorker"))
+    assert not any(automaton.weight(w) for w in ("sbrking", "znorkish", "stork1"))
+
+
 def test_languages_and_spans(spark, empty):
     # Two made-up languages in Latin letters and one in Cyrillic.
     a, b, c = "kanu melo tari sona " * 20, "schtruf grabsch zwolk pfitz " * 20, "привет добрый мир снова " * 20
