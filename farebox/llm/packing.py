@@ -1,6 +1,7 @@
 """Packing documents into training sequences with their lexical neighbours.
 
-Documents are indexed in shards: an inverted index from token ids to the
+Documents are first put in an order in which those that share rare words lie together,
+wherever they were in the table. They are then indexed in shards: an inverted index from token ids to the
 documents that hold them, scored by BM25. Each sequence starts with one
 document and is filled with the best-scoring documents that are still unused.
 The one that overflows is cut, and its rest starts the next sequence. So all
@@ -18,13 +19,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import documents
+from farebox.llm.common import documents, stored
+from farebox.llm.ngram_join import COUNTERS_BITS, common_shingles
 from farebox.llm.tokens import encoder, small_slices, vocabulary_path
+from farebox.llm.words import HASHED_BYTES, word_hashes
 
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 2_000_000
-QUERY_TERMS = 16   # rarest terms of a document that look for its neighbours
 K1, B = 1.2, 0.75  # the usual constants of BM25
 
 PIECES = pa.schema([
@@ -60,17 +62,16 @@ class Neighbours:
         idf = np.log1p((len(docs) - df + 0.5) / (df + 0.5))
         term_no = np.repeat(np.arange(len(first)), df)
         self.scores = idf[term_no] * counts * (K1 + 1) / (counts + K1 * (1 - B + B * sizes[self.docs] / sizes.mean()))
-        # Terms of each document, rarest first; a term that no other document has finds nothing.
+        # Terms of each document; a term that no other document has finds nothing.
         useful = np.flatnonzero(df[term_no] > 1)
-        order = useful[np.lexsort((df[term_no[useful]], self.docs[useful]))]
+        order = useful[np.argsort(self.docs[useful], kind="stable")]
         self.terms, self.of = term_no[order], np.searchsorted(self.docs[order], np.arange(len(docs) + 1))
         self.n = len(docs)
 
     def ranked(self, doc: int) -> np.ndarray:
         """All documents of the shard, best neighbours of ``doc`` first."""
-        terms = self.terms[self.of[doc]:min(self.of[doc + 1], self.of[doc] + QUERY_TERMS)]
         total = np.zeros(self.n)
-        for t in terms:  # a document stands once in the postings of a term
+        for t in self.terms[self.of[doc]:self.of[doc + 1]]:  # a document stands once in the postings of a term
             s = slice(self.ends[t], self.ends[t + 1])
             total[self.docs[s]] += self.scores[s]
         return np.argsort(-total, kind="stable")
@@ -121,6 +122,37 @@ def last_sequences(docs: list[Rest]) -> Iterator[list[tuple[Rest, int, int]]]:
         yield pieces
 
 
+def related_together(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text`` of ``docs``, dealt and sorted so that documents with common rare words are neighbours.
+
+    Every word that several documents have gets a random number, the lower the rarer it is. Documents are
+    sorted by the two lowest numbers of their words: a weighted MinHash, equal the more often the more
+    they share. Ranges of that order are the partitions, so a very common key is split.
+    """
+    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
+    common = common_shingles(docs, 1)
+    level = np.full(1 << COUNTERS_BITS, -1, np.int8)
+    level[list(common)] = list(common.values())
+
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        numbers = np.random.default_rng(1).exponential(size=len(level)) / (level.max() + 1.0 - level) ** 2
+        numbers[level < 0] = np.inf
+        for batch in small_slices(batches, "text", HASHED_BYTES):
+            hashes, upto = word_hashes(batch.column("text"))
+            found = numbers[(hashes >> np.uint64(64 - COUNTERS_BITS)).astype(np.int64)]
+            lowest = np.full((2, len(batch)), np.inf)
+            filled = np.flatnonzero(np.diff(upto))
+            for row in lowest if len(filled) else ():
+                row[filled] = np.minimum.reduceat(found, upto[filled])
+                found[found == np.repeat(row, np.diff(upto))] = np.inf
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("text"), *map(pa.array, lowest)],
+                                             ["doc_id", "text", "first", "second"])
+
+    keyed = stored(docs.mapInArrow(describe, "doc_id long, text string, first double, second double"), "packing")
+    order = ["first", "second", F.xxhash64("doc_id")]
+    return keyed.repartitionByRange(*order).sortWithinPartitions(*order).select("doc_id", "text")
+
+
 def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
     """The pieces of all sequences; every token of ``docs`` lies in exactly one.
 
@@ -160,7 +192,7 @@ def pack_documents(docs: DataFrame, vocabulary: str) -> DataFrame:
                 if end is not None:
                     yield end
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(
+    return related_together(docs).mapInArrow(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long")
 
 

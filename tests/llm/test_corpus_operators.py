@@ -262,3 +262,16 @@ def test_token_files_and_packing(spark, docs, texts, empty, tmp_path):
         lengths[r["sequence_id"]] += r["length"]
     assert all(n <= packing.WINDOW and n & (n - 1) == 0 for n in lengths.values())
     assert packing.pack_documents(empty, path).count() == 0
+
+
+@needs_vocabulary
+def test_sequences_hold_related_documents_from_anywhere(spark):
+    # Made-up documents on eight subjects, scattered over many partitions.
+    rng = np.random.default_rng(7)
+    subjects = [["".join(map(chr, rng.integers(97, 123, 6))) for _ in range(30)] for _ in range(8)]
+    rows = [(i, " ".join(rng.choice(subjects[i % 8], 150))) for i in range(400)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(20)
+    held = collections.defaultdict(collections.Counter)
+    for r in packing.pack_documents(frame, tokens.vocabulary_path()).collect():
+        held[r["sequence_id"]][r["doc_id"] % 8] += r["length"]
+    assert sum(max(c.values()) for c in held.values()) > 0.8 * sum(sum(c.values()) for c in held.values())
