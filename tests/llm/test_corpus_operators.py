@@ -216,6 +216,12 @@ def test_misspelt_words_of_a_stem_are_found():
     assert not any(automaton.weight(w) for w in ("sbrking", "znorkish", "stork1"))
 
 
+def test_rare_labels_reach_the_lexicon_sample(spark):
+    # Made-up labels, one in 200 toxic.
+    docs = spark.range(40_000).selectExpr("id AS doc_id", "string(id) AS text", "int(id % 200 = 0) AS toxic")
+    assert toxicity.labelled_sample(docs.drop("toxic"), docs.drop("text")).where("toxic = 1").count() > 60
+
+
 def test_languages_and_spans(spark, empty):
     # Two made-up languages in Latin letters and one in Cyrillic.
     a, b, c = "kanu melo tari sona " * 20, "schtruf grabsch zwolk pfitz " * 20, "привет добрый мир снова " * 20
