@@ -6,13 +6,12 @@
 
 The session comes from ``spark-submit`` (or a local one when run with
 ``python -m farebox.cli``); ``spark.checkpoint.dir`` must name shared storage
-on a cluster. The four result tables are written under ``<out>/<run date>``.
+on a cluster. The results join those of other runs in the store ``--out``.
 """
 
 from __future__ import annotations
 
 import argparse
-import datetime as dt
 import sys
 from collections.abc import Sequence
 
@@ -49,7 +48,10 @@ def _trips(text: str) -> tuple[int, ...]:
 def parser() -> argparse.ArgumentParser:
     p = argparse.ArgumentParser(prog="farebox", description="Run the passenger load model.")
     p.add_argument("--tables", required=True, help="folder with one Parquet dataset per table")
-    p.add_argument("--out", required=True, help="folder that receives the run's result tables")
+    p.add_argument("--out", required=True, help="folder of the store that receives the run's result tables")
+    p.add_argument("--name", default=None,
+                   help="names the run in the store, where it replaces an earlier run of that name "
+                        "(default: actual, or the forecast file)")
     p.add_argument("--mode", choices=run.MODES, default="forecast")
     p.add_argument("--forecast-file", default=None, help="forecast matrix to assign (default: each file)")
     p.add_argument("--schedule", choices=run.SCHEDULES, default=DEFAULT_RUN.schedule)
@@ -69,7 +71,6 @@ def parser() -> argparse.ArgumentParser:
     p.add_argument("--today", default=None, help="caps state dates at this day")
     p.add_argument("--od-agg", choices=("mean", "sum"), default=DEFAULT_RUN.od_agg)
     p.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-    p.add_argument("--run-date", default=None, help="names the output folder (default: today, UTC)")
     return p
 
 
@@ -85,15 +86,12 @@ def config(args: argparse.Namespace) -> RunConfig:
                      od_agg=args.od_agg, schedule=args.schedule, forecast_file=args.forecast_file)
 
 
-def main(argv: Sequence[str] | None = None) -> str:
-    """Runs the load model the arguments describe and returns the run's output folder."""
+def main(argv: Sequence[str] | None = None) -> None:
+    """Runs the load model the arguments describe and stores its results."""
     args = parser().parse_args(argv)
     spark = build_session("farebox-load-model")
     result = run.run_load_model(spark, args.tables, config(args), args.mode)
-    run_date = dt.date.fromisoformat(args.run_date) if args.run_date else None
-    folder = run.write_results(result, args.out, args.format, run_date)
-    print(folder)
-    return folder
+    run.save_results(result, args.out, args.name, args.format)
 
 
 if __name__ == "__main__":

@@ -171,17 +171,17 @@ class Assignment(NamedTuple):
     moves: DataFrame
 
 
-LEG_COLUMNS = ["route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt", "pass"]
-
-
 def _combine(moves: DataFrame, key: list[str], pass1: DataFrame, pass2: DataFrame,
-             residual: DataFrame, matched2: DataFrame) -> Assignment:
-    """Stacks the legs of both passes and classifies the moves neither placed."""
+             residual: DataFrame, matched2: DataFrame, about: Sequence[str] = ()) -> Assignment:
+    """Stacks the legs of both passes and classifies the moves neither placed.
+
+    ``about`` names further columns of both passes that their legs keep.
+    """
     legs1 = pass1.where(F.col("corr_cnt").isNotNull()).select(
-        *key, "route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt",
+        *key, *about, "route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt",
         F.lit(1).alias("pass"))
     legs2 = pass2.where(F.col("corr_cnt").isNotNull()).select(
-        *key, "route_id", "trip_id", F.col("leg_sequence_on").alias("stop_sequence_on"),
+        *key, *about, "route_id", "trip_id", F.col("leg_sequence_on").alias("stop_sequence_on"),
         F.col("leg_sequence_off").alias("stop_sequence_off"), "corr_cnt", F.lit(2).alias("pass"))
     legs = legs1.unionByName(legs2)
     placed = legs.groupBy(*key).agg(F.min("pass").alias("pass"))
@@ -259,7 +259,7 @@ def actual_direct_candidates(moves: DataFrame, paths: DataFrame) -> DataFrame:
     compared). A move without trip ids matches any trip of its route between
     its two stops. A move neither rule matches is retried on its route by
     site pair. Per move and trip the link with fewest hops wins, ties to the
-    earlier boarding.
+    earlier boarding. ``rule`` says what matched: ``exact``, ``stop`` or ``site``.
     """
     on_route = {"route_id": "route", "site_id_on": "site"}
     exact = _recorded_pairs(
@@ -269,16 +269,17 @@ def actual_direct_candidates(moves: DataFrame, paths: DataFrame) -> DataFrame:
     by_stop = _recorded_pairs(
         moves.where(F.col("trip_id_on").isNull()), paths,
         {**on_route, "stop_id_on": "stop"}, {"stop_id_off": "stop", "site_id_off": "site"})
-    first = exact.unionByName(by_stop)
+    first = (exact.withColumn("rule", F.lit("exact"))
+             .unionByName(by_stop.withColumn("rule", F.lit("stop"))))
     retry = moves.join(first.select(MOVE_ID).distinct(), MOVE_ID, "left_anti")
     by_site = _recorded_pairs(retry, paths, on_route, {"site_id_off": "site"})
-    pairs = first.unionByName(by_site)
+    pairs = first.unionByName(by_site.withColumn("rule", F.lit("site")))
     hops = F.col("stop_sequence_off") - F.col("stop_sequence_on")
     best = F.min_by(F.struct("stop_sequence_on", "stop_sequence_off"),
                     F.struct(hops, F.col("stop_sequence_on"))).alias("_best")
-    return (pairs.groupBy(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id")
+    return (pairs.groupBy(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id", "rule")
             .agg(best)
-            .select(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id",
+            .select(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id", "rule",
                     F.col("_best.stop_sequence_on").alias("stop_sequence_on"),
                     F.col("_best.stop_sequence_off").alias("stop_sequence_off")))
 
@@ -290,7 +291,8 @@ def recorded_through_legs(residual: DataFrame, paths: DataFrame) -> DataFrame:
     stop, leg 2 the alighting trip from its first stop to the recorded
     alighting. Each leg carries the whole move; either alone is a match. Both
     legs share one allocation group, so frequency only decides whether the
-    move is loaded at all.
+    move is loaded at all. An end at a stop without a site, which no stop table
+    knows, matches nothing.
     """
     ends = paths.groupBy("trip_id").agg(F.min("stop_sequence").alias("first_sequence"),
                                         F.max("stop_sequence").alias("last_sequence"))
@@ -298,8 +300,9 @@ def recorded_through_legs(residual: DataFrame, paths: DataFrame) -> DataFrame:
     moves = residual.where(F.col("trip_id_on").isNotNull() & F.col("trip_id_off").isNotNull()
                            & (F.col("trip_id_on") != F.col("trip_id_off")))
     base = moves.select(MOVE_ID, "route_id", "cnt", "trip_id_on", "stop_sequence_on",
-                        "stop_id_on", "trip_id_off", "stop_sequence_off", "stop_id_off")
-    leg1 = (base.join(stops.withColumnsRenamed({"trip_id": "trip_id_on",
+                        "stop_id_on", "trip_id_off", "stop_sequence_off", "stop_id_off",
+                        "site_id_on", "site_id_off")
+    leg1 = (base.where(F.col("site_id_on").isNotNull()).join(stops.withColumnsRenamed({"trip_id": "trip_id_on",
                                                 "stop_sequence": "stop_sequence_on",
                                                 "stop_id": "stop_id_on"}),
                       ["route_id", "trip_id_on", "stop_sequence_on", "stop_id_on"])
@@ -307,7 +310,7 @@ def recorded_through_legs(residual: DataFrame, paths: DataFrame) -> DataFrame:
                     F.col("trip_id_on").alias("trip_id"),
                     F.col("stop_sequence_on").alias("leg_sequence_on"),
                     F.col("last_sequence").alias("leg_sequence_off")))
-    leg2 = (base.join(stops.withColumnsRenamed({"trip_id": "trip_id_off",
+    leg2 = (base.where(F.col("site_id_off").isNotNull()).join(stops.withColumnsRenamed({"trip_id": "trip_id_off",
                                                 "stop_sequence": "stop_sequence_off",
                                                 "stop_id": "stop_id_off"}),
                       ["route_id", "trip_id_off", "stop_sequence_off", "stop_id_off"])
@@ -328,6 +331,8 @@ def assign_actual(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
     and ``cnt``. Pass 2 first rides recorded through moves on their two
     trips; what remains is matched to through links of the route by stops
     and sites (no site-only retry), the shortest travelled length winning.
+    Each leg keeps the ``rule`` that placed it: ``exact``, ``stop``, ``site``,
+    ``recorded`` or ``inferred``.
     """
     key = [MOVE_ID]
     m = with_move_id(moves, move_columns)
@@ -338,10 +343,11 @@ def assign_actual(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
     inferred = materialize(shortest_through_link(
         through_candidates(rest.drop("reason"), paths, key, ACTUAL_THROUGH_MATCH),
         key, "link_length"))
-    legs = split_through_legs(inferred, paths).unionByName(recorded, allowMissingColumns=True)
+    legs = (split_through_legs(inferred, paths).withColumn("rule", F.lit("inferred"))
+            .unionByName(recorded.withColumn("rule", F.lit("recorded")), allowMissingColumns=True))
     pass2 = allocate_by_variant(legs, frequency, key)
     matched2 = recorded.select(*key).unionByName(inferred.select(*key))
-    return _combine(m, key, pass1, pass2, residual, matched2)
+    return _combine(m, key, pass1, pass2, residual, matched2, ["rule"])
 
 
 def assignment_summary(assignment: Assignment, occupancy: DataFrame,

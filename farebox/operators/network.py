@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import DateLike, to_date
+from farebox.functions.calendar import DateLike, to_date, valid_on
 from farebox.operators.versioning import latest_per_key, snapshot
 
 # Transport type codes (Cyrillic): bus, trolleybus, tram are surface modes;
@@ -194,3 +194,36 @@ def change_log(trips: DataFrame, stops: DataFrame, trip_stops: DataFrame,
     return (joined.where((F.col("change_date") > F.lit(first)) & (F.col("change_date") <= F.lit(last)))
             .select(*keys, change.alias("change"))
             .where(F.col("change").isNotNull()))
+
+
+class UnusableScenario(RuntimeError):
+    """Raised when a run asks for a network scenario that is not registered or has no trips."""
+
+
+def scenario_inventory(scenarios: DataFrame, tables: dict[str, DataFrame], day: DateLike) -> DataFrame:
+    """Rows of each versioned table that are valid on ``day``, for every scenario.
+
+    A scenario appears if it is registered or if any table has a row of it, of whatever date, so one that the
+    network uses and nobody registered shows up too.
+    """
+    valid = valid_on(F.lit(to_date(day)))
+    used = None
+    for name, table in tables.items():
+        rows = table.groupBy("scenario_id").agg(F.count_if(valid).alias("n")).withColumn("table", F.lit(name))
+        used = rows if used is None else used.unionByName(rows)
+    counts = used.groupBy("scenario_id").agg(
+        *[F.sum(F.when(F.col("table") == name, F.col("n"))).alias(name) for name in tables])
+    known = scenarios.select("scenario_id", "description", F.lit(True).alias("registered"))
+    return (known.join(counts, "scenario_id", "full")
+            .fillna(False, ["registered"]).fillna(0, list(tables))
+            .select(F.col("scenario_id").cast("bigint").alias("scenario_id"), "description", "registered", *tables))
+
+
+def require_scenario(scenarios: DataFrame, trips: DataFrame, scenario_id: int, days: Sequence[DateLike]) -> None:
+    """Stops a run whose scenario is not registered or has no trips on some state date of the run."""
+    if scenarios.where(F.col("scenario_id") == scenario_id).isEmpty():
+        raise UnusableScenario(f"scenario {scenario_id} is not registered")
+    found = {r["state_date"] for r in snapshot(trips, days, scenario_id).select("state_date").distinct().collect()}
+    empty = [str(to_date(d)) for d in days if to_date(d) not in found]
+    if empty:
+        raise UnusableScenario(f"scenario {scenario_id} has no trips on {', '.join(empty)}")

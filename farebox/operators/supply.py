@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import (DateLike, clock_window, explode_service_dates,
+from farebox.functions.calendar import (SERVICE_DAY_START_HOUR, DateLike, clock_window, explode_service_dates,
                                         explode_valid_dates, service_window, to_date,
                                         weekday_flag)
 from farebox.operators.network import BASE_SCENARIO, RAIL_TYPES
@@ -242,3 +242,29 @@ def recover_frequency(frequency: DataFrame, unscheduled: DataFrame, timetable: D
     still_idle = (unscheduled.select("route_id", "trip_id").distinct()
                   .join(recovered, "trip_id", "left_anti"))
     return updated, still_idle
+
+
+def departures_by_hour(trips: DataFrame, timetable: DataFrame, active: DataFrame, arrivals: DataFrame,
+                       dates: Sequence[DateLike], scenario_id: int = BASE_SCENARIO,
+                       today: DateLike | None = None) -> DataFrame:
+    """Planned and observed departures of each trip in every clock hour of the service days.
+
+    ``trips`` has ``trip_id`` and ``route_id``. Planned are the runs of the latest revision for the hour on calendars
+    that run that day; observed are distinct vehicle runs that left the first stop. Hours 0 to 3 belong to the
+    service day that began before midnight. Hours with neither are left out.
+    """
+    key = ["service_date", "hour", "trip_id"]
+    rows = (timetable.where(F.col("scenario_id") == scenario_id)
+            .select("trip_id", "service_id", "num_of_trips", "log_id", "valid_from", "valid_to",
+                    F.substring("time", 1, 2).cast("int").alias("hour")))
+    planned = (explode_service_dates(rows, dates, today).join(active, ["service_date", "service_id"], "left_semi")
+               .groupBy(*key, "log_id").agg(F.sum("num_of_trips").alias("runs"))
+               .groupBy(*key).agg(F.max_by("runs", "log_id").alias("planned")))
+    first = arrivals.where((F.col("stop_sequence") == 1) & F.col("arrival_time").isNotNull())
+    observed = (service_window(first, "arrival_time", dates, (SERVICE_DAY_START_HOUR, SERVICE_DAY_START_HOUR))
+                .groupBy("service_date", F.hour("arrival_time").alias("hour"), "trip_id")
+                .agg(F.count_distinct("grafic", "trip_num", "arrival_time").alias("observed")))
+    both = planned.join(observed, key, "full").fillna(0, ["planned", "observed"])
+    return (both.where("planned > 0 OR observed > 0").join(trips.select("trip_id", "route_id"), "trip_id")
+            .select("service_date", "hour", "route_id", "trip_id", "planned", "observed",
+                    (F.col("observed") - F.col("planned")).alias("difference")))

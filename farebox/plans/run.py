@@ -1,37 +1,44 @@
 """One whole load-model run: demand, supply, both passes, occupancy and the run report.
 
-``run_load_model`` returns the four result tables as lazy frames;
-``write_results`` writes them, one folder per table under the run date.
+``run_load_model`` returns the result tables as lazy frames; ``save_results`` adds them
+to a store that keeps many runs side by side.
 """
 
 from __future__ import annotations
 
-import datetime as dt
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.functions.calendar import service_window
+from farebox.functions.calendar import date_range, service_window
 from farebox.operators import assignment as asg
 from farebox.operators import demand, network, supply
+from farebox.operators.reach import fewest_rides
 from farebox.operators.ridership import missing_days, require_complete_days
 from farebox.plans import transit
 from farebox.plans.params import DEFAULT_RUN, RunConfig
-from farebox.session import materialize
+from farebox.session import fresh_dir, materialize
+from farebox.sources import results
 from farebox.sources.tables import Tables
 
 MODES = ("forecast", "actual")
 SCHEDULES = ("planned", "observed")
-RESULT_TABLES = ("trips_occupancy", "onoff_no_trips", "routes_no_schedule", "info")
+RECORDED_RUN = "actual"
+# What adds up to the passengers of a result table.
+PASSENGERS = {"trips_occupancy": "trip_in", "onoff_no_trips": "cnt", "routes_no_schedule": None}
 
 
 class LoadModelResult(NamedTuple):
+    """The results of one run. With a forecast, each frame has a row set for every ``file_name``."""
+
     trips_occupancy: DataFrame
     onoff_no_trips: DataFrame
     routes_no_schedule: DataFrame
     info: DataFrame
     summary: DataFrame
+    legs: DataFrame
 
 
 def run_frequency(t: Tables, cfg: RunConfig, moves: DataFrame, mode: str):
@@ -55,7 +62,7 @@ def run_frequency(t: Tables, cfg: RunConfig, moves: DataFrame, mode: str):
 
 
 def run_info(cfg: RunConfig, mode: str, summary: DataFrame) -> DataFrame:
-    """Key/value report of a run: parameters, dates, hour window and rounded totals."""
+    """Key/value report of each run in ``summary``: parameters, dates, hour window and rounded totals."""
     params = [
         ("mode", mode), ("schedule", cfg.schedule), ("scenario_id", str(cfg.scenario_id)),
         ("include_rail", str(cfg.include_rail).lower()),
@@ -71,8 +78,9 @@ def run_info(cfg: RunConfig, mode: str, summary: DataFrame) -> DataFrame:
     entries = [F.struct(F.lit(k).alias("key"), F.lit(v).alias("value")) for k, v in params] + named + [
         F.struct(F.lit(k).alias("key"), F.format_number(F.col(k), 2).alias("value"))
         for k in totals]
-    return (summary.select(F.posexplode(F.array(*entries)).alias("position", "entry"))
-            .select(F.col("entry.key").alias("key"), (F.col("position") + 1).alias("position"),
+    by = ["file_name"] if mode == "forecast" else []
+    return (summary.select(*by, F.posexplode(F.array(*entries)).alias("position", "entry"))
+            .select(*by, F.col("entry.key").alias("key"), (F.col("position") + 1).alias("position"),
                     F.col("entry.value").alias("value")))
 
 
@@ -85,17 +93,18 @@ class Network(NamedTuple):
     unscheduled: DataFrame
 
 
-def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast") -> Network:
+def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast", stops: DataFrame | None = None) -> Network:
     """Trips, paths, frequency (with recovery) and capacity for the run's dates.
 
     Each part feeds several joins of the assignment, so each is materialized
-    once in the shared work folder.
+    once in the shared work folder. ``stops`` gives the sites of the paths where they
+    aren't to follow the run's own dates.
     """
     window_moves = None
     if mode == "actual":
         window_moves = service_window(t.onoff, "timestamp_on", cfg.dates, cfg.hours)
     trips = materialize(transit.network_union(t, cfg))
-    paths = materialize(transit.run_paths(t, cfg))
+    paths = materialize(transit.run_paths(t, cfg, stops))
     freq, idle = run_frequency(t, cfg, window_moves, mode)
     cap = materialize(supply.trip_capacity(trips, transit.fleet_per_day(t, cfg),
                                            supply.default_capacities(t.vehicle_capacities)))
@@ -110,12 +119,13 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     if cfg.schedule not in SCHEDULES:
         raise ValueError(f"unknown schedule {cfg.schedule!r}")
     t = Tables(spark, base)
+    network.require_scenario(t.scenarios, t.trips, cfg.scenario_id, cfg.state_dates)
     if mode == "actual":
         require_complete_days(missing_days(spark, {"onoff": t.onoff}, cfg.dates))
     if cfg.schedule == "observed":
         require_complete_days(missing_days(spark, {"arrivals": t.arrivals}, cfg.observed_dates))
     net = build_network(t, cfg, mode)
-    paths, freq = net.paths, net.frequency
+    paths, freq, idle = net.paths, net.frequency, net.unscheduled
     segments, by = network.trip_segments(paths), []
     if mode == "forecast":
         moves = transit.forecast_moves(t)
@@ -123,10 +133,11 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
             moves = moves.where(F.col("file_name") == cfg.forecast_file)
         moves = materialize(moves)
         # Matrices are alternatives: every file loads the whole network by itself.
-        files = [F.lit(r["file_name"]) for r in moves.select("file_name").distinct().collect()]
-        if cfg.forecast_file and not files:
+        names = [F.lit(r["file_name"]) for r in moves.select("file_name").distinct().collect()]
+        files = F.explode(F.array(*names).cast("array<string>"))
+        if cfg.forecast_file and not names:
             raise ValueError(f"no forecast file {cfg.forecast_file!r}")
-        segments, by = segments.withColumn("file_name", F.explode(F.array(*files).cast("array<string>"))), ["file_name"]
+        segments, idle, by = segments.withColumn("file_name", files), idle.withColumn("file_name", files), ["file_name"]
         result = asg.assign_forecast(moves, paths, freq)
         unassigned = result.unassigned.select("file_name", "site_id_on", "site_id_off", "cnt",
                                               "reason")
@@ -138,20 +149,62 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     occupancy = materialize(
         asg.segment_occupancy(segments, result.legs, freq, net.capacity, by))
     summary = asg.assignment_summary(result, occupancy, by)
-    return LoadModelResult(occupancy, unassigned, net.unscheduled, run_info(cfg, mode, summary), summary)
+    return LoadModelResult(occupancy, unassigned, idle, run_info(cfg, mode, summary), summary, result.legs)
+
+
+def save_results(result: LoadModelResult, store: str, name: str | None = None, fmt: str = "parquet") -> None:
+    """Adds a run to the store under ``name``, where it replaces an earlier run of that name.
+
+    Every forecast matrix is a run of its own, named after its file, with ``name`` before it if given.
+    """
+    tables = {}
+    for table in results.RESULTS:
+        frame = getattr(result, table)
+        own = [F.col("file_name")] if "file_name" in frame.columns else [] if name else [F.lit(RECORDED_RUN)]
+        tables[table] = frame.withColumn("run", F.concat_ws(" ", *([F.lit(name)] if name else []), *own))
+    results.save_runs(tables, store, fmt)
+
+
+def run_sizes(spark: SparkSession, store: str) -> DataFrame:
+    """Rows and passengers of every result table of every run in the store, also of empty tables."""
+    sizes = None
+    for table, passengers in PASSENGERS.items():
+        total = F.coalesce(F.sum(passengers), F.lit(0.0)) if passengers else F.lit(None).cast("double")
+        size = (results.read_runs(spark, store, table).groupBy("run")
+                .agg(F.count(F.lit(1)).alias("rows"), total.alias("passengers"))
+                .withColumn("table_name", F.lit(table)))
+        sizes = size if sizes is None else sizes.unionByName(size)
+    runs = results.read_runs(spark, store, "info").select("run").distinct()
+    tables = F.explode(F.array(*map(F.lit, PASSENGERS)))
+    counted = F.col("table_name").isin([t for t, p in PASSENGERS.items() if p])
+    return (runs.withColumn("table_name", tables).join(sizes, ["run", "table_name"], "left")
+            .select("run", "table_name", F.coalesce("rows", F.lit(0)).alias("rows"),
+                    F.when(counted, F.coalesce("passengers", F.lit(0.0))).alias("passengers")))
+
+
+def store_all_runs(spark: SparkSession, base: str, store: str | None = None, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Runs the load model on recorded demand and on every forecast matrix, and stores the results.
+
+    ``store`` is the folder of the store, by default a new one under the session's shared work
+    folder. Returns the sizes of all result tables in it.
+    """
+    store = store or fresh_dir(spark, "load-model")
+    for mode in ("actual", "forecast"):
+        save_results(run_load_model(spark, base, cfg, mode), store)
+    return run_sizes(spark, store)
+
+
+def forecast_legs(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Which trips carry each forecast move, between which stops and with how many passengers."""
+    return run_load_model(spark, base, cfg, "forecast").legs.select(
+        *asg.FORECAST_MOVE_KEY, "pass", "route_id", "trip_id", "stop_sequence_on", "stop_sequence_off", "corr_cnt")
 
 
-def write_results(result: LoadModelResult, out: str, fmt: str = "parquet",
-                  run_date: dt.date | None = None) -> str:
-    """Writes the four tables under ``out/<run date>/<table>``; returns that run folder."""
-    day = run_date or dt.datetime.now(dt.timezone.utc).date()
-    folder = f"{out.rstrip('/')}/{day:%Y%m%d}"
-    for name in RESULT_TABLES:
-        writer = getattr(result, name).write.mode("overwrite").format(fmt)
-        if fmt == "csv":
-            writer = writer.option("header", True)
-        writer.save(f"{folder}/{name}")
-    return folder
+def actual_legs(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Which trips of its own route carry each recorded move, and by which rule they were matched."""
+    return run_load_model(spark, base, cfg, "actual").legs.select(
+        f"{asg.MOVE_ID}.*", "rule", "trip_id", F.col("stop_sequence_on").alias("leg_on"),
+        F.col("stop_sequence_off").alias("leg_off"), "corr_cnt")
 
 
 def forecast_trips_occupancy(spark: SparkSession, base: str,
@@ -205,7 +258,7 @@ def actual_assignment_summary(spark: SparkSession, base: str,
 
 def forecast_run_info(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """The report of a forecast run with the planned schedule."""
-    return run_load_model(spark, base, cfg, "forecast").info
+    return run_load_model(spark, base, cfg, "forecast").info.select("key", "position", "value")
 
 
 def actual_run_info(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -226,3 +279,68 @@ def observed_actual_trips_occupancy(spark: SparkSession, base: str,
     observed = RunConfig(**{**cfg.__dict__, "schedule": "observed",
                             "span_start": cfg.observed_start, "span_end": cfg.observed_end})
     return run_load_model(spark, base, observed, "actual").trips_occupancy
+
+
+def forecast_rides(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """How many vehicles a passenger of each forecast move must board, changing wherever trips share a site.
+
+    Shows which of the demand that no trip or route carries could be served by changing. Null where
+    running trips don't lead from one site to the other at all.
+    """
+    t = Tables(spark, base)
+    net = build_network(t, cfg)
+    running = net.paths.join(net.frequency.where("num_of_trips > 0"), "trip_id", "left_semi")
+    moves = materialize(transit.forecast_moves(t))
+    rides = fewest_rides(moves, running)
+    return moves.join(rides, ["site_id_on", "site_id_off"]).select(
+        "file_name", "site_id_on", "site_id_off", "cnt", "rides")
+
+
+def forecast_places_left(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Places left in each vehicle on every forecast segment, up to the comfortable and the most crowded level.
+
+    The levels are those of a large vehicle of the trip's transport type; null where none is given.
+    """
+    t = Tables(spark, base)
+    levels = supply.class_capacities(t.transport_capacities)
+    trips = transit.network_union(t, cfg).select("trip_id", "transport_type").join(levels, "transport_type", "left")
+    load = F.col("trip_volume") / F.col("num_of_trips")
+    return (forecast_trips_occupancy(spark, base, cfg).where("num_of_trips > 0").join(trips, "trip_id", "left")
+            .select("file_name", "route_id", "trip_id", "stop_sequence_on", "site_id_on", "site_id_off",
+                    load.alias("vehicle_load"), (F.col("capacity_left") - load).alias("comfortable_left"),
+                    (F.col("capacity") - load).alias("border_left")))
+
+
+def weekday_weekend_occupancy(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Load and crowding of every segment on working days beside those at weekends, from recorded demand."""
+    segment = ["route_id", "trip_id", "stop_sequence_on", "site_id_on", "site_id_off"]
+    sides = []
+    for kind in ("weekday", "weekend"):
+        own = replace(cfg, demand_ranges=((cfg.span_start, cfg.span_end, f"{kind}s"),))
+        sides.append(actual_trips_occupancy(spark, base, own).select(
+            *segment, *[F.col(c).alias(f"{kind}_{c}") for c in ("num_of_trips", "trip_volume", "trip_voc")]))
+    return sides[0].join(sides[1], segment, "full")
+
+
+def timetable_change_impact(spark: SparkSession, base: str, before: tuple[str, str] = ("2024-03-04", "2024-03-10"),
+                            after: tuple[str, str] = ("2024-03-11", "2024-03-17"), cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Crowding between each two neighbouring sites before and after a change of network and timetable.
+
+    Demand is that of the days ``before``, as site pairs that any route may serve. It is assigned once to the
+    network of those days and once to that of the days ``after``, so nothing but the supply differs.
+    A site pair without a segment in one of the networks has nulls there.
+    """
+    t = Tables(spark, base)
+    stops = materialize(transit.run_stops(t, replace(cfg, demand_ranges=((*before, "all"), (*after, "all")))))
+    recorded = demand.od_matrix(t.onoff, date_range(*before), cfg.hours, "mean")
+    pair = ["site_id_on", "site_id_off"]
+    moves = materialize(demand.attach_sites(recorded, stops).dropna(subset=pair).groupBy(*pair).agg(F.sum("cnt").alias("cnt")))
+    sides = []
+    for name, days in (("before", before), ("after", after)):
+        own = replace(cfg, demand_ranges=((*before, "all"),), network_ranges=((*days, "all"),))
+        net = build_network(t, own, "actual", stops)
+        legs = asg.assign_forecast(moves, net.paths, net.frequency, pair).legs
+        segments = asg.segment_occupancy(network.trip_segments(net.paths), legs, net.frequency, net.capacity)
+        sides.append(segments.groupBy(*pair).agg(
+            *[F.first(f"stage_{c}").alias(f"{c}_{name}") for c in ("volume", "capacity", "voc")]))
+    return sides[0].join(sides[1], pair, "full")

@@ -45,10 +45,21 @@ def run_stops(t: Tables, cfg: RunConfig) -> DataFrame:
     return network.latest_stops(network.normalize_stops(t.stops, cfg.state_dates, cfg.scenario_id))
 
 
-def run_paths(t: Tables, cfg: RunConfig) -> DataFrame:
-    """The whole path of every trip of the run, as on the last state date that selects the trip."""
+def run_paths(t: Tables, cfg: RunConfig, stops: DataFrame | None = None) -> DataFrame:
+    """The whole path of every trip of the run, as on the last state date that selects the trip.
+
+    Sites come from ``stops``, by default those of the run's own dates.
+    """
     routes = network.last_selected(routes_on(t, cfg, cfg.state_dates))
-    return network.trip_stop_paths(routes, t.trip_stops, run_stops(t, cfg), cfg.state_dates, cfg.scenario_id)
+    sites = run_stops(t, cfg) if stops is None else stops
+    return network.trip_stop_paths(routes, t.trip_stops, sites, cfg.state_dates, cfg.scenario_id)
+
+
+def network_paths_over_dates(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Stops of every trip of the run, so that trips that ended during it keep the path they had."""
+    return run_paths(Tables(spark, base), cfg).select(
+        "route_id", "trip_id", "stop_sequence", "stop_id", "site_id", "stop_length_graph",
+        F.col("state_date").alias("last_state_date"))
 
 
 def select_routes(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
@@ -140,6 +151,13 @@ def network_change_log(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_
                               date_range(cfg.span_start, cfg.span_end), cfg.scenario_id)
 
 
+def scenario_inventory(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Registered and used network scenarios with the rows each has on the network date."""
+    t = Tables(spark, base)
+    tables = {name: getattr(t, name) for name in ("trips", "stops", "trip_stops", "timetable", "fleet")}
+    return network.scenario_inventory(t.scenarios, tables, cfg.network_day)
+
+
 # --- supply --------------------------------------------------------------------------------
 
 def _planned(t: Tables, cfg: RunConfig, rule: str) -> DataFrame:
@@ -179,6 +197,14 @@ def observed_frequency(t: Tables, cfg: RunConfig) -> DataFrame:
     return supply.mean_observed_frequency(daily, cfg.observed_dates)
 
 
+def timetable_adherence(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Planned beside observed departures per day, hour and trip, to find runs that were lost or added."""
+    t, days = Tables(spark, base), cfg.observed_dates
+    trips = routes_on(t, cfg, [days[-1]])
+    return supply.departures_by_hour(trips, t.timetable, supply.active_services(t.services, days), t.arrivals,
+                                     days, cfg.scenario_id, cfg.today)
+
+
 def mean_observed_frequency(spark: SparkSession, base: str,
                             cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """Mean observed runs per trip over the observed dates, absent days as zero."""

@@ -674,6 +674,63 @@ WHERE change_date > DATE '2024-03-04' AND change_date <= DATE '2024-03-17'
   AND (prev_rows IS NULL OR cur_rows IS NULL OR cur_rows <> prev_rows)
 """
 
+NETWORK_PATHS_OVER_DATES_SQL = f"""
+WITH {RUN_DAYS_CTE}, {SELECTED_CTE},
+last AS (SELECT * FROM selected QUALIFY row_number() OVER (PARTITION BY trip_id ORDER BY state_date DESC) = 1),
+sites AS (
+    SELECT st.stop_id, coalesce(st.site_id, -st.stop_id) AS site_id
+    FROM stops st JOIN state_days s ON {_valid('st', 's.state_date')} WHERE st.scenario_id = 1
+    QUALIFY row_number() OVER (PARTITION BY st.stop_id
+                               ORDER BY s.state_date DESC, st.log_id DESC, st.valid_from DESC) = 1
+),
+path AS (
+    SELECT l.route_id, l.state_date, p.* FROM trip_stops p JOIN last l ON l.trip_id = p.trip_id AND {_valid('p', 'l.state_date')}
+    WHERE p.scenario_id = 1
+    QUALIFY row_number() OVER (PARTITION BY p.trip_id, p.stop_sequence ORDER BY p.log_id DESC, p.valid_from DESC) = 1
+)
+SELECT path.route_id, path.trip_id, stop_sequence, path.stop_id, coalesce(sites.site_id, -path.stop_id) AS site_id,
+       stop_length_graph, state_date AS last_state_date
+FROM path LEFT JOIN sites ON sites.stop_id = path.stop_id
+"""
+
+TIMETABLE_ADHERENCE_SQL = f"""
+WITH state_days AS (SELECT DATE '2024-03-10' AS state_date), {SELECTED_CTE},
+days AS (SELECT CAST(range AS DATE) AS service_date FROM range(DATE '2024-03-04', DATE '2024-03-11', INTERVAL 1 DAY)),
+running AS (
+    SELECT service_date, service_id FROM services s JOIN days d ON {_valid('s', 'd.service_date')}
+     AND coalesce(service_date_start, d.service_date) <= d.service_date AND d.service_date <= coalesce(service_date_end, d.service_date)
+    WHERE [monday, tuesday, wednesday, thursday, friday, saturday, sunday][isodow(service_date)]
+),
+rows AS (
+    SELECT service_date, trip_id, CAST(t.time[1:2] AS INTEGER) AS hour, log_id, num_of_trips
+    FROM timetable t JOIN running USING (service_id)
+    WHERE scenario_id = 1 AND {_valid('t', "DATE '2024-03-10'")}
+    QUALIFY rank() OVER (PARTITION BY service_date, trip_id, hour ORDER BY log_id DESC) = 1
+),
+planned AS (SELECT service_date, trip_id, hour, sum(num_of_trips) AS n FROM rows GROUP BY ALL),
+left_first_stop AS (
+    SELECT DISTINCT service_date, trip_id, grafic, trip_num, arrival_time FROM arrivals
+    WHERE stop_sequence = 1 AND service_date IN (SELECT service_date FROM days)
+      AND arrival_time >= service_date + INTERVAL 4 HOUR AND arrival_time < service_date + INTERVAL 28 HOUR
+),
+observed AS (SELECT service_date, trip_id, hour(arrival_time) AS hour, count(*) AS n FROM left_first_stop GROUP BY ALL)
+SELECT service_date, CAST(hour AS INTEGER) AS hour, route_id, trip_id, CAST(coalesce(p.n, 0) AS BIGINT) AS planned,
+       coalesce(o.n, 0) AS observed, CAST(coalesce(o.n, 0) - coalesce(p.n, 0) AS BIGINT) AS difference
+FROM planned p FULL JOIN observed o USING (service_date, hour, trip_id) JOIN selected USING (trip_id)
+WHERE coalesce(p.n, 0) > 0 OR coalesce(o.n, 0) > 0
+"""
+
+SCENARIO_INVENTORY_SQL = f"""
+WITH ids AS (
+    SELECT scenario_id FROM scenarios UNION SELECT scenario_id FROM trips UNION SELECT scenario_id FROM stops
+    UNION SELECT scenario_id FROM trip_stops UNION SELECT scenario_id FROM timetable UNION SELECT scenario_id FROM fleet
+)
+SELECT CAST(scenario_id AS BIGINT) AS scenario_id, s.description, s.scenario_id IS NOT NULL AS registered,
+       {", ".join(f"(SELECT count(*) FROM {t} x WHERE x.scenario_id = ids.scenario_id AND {_valid('x', "DATE '2024-03-17'")}) AS {t}"
+                  for t in ("trips", "stops", "trip_stops", "timetable", "fleet"))}
+FROM ids LEFT JOIN scenarios s USING (scenario_id)
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query of this module, keyed by job name."""

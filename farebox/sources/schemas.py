@@ -66,6 +66,11 @@ INVOICES = _schema(("InvoiceNo", StringType()), ("StockCode", StringType()),
                    ("InvoiceDate", StringType()), ("UnitPrice", DoubleType()),
                    ("CustomerID", DoubleType()), ("Country", StringType()))
 
+TRANSPORT_CAPACITIES = _schema(("transport_type", StringType()), ("capacity_class", StringType()),
+                               ("comfortable_level", DoubleType()), ("border_level", DoubleType()))
+
+SCENARIOS = _schema(("scenario_id", LongType()), ("description", StringType()))
+
 # The forecast matrix a site-level demand file holds once parsed.
 FORECAST = _schema(("site_id_on", LongType()), ("site_id_off", LongType()), ("cnt", DoubleType()))
 
@@ -74,4 +79,22 @@ SCHEMAS: dict[str, StructType] = {
     "timetable": TIMETABLE, "fleet": FLEET, "vehicle_capacities": VEHICLE_CAPACITIES,
     "onoff": ONOFF, "arrivals": ARRIVALS, "forecast_lines": FORECAST_LINES,
     "appointments": APPOINTMENTS, "invoices": INVOICES,
+    "transport_capacities": TRANSPORT_CAPACITIES, "scenarios": SCENARIOS,
+}
+
+# Result tables of a load-model run, as the store keeps them. Moves of a forecast name sites only.
+RESULTS: dict[str, StructType] = {
+    "trips_occupancy": _schema(
+        *((c, LongType()) for c in ("route_id", "trip_id")), ("stop_sequence_on", IntegerType()),
+        *((c, LongType()) for c in ("stop_id_on", "site_id_on")), ("stop_sequence_off", IntegerType()),
+        *((c, LongType()) for c in ("stop_id_off", "site_id_off")),
+        *((c, DoubleType()) for c in ("num_of_trips", "trip_capacity", "trip_in", "trip_out", "trip_volume",
+                                      "trip_voc", "stage_capacity", "stage_volume", "stage_voc"))),
+    "onoff_no_trips": _schema(
+        ("route_id", LongType()), ("trip_id_on", LongType()), ("stop_sequence_on", IntegerType()),
+        ("stop_id_on", LongType()), ("trip_id_off", LongType()), ("stop_sequence_off", IntegerType()),
+        ("stop_id_off", LongType()), ("site_id_on", LongType()), ("site_id_off", LongType()),
+        ("cnt", DoubleType()), ("reason", StringType())),
+    "routes_no_schedule": _schema(("route_id", LongType()), ("trip_id", LongType())),
+    "info": _schema(("key", StringType()), ("position", IntegerType()), ("value", StringType())),
 }

@@ -11,7 +11,7 @@ from collections import defaultdict
 import duckdb
 
 TABLES = ("trips", "stops", "trip_stops", "services", "timetable", "fleet", "vehicle_capacities",
-          "onoff", "arrivals", "forecast_lines", "appointments", "invoices")
+          "onoff", "arrivals", "forecast_lines", "appointments", "invoices", "scenarios", "transport_capacities")
 
 
 def data_dir(scale: str) -> str:

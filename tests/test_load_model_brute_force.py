@@ -124,8 +124,8 @@ def allocate(net, direct, cnt):
 
 
 def assign_forecast(net, moves):
-    """Legs, unassigned reasons and demand placed per pass for a site-level matrix."""
-    legs, unassigned, placed = [], {}, defaultdict(float)
+    """Legs, unassigned reasons, demand placed per pass, and (pass, legs) per move for a site-level matrix."""
+    legs, unassigned, placed, carried = [], {}, defaultdict(float), {}
     for (file_name, son, soff), cnt in moves.items():
         direct = best_direct(net, net.rows, lambda _t, a: eq(a["site_id"], son),
                              lambda b: eq(b["site_id"], soff))
@@ -133,6 +133,7 @@ def assign_forecast(net, moves):
         if got:
             legs += got
             placed[1] += cnt
+            carried[(file_name, son, soff)] = 1, got
             continue
         chosen = {}
         for group, a_trip, b_trip in net.through_pairs():
@@ -149,16 +150,18 @@ def assign_forecast(net, moves):
         if got:
             legs += got
             placed[2] += cnt
+            carried[(file_name, son, soff)] = 2, got
             continue
         unassigned[(file_name, son, soff)] = (
             "no_routes" if not direct and not chosen else "no_schedules")
-    return legs, unassigned, placed
+    return legs, unassigned, placed, carried
 
 
 def assign_actual(net, moves):
-    """The same for recorded moves, each kept to its own route."""
-    legs, unassigned, placed = [], {}, defaultdict(float)
+    """The same for recorded moves, each kept to its own route, with (rule, legs) per move."""
+    legs, unassigned, placed, carried = [], {}, defaultdict(float), {}
     for m in moves:
+        key = tuple(m[c] for c in MOVE_COLUMNS)
         route = m["route_id"]
         trips = [t for t in net.rows if net.route[t] == route]
         # Exact on the boarding trip, or by stops without trip ids; else retry by sites.
@@ -167,7 +170,9 @@ def assign_actual(net, moves):
         candidates = [t for t in trips if m["trip_id_on"] in (None, t)]
         direct = best_direct(net, candidates, lambda _t, a: ends_match(a, m, "on", fields),
                              lambda b: ends_match(b, m, "off", fields))
+        rule = "exact" if m["trip_id_on"] is not None else "stop"
         if not direct:
+            rule = "site"
             direct = best_direct(net, trips, lambda _t, a: ends_match(a, m, "on", ("site_id",)),
                                  lambda b: ends_match(b, m, "off", ("site_id",)))
         cnt = m["cnt"]
@@ -175,16 +180,18 @@ def assign_actual(net, moves):
         if got:
             legs += got
             placed[1] += cnt
+            carried[key] = rule, got
             continue
         # Recorded through: boarding trip to its end, alighting trip from its start.
         recorded = []
         t_on, t_off = m["trip_id_on"], m["trip_id_off"]
         if t_on is not None and t_off is not None and t_on != t_off:
             recorded_end = ("stop_sequence", "stop_id")
-            for a in net.rows.get(t_on, []):
+            # A stop without a site is missing from the stops table and matches nothing.
+            for a in net.rows.get(t_on, []) if m["site_id_on"] is not None else []:
                 if net.route[t_on] == route and ends_match(a, m, "on", recorded_end):
                     recorded.append((t_on, a["stop_sequence"], net.last[t_on]))
-            for b in net.rows.get(t_off, []):
+            for b in net.rows.get(t_off, []) if m["site_id_off"] is not None else []:
                 if net.route[t_off] == route and ends_match(b, m, "off", recorded_end):
                     recorded.append((t_off, net.first[t_off], b["stop_sequence"]))
             recorded = [leg for leg in recorded if leg[2] > leg[1]]
@@ -209,11 +216,11 @@ def assign_actual(net, moves):
         if got:
             legs += got
             placed[2] += cnt
+            carried[key] = "recorded" if recorded else "inferred", got
             continue
-        key = tuple(m[c] for c in MOVE_COLUMNS)
         matched = direct or recorded or chosen
         unassigned[key] = "no_schedules" if matched else "no_routes"
-    return legs, unassigned, placed
+    return legs, unassigned, placed, carried
 
 
 def occupancy(net, cap, legs):
@@ -290,16 +297,16 @@ def forecast(spark, base):
     net, cap = run_network(spark, base, "forecast")
     moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
              for r in transit.forecast_matrix(spark, base).where(F.col("file_name") == FILE).collect()}
-    legs, unassigned, placed = assign_forecast(net, moves)
-    return occupancy(net, cap, legs), unassigned, placed
+    legs, *rest = assign_forecast(net, moves)
+    return occupancy(net, cap, legs), *rest
 
 
 @pytest.fixture(scope="module")
 def actual(spark, base):
     net, cap = run_network(spark, base, "actual")
     moves = [r.asDict() for r in transit.od_matrix_sites(spark, base).collect()]
-    legs, unassigned, placed = assign_actual(net, moves)
-    return occupancy(net, cap, legs), unassigned, placed
+    legs, *rest = assign_actual(net, moves)
+    return occupancy(net, cap, legs), *rest
 
 
 def observed_run(spark, base):
@@ -314,7 +321,7 @@ def observed_run(spark, base):
     cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, base, cfg).collect()}
     net = Network(paths, variants, freq)
     moves = [r.asDict() for r in transit.od_matrix_sites(spark, base, cfg).collect()]
-    legs, _, _ = assign_actual(net, moves)
+    legs, *_ = assign_actual(net, moves)
     return occupancy(net, cap, legs)
 
 
@@ -330,8 +337,9 @@ def same_segments(got_df, want_rows) -> list:
 def test_tables_exercise_both_passes(base, forecast, actual):
     if not base.endswith("sf0.01"):
         pytest.skip("the odd-row tables need not exercise every branch")
-    for _, unassigned, placed in (forecast, actual):
+    for _, unassigned, placed, _ in (forecast, actual):
         assert placed[1] > 0 and placed[2] > 0 and unassigned
+    assert {rule for rule, _ in actual[3].values()} >= {"exact", "stop", "site", "recorded"}
 
 
 def test_forecast_occupancy_matches_brute_force(spark, base, forecast):
@@ -344,6 +352,22 @@ def test_forecast_unassigned_moves_match_brute_force(spark, base, forecast):
     assert got == forecast[1]
 
 
+def same_legs(rows, move_columns, tag, on, off, carried) -> bool:
+    """Whether each move has the expected legs, and each leg its pass or rule."""
+    got = {(tuple(r[c] for c in move_columns), r[tag], r.trip_id, r[on], r[off]): r.corr_cnt for r in rows}
+    want = {(move, why, *leg[:3]): leg[3] for move, (why, legs) in carried.items() for leg in legs}
+    return len(got) == len(rows) and got == pytest.approx(want)
+
+
+def test_forecast_legs_match_brute_force(spark, base, forecast):
+    rows = run.forecast_legs(spark, base).where(F.col("file_name") == FILE).collect()
+    assert same_legs(rows, ["file_name", "site_id_on", "site_id_off"], "pass", "stop_sequence_on", "stop_sequence_off", forecast[3])
+
+
+def test_actual_legs_match_brute_force(spark, base, actual):
+    assert same_legs(run.actual_legs(spark, base).collect(), MOVE_COLUMNS, "rule", "leg_on", "leg_off", actual[3])
+
+
 def test_actual_occupancy_matches_brute_force(spark, base, actual):
     assert same_segments(run.actual_trips_occupancy(spark, base), actual[0]) == []
 
@@ -355,7 +379,7 @@ def test_actual_unassigned_moves_match_brute_force(spark, base, actual):
 
 
 def test_forecast_summary_matches_brute_force(spark, base, forecast):
-    segments, unassigned, placed = forecast
+    segments, unassigned, placed, _ = forecast
     moves = {(r.file_name, r.site_id_on, r.site_id_off): r.cnt
              for r in transit.forecast_matrix(spark, base).where(F.col("file_name") == FILE).collect()}
     want = {"demand": sum(moves.values()), "pass1": placed[1], "pass2": placed[2],
@@ -378,3 +402,29 @@ def test_crowded_segments_are_the_top_of_the_recomputed_table(spark, base, forec
     want = [(s["trip_id"], s["stop_sequence_on"]) for s in rated[:20]]
     got = [(r.trip_id, r.stop_sequence_on) for r in run.crowded_segments(spark, base, ONE_FILE).collect()]
     assert got == want
+
+
+def test_timetable_change_matches_brute_force(spark, base):
+    weeks = {"before": ("2024-03-04", "2024-03-10"), "after": ("2024-03-11", "2024-03-17")}
+    t = Tables(spark, base)
+    sites = {r.stop_id: r.site_id for r in transit.run_stops(t, DEFAULT_RUN).collect()}
+    moves = defaultdict(float)
+    week = RunConfig(span_end=weeks["before"][1])
+    for r in transit.od_matrix_mean(spark, base, week).collect():
+        if r.stop_id_on in sites and r.stop_id_off in sites:
+            moves["", sites[r.stop_id_on], sites[r.stop_id_off]] += r.cnt
+    want = defaultdict(dict)
+    for name, (first, last) in weeks.items():
+        cfg = RunConfig(span_end=weeks["before"][1], network_ranges=((first, last, "all"),), network_date=last)
+        paths = [{**r.asDict(), "site_id": sites.get(r.stop_id, -r.stop_id)} for r in transit.trip_stop_paths(spark, base, cfg).collect()]
+        variants = {r.trip_id: r.variant_name for r in transit.select_routes(spark, base, cfg).collect()}
+        freq = {r.trip_id: r.num_of_trips for r in run.build_network(t, cfg, "actual").frequency.collect()}
+        cap = {r.trip_id: r.capacity for r in transit.trip_capacity(spark, base, cfg).collect()}
+        net = Network(paths, variants, freq)
+        for s in occupancy(net, cap, assign_forecast(net, moves)[0]):
+            want[s["site_id_on"], s["site_id_off"]][name] = [s[f"stage_{c}"] for c in ("volume", "capacity", "voc")]
+    got = {(r.site_id_on, r.site_id_off): list(r[2:]) for r in run.timetable_change_impact(spark, base).collect()}
+    assert got.keys() == want.keys()
+    for pair, sides in want.items():
+        expected = [*sides.get("before", [None] * 3), *sides.get("after", [None] * 3)]
+        assert all(map(close, got[pair], expected)), (pair, got[pair], expected)

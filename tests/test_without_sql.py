@@ -62,17 +62,21 @@ def test_approximate_wait_quantiles_within_rank_bound(spark, sf001):
 def test_load_model_laws_on_the_tables(spark, sf0001, mode):
     result = run.run_load_model(spark, sf0001, mode=mode)
     occ = result.trips_occupancy
-    info = {r.key: float(r.value.replace(",", "")) for r in result.info.collect()
-            if r.key in ("demand", "pass1", "pass2", "unassigned")}
-    assert abs(info["demand"] - info["pass1"] - info["pass2"] - info["unassigned"]) < 0.03
-    per_trip = occ.groupBy("trip_id").agg(F.sum("trip_in").alias("i"), F.sum("trip_out").alias("o"))
+    by = ["file_name"] if mode == "forecast" else []
+    infos = defaultdict(dict)
+    for r in result.info.where(F.col("key").isin("demand", "pass1", "pass2", "unassigned")).collect():
+        infos[tuple(r[c] for c in by)][r.key] = float(r.value.replace(",", ""))
+    assert len(infos) == (3 if by else 1)
+    for info in infos.values():
+        assert abs(info["demand"] - info["pass1"] - info["pass2"] - info["unassigned"]) < 0.03
+    per_trip = occ.groupBy(*by, "trip_id").agg(F.sum("trip_in").alias("i"), F.sum("trip_out").alias("o"))
     assert per_trip.where(F.abs(F.col("i") - F.col("o")) > 1e-6).count() == 0
     assert occ.where(F.col("trip_volume") < 0).count() == 0
-    last = (occ.groupBy("trip_id").agg(F.max_by(F.struct("trip_volume", "trip_out"),
+    last = (occ.groupBy(*by, "trip_id").agg(F.max_by(F.struct("trip_volume", "trip_out"),
                                                  "stop_sequence_on").alias("l"))
             .where(F.abs(F.col("l.trip_volume") - F.col("l.trip_out")) > 0.011))
     assert last.count() == 0
-    keys = ["trip_id", "stop_sequence_on"]
+    keys = [*by, "trip_id", "stop_sequence_on"]
     assert occ.groupBy(*keys).count().where(F.col("count") > 1).count() == 0
 
 
