@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from farebox.session import stored
@@ -160,3 +160,33 @@ def wait_quantiles(valid: DataFrame, probabilities: Sequence[float] = (0.5, 0.9,
     entries = [F.struct(F.lit(p).alias("p"), F.col("est")[i].cast("bigint").alias("wait_days_est"))
                for i, p in enumerate(probs)]
     return row.select(F.inline(F.array(*entries)))
+
+
+VISIT_ORDER = ["appointment_day", "scheduled_day", "appointment_id"]
+
+
+def single_bookings(clean: DataFrame) -> DataFrame:
+    """Each booking once; rows with the same ``appointment_id`` are copies."""
+    return clean.dropDuplicates(["appointment_id"])
+
+
+def with_visit_numbers(bookings: DataFrame) -> DataFrame:
+    """Bookings with ``visit_number``, counted from 1 for each patient in order of appointment.
+
+    Bookings are sorted across tasks by patient and time, numbered within each task, and raised by what
+    the patient has in the tasks before. So even a patient with a large share of all rows is split.
+    """
+    dealt = stored(bookings.repartitionByRange("patient_id", *VISIT_ORDER).withColumn("part", F.spark_partition_id()), "visits")
+    part = ["patient_id", "part"]
+    before = Window.partitionBy("patient_id").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = dealt.groupBy(*part).count().select(*part, F.coalesce(F.sum("count").over(before), F.lit(0)).alias("earlier"))
+    number = F.row_number().over(Window.partitionBy(*part).orderBy(*VISIT_ORDER)) + F.col("earlier")
+    return dealt.join(earlier, part).withColumn("visit_number", number.cast("int")).drop("part", "earlier")
+
+
+def absence_by_visit_number(clean: DataFrame) -> DataFrame:
+    """Bookings and missed bookings by whether they are the patient's first, second, third or a later one."""
+    return (with_visit_numbers(single_bookings(clean).select("patient_id", *VISIT_ORDER, "is_absence"))
+            .groupBy("visit_number")
+            .agg(F.count(F.lit(1)).alias("bookings"), F.count_if(F.col("is_absence") == MISSED).alias("missed"))
+            .withColumn("missed_pct", F.col("missed") / F.col("bookings") * 100.0))

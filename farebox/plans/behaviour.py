@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators import attendance as att
 from farebox.operators import profiling, retention
+from farebox.operators.attendance_model import missed_probability
 from farebox.sources.tables import Tables
 
 OVER_10 = 10
@@ -140,6 +141,16 @@ def ever_absent_cohort(spark: SparkSession, base: str) -> DataFrame:
     return att.ever_absent_cohort(_clean(spark, base), 2)
 
 
+def absence_rate_by_visit_ordinal(spark: SparkSession, base: str) -> DataFrame:
+    """Percent missed of all patients' first, second, third and later bookings."""
+    return att.absence_by_visit_number(_clean(spark, base))
+
+
+def no_show_risk(spark: SparkSession, base: str, first_day: str = "2025-05-26") -> DataFrame:
+    """Chance that each booking from ``first_day`` on is missed, learned from the bookings before."""
+    return missed_probability(_clean(spark, base), first_day)
+
+
 # --- invoices --------------------------------------------------------------------------------
 
 def _lines(spark: SparkSession, base: str) -> DataFrame:

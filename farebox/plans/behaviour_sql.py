@@ -206,6 +206,18 @@ SELECT period_id, Country AS country, count(DISTINCT CustomerID) AS customers,
 FROM ({LINES}) GROUP BY ALL
 """
 
+ABSENCE_RATE_BY_VISIT_ORDINAL_SQL = f"""
+WITH bookings AS (SELECT * FROM ({CLEAN}) QUALIFY row_number() OVER (PARTITION BY appointment_id) = 1),
+numbered AS (
+    SELECT is_absence, CAST(row_number() OVER (
+        PARTITION BY patient_id ORDER BY appointment_day, scheduled_day, appointment_id) AS INTEGER) AS visit_number
+    FROM bookings
+)
+SELECT visit_number, count(*) AS bookings, count(*) FILTER (is_absence = 'Yes') AS missed,
+       missed / bookings * 100 AS missed_pct
+FROM numbered GROUP BY visit_number
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query of this module, keyed by job name."""
