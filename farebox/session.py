@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import functools
 import logging
 import tempfile
 import uuid
+from collections.abc import Callable
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -79,13 +82,52 @@ def fresh_dir(spark: SparkSession, purpose: str) -> str:
     return f"{work_root(spark)}/farebox/{purpose}/{uuid.uuid4().hex}"
 
 
+# Lets Spark remove the shuffle files of a query when it ends.
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Folders that the innermost running function under ``keeps_result_only`` wrote.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` written as Parquet to the shared work folder and read back.
 
     Cuts the lineage on storage that outlives executors. Unlike a checkpoint,
     the result carries no partitioning, so a later join shuffles both sides
-    and adaptive execution can split a hot key.
+    and adaptive execution can split a hot key. Shuffle files of the write go when it ends.
     """
-    path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = fresh_dir(spark, purpose)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    written = _written.get()
+    if written is not None:
+        written.append(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+def keeps_result_only(purpose: str) -> Callable[[Callable[..., DataFrame]], Callable[..., DataFrame]]:
+    """Has a function store its result and remove the tables that it stored on the way there."""
+
+    def decorate(function: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+        @functools.wraps(function)
+        def run(*args, **kwargs) -> DataFrame:
+            mine: list[str] = []
+            token = _written.set(mine)
+            try:
+                result = function(*args, **kwargs)
+            finally:
+                _written.reset(token)
+            result = stored(result, purpose)
+            context = result.sparkSession.sparkContext
+            for folder in mine:
+                path = context._jvm.org.apache.hadoop.fs.Path(folder)
+                path.getFileSystem(context._jsc.hadoopConfiguration()).delete(path, True)
+            return result
+
+        return run
+
+    return decorate
