@@ -6,7 +6,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.session import stored
+from farebox.session import keeps_result_only, stored
 
 # A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -37,6 +37,7 @@ def in_id_ranges(docs: DataFrame) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="id_key", outputCol="range").transform(docs).drop("id_key")
 
 
+@keeps_result_only("components")
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (longs ``a`` and ``b``): ``node`` and ``component``, its smallest node.
 

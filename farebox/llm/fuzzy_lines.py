@@ -24,6 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import components, documents, stored
+from farebox.session import keeps_result_only
 
 SHINGLE = 8
 SKETCH = 8
@@ -63,6 +64,7 @@ def _lines(docs: DataFrame) -> DataFrame:
             .where(F.length("line") >= LEAST_CHARS).withColumn("line_key", F.xxhash64("line")))
 
 
+@keeps_result_only("lines")
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links between different lines: their hashes ``a`` and ``b``."""
     hashes = _lines(docs).select("line_key", _shingles(F.col("line")).alias("members")).select(
@@ -72,11 +74,12 @@ def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     # Counted and joined back, so that a band of very many lines is folded before the shuffle.
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("n_lines")).where("n_lines > 1"), "lines")
     met = stored(banded.join(shared, "band"), "lines")
-    links = _verified(stored(_with_hubs(met, signed), "lines"), docs, lines)
-    joined = stored(components(links), "lines")
-    return links.unionAll(_verified(stored(_apart(met, signed, joined), "lines"), docs, lines))
+    links = _verified(_with_hubs(met, signed), docs, lines)
+    joined = components(links)
+    return links.unionAll(_verified(_apart(met, signed, joined), docs, lines))
 
 
+@keeps_result_only("lines")
 def _with_hubs(met: DataFrame, signed: DataFrame) -> DataFrame:
     """Pairs of each line with the hub of each of its bands, the line there that meets most others.
 
@@ -90,6 +93,7 @@ def _with_hubs(met: DataFrame, signed: DataFrame) -> DataFrame:
     return pairs.join(_side(signed, "a"), "a").join(_side(signed, "b"), "b").where(_alike()).select("a", "b")
 
 
+@keeps_result_only("lines")
 def _apart(met: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFrame:
     """All pairs of lines that meet in a band and are in different components."""
     placed = stored(met.join(joined, F.col("line_key") == F.col("node"), "left").select(
@@ -103,6 +107,7 @@ def _apart(met: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFrame:
     return first.join(second, ["band", "block_a", "block_b"]).where((F.col("of_a") < F.col("of_b")) & _alike()).select("a", "b").distinct()
 
 
+@keeps_result_only("lines")
 def _verified(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
     # The texts of the lines that met, each from the first document that holds it.
@@ -119,6 +124,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
     return sets.where(F.col("shared") >= SIMILARITY * (F.col("n_x") + F.col("n_y") - F.col("shared"))).select("a", "b")
 
 
+@keeps_result_only("lines")
 def repeated_lines(docs: DataFrame) -> DataFrame:
     """Lines to remove: ``doc_id`` and the positions ``line_nos``, for documents that have any.
 
@@ -126,7 +132,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     lines = stored(_lines(docs).select("doc_id", "line_no", "line_key").distinct(), "lines")
-    joined = stored(components(similar_lines(docs, lines)), "lines")
+    joined = components(similar_lines(docs, lines))
     named = stored(lines.join(joined, F.col("line_key") == F.col("node"), "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_key").alias("of")), "lines")
     groups = stored(named.groupBy("of").agg(F.min(F.struct("doc_id", "line_no")).alias("stays"), F.count("*").alias("n"))
@@ -137,7 +143,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     """``docs`` without repeated lines; all other columns stay, and so does every document."""
-    extra = stored(repeated_lines(docs), "lines")
+    extra = repeated_lines(docs)
     rows = docs.select("doc_id", F.struct(*docs.columns).alias("row")).join(extra, "doc_id", "left")
     kept = F.filter(F.split("row.text", "\n"), lambda line, place: ~F.array_contains("line_nos", place))
     text = F.when(F.col("line_nos").isNull(), F.col("row.text")).otherwise(F.array_join(kept, "\n"))
@@ -148,7 +154,7 @@ def document_lines(spark: SparkSession, base: str) -> DataFrame:
     """How many lines every document has, and which of them repeat a line that stays elsewhere."""
     docs = documents(spark, base)
     counts = docs.select("doc_id", F.when(F.length("text") > 0, F.size(F.split("text", "\n"))).otherwise(0).alias("n_lines"))
-    extra = stored(repeated_lines(docs), "lines")
+    extra = repeated_lines(docs)
     removed = F.coalesce("line_nos", F.array().cast("array<int>"))
     return counts.join(extra, "doc_id", "left").select(
         "doc_id", "n_lines", F.size(removed).alias("n_removed"), removed.alias("removed_lines"))

@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 from farebox.llm.common import components, documents, stored
 from farebox.llm.tokens import small_slices
 from farebox.llm.words import HASHED_BYTES, mixed, shingles, word_hashes
+from farebox.session import keeps_result_only
 
 COUNTERS_BITS = 20  # shingles are counted in so many bits' worth of shared counters
 PARTS = 64          # a set's profile counts its shingles in so many parts of the hash range
@@ -115,6 +116,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
+@keeps_result_only("similar-documents")
 def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> DataFrame:
     """Every row of ``docs`` with its set size and the component of documents it is linked to.
 
@@ -126,11 +128,11 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
     found = stored(shingle_sets(docs, words, percent, common_shingles(docs, words)), "ngrams")
     key = ["set_key", "n_shingles"]
-    distinct = stored(found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key)
-                      .agg(F.min("doc_id").alias("set_id"), F.first("prefix").alias("prefix"), F.first("profile").alias("profile")), "ngrams")
+    distinct = found.where("n_shingles > 0 AND doc_id IS NOT NULL").groupBy(*key).agg(
+        F.min("doc_id").alias("set_id"), F.first("prefix").alias("prefix"), F.first("profile").alias("profile"))
     # One row for each group of sets with equal prefix and size; its smallest set leads it.
     group = Window.partitionBy("group_key", "n_shingles").orderBy("set_id")
-    members = distinct.select("set_id", "n_shingles", F.xxhash64("prefix").alias("group_key"), "prefix", "profile")
+    members = distinct.withColumn("group_key", F.xxhash64("prefix"))
     members = stored(members.withColumns({"group_id": F.first("set_id").over(group), "before": F.lag("set_id").over(group)}), "ngrams")
     prefixes = members.where("before IS NULL").select("group_id", "n_shingles", F.explode("prefix").alias("shingle"))
     # Counted and joined back, so that a shingle of very many groups is folded before the shuffle.
@@ -144,14 +146,14 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     texts = docs.join(compared, F.col("doc_id") == F.col("set_id")).select("set_id", "text")
     sets = stored(whole_sets(texts, words), "ngrams")
     links = stored(_verified(nearby, sets, percent), "ngrams")
-    joined = stored(components(links), "ngrams")
+    joined = components(links)
 
     rows = stored(_apart(members, shared, joined), "ngrams")
     pairs = stored(_pairs(rows.where(F.col("n_sets") < CROWD), percent), "ngrams")
     links = links.unionAll(stored(_verified(pairs, sets, percent), "ngrams")).unionAll(
         stored(_links_in_blocks(rows.where(F.col("n_sets") >= CROWD), sets, percent), "ngrams"))
-    joined = stored(components(links), "ngrams")
-    named = distinct.join(joined, F.col("set_id") == F.col("node"), "left").select(
+    joined = components(links)
+    named = members.join(joined, F.col("set_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "set_id").alias("component_id"))
     return found.select("doc_id", *key).join(stored(named, "ngrams"), key, "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
