@@ -9,43 +9,46 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from farebox.functions.calendar import DateLike, to_date
 from farebox.operators.ridership import missing_days, require_complete_days
 
-# Java charset names for the CSV reader. Latin-1 is ISO-8859-1. Forecast
-# files are written in windows-1251, which Spark reads only with
-# spark.sql.legacy.javaCharsets=true (set by farebox.session.build_session).
+# Java charset names. Latin-1 is ISO-8859-1. Forecast files are written in windows-1251, which Spark
+# reads only with spark.sql.legacy.javaCharsets=true (set by farebox.session.build_session).
 LATIN1 = "ISO-8859-1"
 CYRILLIC = "windows-1251"
+MALFORMED = "malformed_line"
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType, encoding: str = "UTF-8",
              sep: str = ",") -> DataFrame:
-    """A headered CSV extract with a declared schema; malformed values become null."""
-    return (spark.read.schema(schema).option("header", True).option("encoding", encoding)
-            .option("sep", sep).option("mode", "PERMISSIVE").csv(path))
+    """A headered CSV extract with a declared schema.
+
+    A line with values that don't fit the schema, or with too few or many, stands whole in ``malformed_line``,
+    which is null for all others; what could be read of it is in its columns.
+    """
+    with_malformed = StructType([*schema.fields, StructField(MALFORMED, StringType())])
+    return (spark.read.schema(with_malformed).option("header", True).option("encoding", encoding)
+            .option("sep", sep).option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", MALFORMED).csv(path))
 
 
 def read_forecast_lines(spark: SparkSession, path: str, encoding: str = CYRILLIC) -> DataFrame:
-    """Raw lines of forecast matrix files as ``file_name, line_no, line``.
+    """Raw lines of forecast matrix files as ``file_name, line_no, line``, numbered from 1 in each file.
 
-    The files are read as single-column CSV with quoting off and a separator
-    that text never contains, so each physical line arrives whole in any
-    charset the CSV reader knows; blank lines are skipped by the reader.
-    ``line_no`` increases with the position in the file (it is not dense).
+    Large files are read in blocks by several tasks. The lines of each block are counted first,
+    which gives the number that its first line has in the file.
     Parse the result with :func:`farebox.operators.demand.parse_forecast_lines`.
     """
-    raw = (spark.read.schema("line string").option("header", False)
-           .option("encoding", encoding).option("sep", "\u0001").option("quote", "")
-           .option("escape", "").option("comment", "\u0000")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    return raw.select(F.input_file_name().alias("file_name"),
-                      F.monotonically_increasing_id().alias("line_no"), "line")
+    rows = spark.read.text(path).select(
+        F.col("_metadata.file_path").alias("file_name"), F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("row"), F.decode(F.col("value").cast("binary"), encoding).alias("line"))
+    blocks = rows.groupBy("file_name", "block").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("lines"))
+    before = Window.partitionBy("file_name").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    starts = blocks.select("file_name", "block", (F.coalesce(F.sum("lines").over(before), F.lit(0)) - F.col("first") + 1).alias("shift"))
+    return rows.join(starts, ["file_name", "block"]).select("file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line")
 
 
 def read_daily(spark: SparkSession, path: str, schema: StructType, dates: Sequence[DateLike],
