@@ -54,6 +54,7 @@ def parser() -> argparse.ArgumentParser:
                         "(default: actual, or the forecast file)")
     p.add_argument("--mode", choices=run.MODES, default="forecast")
     p.add_argument("--forecast-file", default=None, help="forecast matrix to assign (default: each file)")
+    p.add_argument("--forecast-path", default=None, help="matrix files to read instead of the table forecast_lines")
     p.add_argument("--schedule", choices=run.SCHEDULES, default=DEFAULT_RUN.schedule)
     p.add_argument("--start", default=DEFAULT_RUN.span_start, help="first service date")
     p.add_argument("--end", default=DEFAULT_RUN.span_end, help="last service date")
@@ -83,7 +84,8 @@ def config(args: argparse.Namespace) -> RunConfig:
                      exclude_trips=tuple(args.exclude_trips),
                      observed_start=args.observed_start or args.start,
                      observed_end=args.observed_end or args.end, today=args.today,
-                     od_agg=args.od_agg, schedule=args.schedule, forecast_file=args.forecast_file)
+                     od_agg=args.od_agg, schedule=args.schedule, forecast_file=args.forecast_file,
+                     forecast_path=args.forecast_path)
 
 
 def main(argv: Sequence[str] | None = None) -> None:

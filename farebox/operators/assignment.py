@@ -195,19 +195,22 @@ def _combine(moves: DataFrame, key: list[str], pass1: DataFrame, pass2: DataFram
 
 def assign_forecast(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
                     move_key: Sequence[str] = FORECAST_MOVE_KEY,
-                    through_cost: str = "hops") -> Assignment:
+                    through_cost: str = "hops", closed: str | None = None) -> Assignment:
     """Both passes for a site-level matrix; any route may serve a move.
 
+    ``closed`` names a column of ``move_key`` with a route that may not serve the move.
+
     Returns the assigned legs (one row per move and trip leg, with the pass
     that placed it), the unassigned moves with their reason, and the moves
     tagged with the pass that placed them (null when unassigned).
     """
     key = list(move_key)
-    pass1 = materialize(
-        allocate_by_frequency(direct_candidates(moves, paths, key), frequency, key))
+    allowed = F.col("route_id") != F.col(closed) if closed else F.lit(True)
+    pass1 = materialize(allocate_by_frequency(
+        direct_candidates(moves, paths, key).where(allowed), frequency, key))
     residual = residual_moves(moves, pass1, key)
     chosen = materialize(shortest_through_link(
-        through_candidates(residual.drop("reason"), paths, key), key, through_cost))
+        through_candidates(residual.drop("reason"), paths, key).where(allowed), key, through_cost))
     pass2 = allocate_by_variant(split_through_legs(chosen, paths), frequency, key)
     return _combine(moves, key, pass1, pass2, residual, chosen)
 

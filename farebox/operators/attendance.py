@@ -140,6 +140,32 @@ def reminder_effect(clean: DataFrame) -> DataFrame:
             .groupBy("cohort", "sms_received", "is_absence").agg(F.sum("rows").alias("rows")))
 
 
+def reminder_effect_at_equal_wait(clean: DataFrame) -> DataFrame:
+    """Missed bookings with and without a text reminder, compared only between bookings that waited equally long.
+
+    Reminders mostly go to long waits, which are missed more often anyway. So each wait's unreminded
+    bookings weigh as much as its reminded ones. Waits that have only one kind are left out, and so are
+    bookings made after their day. Cohorts are those of :func:`reminder_effect`, judged over all bookings.
+    """
+    bookings = single_bookings(clean)
+    cells = with_waits(bookings).where("wait_days >= 0 AND sms_received IN (0, 1)").groupBy(
+        "patient_id", "wait_days", "sms_received").agg(
+            F.count(F.lit(1)).alias("rows"), F.count_if(F.col("is_absence") == MISSED).alias("missed_rows"))
+    labels = F.array(F.lit("all"), *[F.when((F.col("missed") >= 1) & (F.col("app_count") >= n), F.lit(name))
+                                     for name, n in COHORT_MIN_VISITS])
+    sides = [F.sum(F.when(F.col("sms_received") == sms, F.col(c))).alias(f"{name}_{c}")
+             for sms, name in ((1, "with"), (0, "without")) for c in ("rows", "missed_rows")]
+    waits = (cells.join(patient_misses(bookings), "patient_id")
+             .select(F.explode(F.array_compact(labels)).alias("cohort"), "wait_days", "sms_received", "rows", "missed_rows")
+             .groupBy("cohort", "wait_days").agg(*sides).where("with_rows > 0 AND without_rows > 0"))
+    expected = F.sum(F.col("with_rows") * F.col("without_missed_rows") / F.col("without_rows"))
+    return (waits.groupBy("cohort").agg(
+        F.sum("with_rows").alias("reminded"),
+        (F.sum("with_missed_rows") / F.sum("with_rows") * 100.0).alias("reminded_missed_pct"),
+        (expected / F.sum("with_rows") * 100.0).alias("unreminded_missed_pct"))
+        .withColumn("effect", F.col("reminded_missed_pct") - F.col("unreminded_missed_pct")))
+
+
 def waiting_time_effect(valid: DataFrame) -> DataFrame:
     """Bookings by days waited and by wait bucket, with attendance."""
     rows = valid.select(F.col("wait_days").cast("string").alias("wait"),

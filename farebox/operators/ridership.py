@@ -96,6 +96,27 @@ def wrong_platform_boardings(onoff: DataFrame, expected_stops: DataFrame,
             .agg(F.sum("rows").alias("rows"), F.sum("passengers").alias("passengers")))
 
 
+def bunching_extra_wait(arrivals: DataFrame) -> DataFrame:
+    """Waits at the first stop by trip and hour: as they are, and as they would be with even gaps.
+
+    Passengers who come at a steady rate meet long gaps more often than short ones, so uneven gaps make them
+    wait longer on average. A gap counts for the hour of the departure that ends it. A repeated row is one
+    departure. Gaps are sought within a trip's day, which holds few runs.
+    """
+    run = ["service_date", "route_id", "trip_id"]
+    left = (arrivals.where((F.col("stop_sequence") == 1) & F.col("arrival_time").isNotNull())
+            .select(*run, "grafic", "trip_num", "arrival_time").distinct())
+    previous = F.lag("arrival_time").over(Window.partitionBy(*run).orderBy("arrival_time"))
+    minutes = F.timestamp_diff("MICROSECOND", previous, F.col("arrival_time")) / F.lit(60_000_000.0)
+    gaps = left.withColumn("gap", minutes).where(F.col("gap").isNotNull())
+    total, squares = F.sum("gap"), F.sum(F.col("gap") * F.col("gap"))
+    even = total / F.count("gap") / 2
+    mean = F.coalesce(F.try_divide(squares, 2 * total), F.lit(0.0))
+    return (gaps.groupBy("route_id", "trip_id", F.hour("arrival_time").alias("hour"))
+            .agg(F.count("gap").alias("gaps"), even.alias("even_wait"), mean.alias("mean_wait"))
+            .withColumn("extra_wait", F.greatest(F.col("mean_wait") - F.col("even_wait"), F.lit(0.0))))
+
+
 def missing_days(spark: SparkSession, datasets: dict[str, DataFrame],
                  dates: Sequence[DateLike]) -> DataFrame:
     """Requested service dates with no row in each named dataset."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from farebox.operators import attendance as att
 from farebox.operators import profiling, retention
 from farebox.operators.attendance_model import missed_probability
+from farebox.operators.returns import returns_by_purchase
 from farebox.sources.tables import Tables
 
 OVER_10 = 10
@@ -136,6 +137,11 @@ def reminder_effect(spark: SparkSession, base: str) -> DataFrame:
     return att.reminder_effect(_clean(spark, base))
 
 
+def reminder_effect_at_equal_wait(spark: SparkSession, base: str) -> DataFrame:
+    """Whether text reminders lower missed bookings once bookings with equal waits are compared."""
+    return att.reminder_effect_at_equal_wait(_clean(spark, base))
+
+
 def ever_absent_cohort(spark: SparkSession, base: str) -> DataFrame:
     """Patients with two or more bookings who missed at least one."""
     return att.ever_absent_cohort(_clean(spark, base), 2)
@@ -180,3 +186,8 @@ def monthly_active_customers(spark: SparkSession, base: str) -> DataFrame:
 def monthly_active_customers_approx(spark: SparkSession, base: str) -> DataFrame:
     """Estimated distinct customers per month from a sketch."""
     return retention.monthly_active_customers_approx(_lines(spark, base))
+
+
+def returns_by_purchase_month(spark: SparkSession, base: str) -> DataFrame:
+    """Which month's sales later came back, matching each returned piece to the latest purchase it can reverse."""
+    return returns_by_purchase(Tables(spark, base).invoices)

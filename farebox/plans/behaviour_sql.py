@@ -218,6 +218,28 @@ SELECT visit_number, count(*) AS bookings, count(*) FILTER (is_absence = 'Yes')
 FROM numbered GROUP BY visit_number
 """
 
+REMINDER_EFFECT_AT_EQUAL_WAIT_SQL = f"""
+WITH bookings AS (SELECT * FROM ({WAITS}) QUALIFY row_number() OVER (PARTITION BY appointment_id) = 1),
+judged AS (
+    SELECT *, count(*) OVER p AS n, count(*) FILTER (is_absence = 'Yes') OVER p AS m
+    FROM bookings WINDOW p AS (PARTITION BY patient_id)
+),
+members AS (
+    SELECT 'all' AS cohort, * FROM judged UNION ALL SELECT 'ever_absent', * FROM judged WHERE m > 0
+    UNION ALL SELECT 'ever_absent_2', * FROM judged WHERE m > 0 AND n >= 2
+    UNION ALL SELECT 'ever_absent_5', * FROM judged WHERE m > 0 AND n >= 5
+),
+waits AS (
+    SELECT cohort, wait_days, count(*) FILTER (sms_received = 1) AS r, count(*) FILTER (sms_received = 0) AS u,
+           count(*) FILTER (sms_received = 1 AND is_absence = 'Yes') AS rm,
+           count(*) FILTER (sms_received = 0 AND is_absence = 'Yes') AS um
+    FROM members WHERE wait_days >= 0 GROUP BY ALL HAVING r > 0 AND u > 0
+)
+SELECT cohort, CAST(sum(r) AS BIGINT) AS reminded, sum(rm) / sum(r) * 100 AS reminded_missed_pct,
+       sum(r * um / u) / sum(r) * 100 AS unreminded_missed_pct, reminded_missed_pct - unreminded_missed_pct AS effect
+FROM waits GROUP BY cohort
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query of this module, keyed by job name."""

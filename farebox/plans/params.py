@@ -21,6 +21,7 @@ class RunConfig:
     week, capped at ``today`` when given). ``network_date`` is the one date of the
     network reports, which show a single snapshot. ``forecast_file`` names the one
     forecast matrix to assign; without it every file is assigned, each on its own.
+    ``forecast_path`` names matrix files to read in place of the ``forecast_lines`` table.
     """
 
     span_start: str = "2024-03-04"
@@ -36,6 +37,7 @@ class RunConfig:
     od_agg: str = "mean"
     schedule: str = "planned"
     forecast_file: str | None = None
+    forecast_path: str | None = None
     demand_ranges: tuple[DateRange, ...] = ()
     network_ranges: tuple[DateRange, ...] = ()
     agency_groups: tuple[str, ...] = field(default=("partner_north", "partner_south"))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from farebox.functions.calendar import date_range, service_window
 from farebox.operators import assignment as asg
 from farebox.operators import demand, network, supply
+from farebox.operators.boarding import left_behind
 from farebox.operators.reach import fewest_rides
 from farebox.operators.ridership import missing_days, require_complete_days
 from farebox.plans import transit
@@ -128,7 +129,7 @@ def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
     paths, freq, idle = net.paths, net.frequency, net.unscheduled
     segments, by = network.trip_segments(paths), []
     if mode == "forecast":
-        moves = transit.forecast_moves(t)
+        moves = transit.forecast_moves(t, cfg.forecast_path)
         if cfg.forecast_file:
             moves = moves.where(F.col("file_name") == cfg.forecast_file)
         moves = materialize(moves)
@@ -344,3 +345,14 @@ def timetable_change_impact(spark: SparkSession, base: str, before: tuple[str, s
         sides.append(segments.groupBy(*pair).agg(
             *[F.first(f"stage_{c}").alias(f"{c}_{name}") for c in ("volume", "capacity", "voc")]))
     return sides[0].join(sides[1], pair, "full")
+
+
+def forecast_left_behind(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
+    """Forecast passengers who can't board because the vehicles are full, at each stop where any wait."""
+    result = run_load_model(spark, base, cfg, "forecast")
+    stops = result.trips_occupancy.select("file_name", "route_id", "trip_id", "trip_capacity",
+                                          F.col("stop_sequence_on").alias("stop_sequence"), F.col("site_id_on").alias("site_id"))
+    places = stops.groupBy("file_name", "trip_id").agg(F.max("trip_capacity").alias("trip_capacity"))
+    key = ["file_name", "trip_id", "stop_sequence"]
+    return left_behind(result.legs, places, ["file_name"]).join(stops.drop("trip_capacity"), key).select(
+        "file_name", "route_id", "trip_id", "stop_sequence", "site_id", "waiting", "boarded", "left_behind", "on_board")

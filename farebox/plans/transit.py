@@ -17,6 +17,7 @@ from farebox.operators import demand, links, network, ridership, supply
 from farebox.operators.versioning import snapshot
 from farebox.plans.params import DEFAULT_RUN, RunConfig
 from farebox.session import fresh_dir, materialize
+from farebox.sources.files import read_forecast_lines
 from farebox.sources.tables import Tables
 from farebox.streaming.ingest import ingest_arrivals
 
@@ -314,8 +315,13 @@ def forecast_line_quarantine(spark: SparkSession, base: str) -> DataFrame:
     return parsed_forecast(Tables(spark, base)).quarantine
 
 
-def forecast_moves(t: Tables) -> DataFrame:
-    return demand.forecast_matrix(parsed_forecast(t).data)
+def forecast_moves(t: Tables, path: str | None = None) -> DataFrame:
+    """Forecast passengers per file and site pair, from the table or from matrix files at ``path``."""
+    if path is None:
+        return demand.forecast_matrix(parsed_forecast(t).data)
+    lines = read_forecast_lines(t.spark, path)
+    own_name = F.element_at(F.split("file_name", "/"), -1)
+    return demand.forecast_matrix(demand.parse_forecast_lines(lines.withColumn("file_name", own_name)).data)
 
 
 def forecast_matrix(spark: SparkSession, base: str) -> DataFrame:
@@ -388,6 +394,11 @@ def stop_boardings_by_hour(spark: SparkSession, base: str) -> DataFrame:
     return ridership.stop_boardings_by_hour(distinct_onoff(Tables(spark, base)))
 
 
+def bunching_extra_wait(spark: SparkSession, base: str) -> DataFrame:
+    """How much longer passengers wait because vehicles leave in bunches, by trip and hour."""
+    return ridership.bunching_extra_wait(Tables(spark, base).arrivals)
+
+
 def through_move_share(spark: SparkSession, base: str) -> DataFrame:
     """Per route, passengers recorded continuing onto another trip of the route."""
     return ridership.through_move_share(distinct_onoff(Tables(spark, base)))

@@ -731,6 +731,21 @@ SELECT CAST(scenario_id AS BIGINT) AS scenario_id, s.description, s.scenario_id
 FROM ids LEFT JOIN scenarios s USING (scenario_id)
 """
 
+BUNCHING_EXTRA_WAIT_SQL = """
+WITH departures AS (
+    SELECT DISTINCT service_date, route_id, trip_id, grafic, trip_num, arrival_time FROM arrivals
+    WHERE stop_sequence = 1 AND arrival_time IS NOT NULL
+),
+gaps AS (
+    SELECT *, date_diff('microsecond', lag(arrival_time) OVER (
+        PARTITION BY service_date, route_id, trip_id ORDER BY arrival_time), arrival_time) / 6e7 AS gap
+    FROM departures
+)
+SELECT route_id, trip_id, CAST(hour(arrival_time) AS INTEGER) AS hour, count(gap) AS gaps, avg(gap) / 2 AS even_wait,
+       CASE WHEN sum(gap) > 0 THEN sum(gap * gap) / (2 * sum(gap)) ELSE 0 END AS mean_wait, mean_wait - even_wait AS extra_wait
+FROM gaps WHERE gap IS NOT NULL GROUP BY ALL
+"""
+
 
 def all_sql() -> dict[str, str]:
     """Every reference query of this module, keyed by job name."""
