@@ -11,7 +11,7 @@ from farebox.session import keeps_result_only, stored
 # A word is a longest run of characters other than ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 2_000    # documents in one range of ids, on average
-MOST_RANGES = 10_000
+MOST_RANGES = 100_000
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:

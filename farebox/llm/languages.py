@@ -120,7 +120,7 @@ def label_words(words: Words, model: Model) -> np.ndarray:
     order = np.argsort(-counts, kind="stable")
     first, counts = words.upto[:-1][order], counts[order]
     running = np.searchsorted(-counts, -np.arange(counts[0]), side="left")  # texts with more than t words
-    best, stay = np.zeros(n, np.int8), np.zeros(scores.shape, bool)
+    best, stay = np.zeros(n, np.int32), np.zeros(scores.shape, bool)
     total = scores[first[:running[0]]]
     last = np.zeros(len(first), np.int64)
     for t, m in enumerate(running):

@@ -61,7 +61,12 @@ class Blocks:
 
 
 def encode(ids: np.ndarray) -> bytes:
-    """Codes ids below 65,536: a header, the length and checksum of every block, and the blocks."""
+    """Codes ids below 65,536: a header, the length and checksum of every block, and the blocks.
+
+    Raises ValueError for larger ids.
+    """
+    if len(ids) and ids.max() >= CLASSES << CLASS_BITS:
+        raise ValueError(f"id {ids.max()} is too large")
     n = -(-len(ids) // BLOCK)
     table = np.zeros(n * BLOCK, np.int64)
     table[:len(ids)] = ids

@@ -58,10 +58,16 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str) -> None:
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """``doc_id``, ``ids`` (little-endian 32-bit) and ``n_tokens`` of every document, and its place.
+    """``doc_id``, ``ids`` (little-endian 32-bit), ``n_tokens`` and ``start`` of every document.
 
-    ``start_in_segment`` counts the ids before it in the segment that ``range`` and ``first_id`` name.
+    ``start`` counts the ids of all documents before it. The ids before each segment are known from the
+    sizes that the files list, so segments are decoded once and in any order.
     """
+    files = spark.read.parquet(path).withColumn("first_id", F.col("doc_ids")[0])
+    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
+    before = Window.orderBy("range", "first_id").rowsBetween(Window.unboundedPreceding, -1)
+    segments = files.select("range", "first_id", total.alias("n")).select(
+        "range", "first_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -74,24 +80,15 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
                     starts = ends[k:k + 500] - n
                     yield pa.RecordBatch.from_arrays(
                         [docs.slice(k, len(part)), pa.array([data[4 * s:4 * e] for s, e in zip(starts, starts + n, strict=True)], pa.binary()),
-                         pa.array(n), pa.array(starts), pa.array([batch.column("range")[row].as_py()] * len(part)),
-                         pa.array([docs[0].as_py()] * len(part))],
-                        ["doc_id", "ids", "n_tokens", "start_in_segment", "range", "first_id"])
+                         pa.array(n), pa.array(starts + batch.column("before")[row].as_py())], ["doc_id", "ids", "n_tokens", "start"])
 
-    return spark.read.parquet(path).mapInArrow(
-        read, "doc_id long, ids binary, n_tokens long, start_in_segment long, range double, first_id long")
+    placed = files.join(segments, ["range", "first_id"]).select("doc_ids", "counts", "coded", "before")
+    return placed.mapInArrow(read, "doc_id long, ids binary, n_tokens long, start long")
 
 
 def token_index(spark: SparkSession, path: str) -> DataFrame:
     """Where every document of a token file starts among all ids, how many it has, and their CRC-32."""
-    total = F.aggregate("counts", F.lit(0).cast("long"), lambda a, x: a + x)
-    before = Window.orderBy("range", "first_id").rowsBetween(Window.unboundedPreceding, -1)
-    segments = spark.read.parquet(path).select("range", F.col("doc_ids")[0].alias("first_id"), total.alias("n")).select(
-        "range", "first_id", F.coalesce(F.sum("n").over(before), F.lit(0)).alias("before"))
-    docs = read_token_files(spark, path).select(
-        "doc_id", "n_tokens", "start_in_segment", "range", "first_id", F.crc32("ids").alias("ids_crc32"))
-    return docs.join(segments, ["range", "first_id"]).select(
-        "doc_id", (F.col("before") + F.col("start_in_segment")).alias("start"), "n_tokens", "ids_crc32")
+    return read_token_files(spark, path).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def document_tokens(spark: SparkSession, base: str) -> DataFrame:

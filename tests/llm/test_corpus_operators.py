@@ -234,6 +234,16 @@ def test_languages_and_spans(spark, empty):
     assert languages.identify_languages(empty, model).count() == 0
 
 
+def test_many_languages_keep_their_names(spark):
+    # Made up for the test: 150 languages of one word each.
+    rng = np.random.default_rng(2)
+    words = ["".join(rng.choice(list("abcdefghijklmnopqrstuvwxyz"), 9)) for _ in range(150)]
+    rows = [(i, f"{word} " * 9, f"l{i:03}", None, 0, 1, "", "") for i, word in enumerate(words)]
+    table = spark.createDataFrame(rows, SCHEMA)
+    found = languages.identify_languages(table, languages.learn_languages(table)).collect()
+    assert {r["doc_id"]: r["lang_pred"] for r in found} == {i: f"l{i:03}" for i in range(150)}
+
+
 @pytest.mark.parametrize("n", [1, 2047, 2048, 2049, 9000])
 def test_range_coder_round_trip(n):
     rng = np.random.default_rng(n)
@@ -246,6 +256,11 @@ def test_range_coder_round_trip(n):
         range_coder.decode(bytes(damaged))
 
 
+def test_range_coder_refuses_ids_it_cannot_hold():
+    with pytest.raises(ValueError, match="65536"):
+        range_coder.encode(np.array([5, 65_536], np.uint32))
+
+
 @needs_vocabulary
 def test_token_files_and_packing(spark, docs, texts, empty, tmp_path):
     from tokenizers import Tokenizer
