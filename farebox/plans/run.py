@@ -114,17 +114,21 @@ def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast", stops: Data
 
 def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
                    mode: str = "forecast") -> LoadModelResult:
-    """The whole run for either mode and either schedule."""
+    """The whole run for either mode and either schedule, on the tables under ``base``."""
+    return run_on_tables(Tables(spark, base), cfg, mode)
+
+
+def run_on_tables(t: Tables, cfg: RunConfig = DEFAULT_RUN, mode: str = "forecast") -> LoadModelResult:
+    """The same on given tables."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
     if cfg.schedule not in SCHEDULES:
         raise ValueError(f"unknown schedule {cfg.schedule!r}")
-    t = Tables(spark, base)
     network.require_scenario(t.scenarios, t.trips, cfg.scenario_id, cfg.state_dates)
     if mode == "actual":
-        require_complete_days(missing_days(spark, {"onoff": t.onoff}, cfg.dates))
+        require_complete_days(missing_days(t.spark, {"onoff": t.onoff}, cfg.dates))
     if cfg.schedule == "observed":
-        require_complete_days(missing_days(spark, {"arrivals": t.arrivals}, cfg.observed_dates))
+        require_complete_days(missing_days(t.spark, {"arrivals": t.arrivals}, cfg.observed_dates))
     net = build_network(t, cfg, mode)
     paths, freq, idle = net.paths, net.frequency, net.unscheduled
     segments, by = network.trip_segments(paths), []
