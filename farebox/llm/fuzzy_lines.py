@@ -13,17 +13,23 @@ Pairs whose signatures agree are verified by their exact Jaccard similarity. A d
 union-find joins the links, and one line of each component stays: the first by document
 id and position.
 
-All steps are DataFrame functions.
+Shingles are hashed with numpy, many lines at a time; everything else is DataFrame functions.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from farebox.llm.common import components, documents, stored
+from farebox.llm.tokens import small_slices
+from farebox.llm.words import HASHED_BYTES, STEP, mixed
 from farebox.session import keeps_result_only
 
 SHINGLE = 8
@@ -32,13 +38,48 @@ LOWEST = 5
 AGREEING = 3       # hashes that two signatures must share
 SIMILARITY = 0.8
 BLOCK = 1_000      # lines of one band in a block, on average
-LEAST_CHARS = 20   # shorter lines, such as headings and blank ones, always stay
-
-
-def _shingles(line: Column) -> Column:
-    """The distinct hashes of the character shingles of a line."""
-    found = F.regexp_extract_all(F.lower(line), F.lit(rf"(?s)(?=(.{{{SHINGLE}}}))"), F.lit(1))
-    return F.array_distinct(F.transform(found, lambda s: F.xxhash64(s)))
+LETTER = r"\p{L}"   # lines without one, such as blank ones and rules, always stay
+
+
+def line_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
+    """The distinct hashes of the character shingles of each line, sorted. A shorter line is one shingle."""
+    gap = "\0" * (SHINGLE - 1)
+    lower = pc.utf8_lower(lines)
+    codes = np.frombuffer((gap.join(lower.to_pylist()) + gap).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    sizes = pc.utf8_length(lower).to_numpy(zero_copy_only=False)
+    starts = np.cumsum(sizes + len(gap)) - sizes - len(gap)
+    n = len(codes) - len(gap)
+    total = np.zeros(n, np.uint64)
+    for k in range(SHINGLE):
+        total = total * STEP + codes[k:k + n]
+    total = mixed(total)
+    for start, size in zip(starts, sizes, strict=True):
+        yield np.unique(total[start:start + max(1, size - len(gap))])
+
+
+def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The number of shingles and the signature of each line."""
+    for batch in small_slices(batches, "line", HASHED_BYTES):
+        sets = list(line_shingles(batch.column("line")))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("line_key"), pa.array([len(s) for s in sets], pa.int32()),
+             pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))], ["line_key", "n_shingles", "signature"])
+
+
+def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The pairs whose lines ``x`` and ``y`` have similar enough sets of shingles."""
+    for batch in small_slices(batches, "x", HASHED_BYTES):
+        sides = []
+        for column in ("x", "y"):  # a line that stands in many pairs is hashed once
+            lines = batch.column(column).dictionary_encode()
+            sets = list(line_shingles(lines.dictionary))
+            sides.append([sets[i] for i in lines.indices.to_pylist()])
+        keep = []
+        for x, y in zip(*sides, strict=True):
+            both = np.sort(np.concatenate([x, y]))
+            shared = int((both[1:] == both[:-1]).sum())
+            keep.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
+        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
 
 def _bands(signature: Column) -> Column:
@@ -59,16 +100,15 @@ def _side(rows: DataFrame, name: str) -> DataFrame:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    """Each line long enough to be compared, with its document, position and hash."""
+    """Each line with a letter, with its document, position and hash."""
     return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .where(F.length("line") >= LEAST_CHARS).withColumn("line_key", F.xxhash64("line")))
+            .where(F.col("line").rlike(LETTER)).withColumn("line_key", F.xxhash64("line")))
 
 
 @keeps_result_only("lines")
 def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
     """Links between different lines: their hashes ``a`` and ``b``."""
-    hashes = _lines(docs).select("line_key", _shingles(F.col("line")).alias("members")).select(
-        "line_key", F.size("members").alias("n_shingles"), F.slice(F.sort_array("members"), 1, SKETCH).alias("signature"))
+    hashes = _lines(docs).select("line_key", "line").mapInArrow(_signed, "line_key long, n_shingles int, signature array<long>")
     signed = stored(hashes.dropDuplicates(["line_key"]), "lines")
     banded = signed.select("line_key", F.explode(_bands(F.col("signature"))).alias("band"))
     # Counted and joined back, so that a band of very many lines is folded before the shuffle.
@@ -119,9 +159,7 @@ def _verified(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
     # Texts are joined, not sets, which take many times the room.
     both = (pairs.join(texts.withColumnsRenamed({"line_key": "a", "line": "x"}), "a")
             .join(texts.withColumnsRenamed({"line_key": "b", "line": "y"}), "b"))
-    sets = stored(both.select("a", "b", _shingles(F.col("x")).alias("x"), _shingles(F.col("y")).alias("y")).select(
-        "a", "b", F.size("x").alias("n_x"), F.size("y").alias("n_y"), F.size(F.array_intersect("x", "y")).alias("shared")), "lines")
-    return sets.where(F.col("shared") >= SIMILARITY * (F.col("n_x") + F.col("n_y") - F.col("shared"))).select("a", "b")
+    return both.select("a", "b", "x", "y").mapInArrow(_similar, "a long, b long")
 
 
 @keeps_result_only("lines")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import itertools
 import os
 import re
 import zlib
@@ -166,14 +167,34 @@ def test_fingerprints_estimate_similarity(docs, texts, empty):
 
 def test_repeated_lines_leave_one(docs, spark, empty):
     line = " ".join(f"word{k}" for k in range(30)) + " end"
-    rows = [(1, f"{line}\nshort\n{line}"), (2, line.replace("end", "close") + "\nshort"), (3, None), (4, "")]
+    rows = [(1, f"{line}\nshort\n{line}"), (2, line.replace("end", "close") + "\nshort\n---"), (3, None), (4, "---\n")]
     got = {r["doc_id"]: r["text"] for r in fuzzy_lines.remove_repeated_lines(
         spark.createDataFrame(rows, "doc_id long, text string")).collect()}
-    assert got == {1: f"{line}\nshort", 2: "short", 3: None, 4: ""}
+    assert got == {1: f"{line}\nshort", 2: "---", 3: None, 4: "---\n"}
     assert fuzzy_lines.remove_repeated_lines(docs).columns == docs.columns
     assert fuzzy_lines.remove_repeated_lines(empty).count() == 0
 
 
+def test_repeated_lines_match_all_pairs(spark):
+    # Made up for the test: lines of many lengths, most of them with an edited copy, and short ones that repeat.
+    rng = np.random.default_rng(8)
+    lines = ["".join(rng.choice(list("abcdefg éß今 "), n)) for n in rng.integers(1, 200, 120)]
+    for line in lines[:80]:
+        at = rng.integers(0, len(line))
+        lines.append(line[:at] + "ZQ"[:rng.integers(0, 3)] + line[at + rng.integers(0, 9):])
+    sets = [{line.lower()[k:k + 8] for k in range(max(1, len(line) - 7))} for line in lines]
+    first = list(range(len(lines)))
+    for _ in lines:  # the smallest number reachable by links
+        for i, j in itertools.combinations(range(len(lines)), 2):
+            if len(sets[i] & sets[j]) >= 0.8 * len(sets[i] | sets[j]) and any(map(str.isalpha, lines[i])):
+                first[i] = first[j] = min(first[i], first[j])
+        if all(first[f] == f for f in first):
+            break
+    want = [i for i, f in enumerate(first) if f != i and any(map(str.isalpha, lines[i]))]
+    got = fuzzy_lines.repeated_lines(spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")).collect()
+    assert len(want) > 30 and sorted(r["doc_id"] for r in got) == want
+
+
 def test_lines_that_only_begin_alike_stay(spark):
     # Made-up lines: no spaces and one common beginning, long words with different tails, and one real near copy.
     rng = np.random.default_rng(5)
