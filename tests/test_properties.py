@@ -77,7 +77,7 @@ def test_assignment_matches_brute_force(spark, case):
 
     rows = [r.asDict() for r in paths.collect()]
     net = brute.Network(rows, {r["trip_id"]: r["variant_name"] for r in rows}, freq)
-    legs, unassigned, _ = brute.assign_forecast(net, {("f", a, b): c for a, b, c in moves})
+    legs, unassigned, *_ = brute.assign_forecast(net, {("f", a, b): c for a, b, c in moves})
     assert brute.same_segments(occ, brute.occupancy(net, cap, legs)) == []
     got = {(r.file_name, r.site_id_on, r.site_id_off): r.reason
            for r in result.unassigned.collect()}
@@ -140,7 +140,7 @@ def test_recorded_assignment_matches_brute_force(spark, case):
 
     rows = [r.asDict() for r in paths.collect()]
     net = brute.Network(rows, {r["trip_id"]: r["variant_name"] for r in rows}, freq)
-    legs, unassigned, _ = brute.assign_actual(net, [r.asDict() for r in mv.collect()])
+    legs, unassigned, *_ = brute.assign_actual(net, [r.asDict() for r in mv.collect()])
     assert brute.same_segments(occ, brute.occupancy(net, cap, legs)) == []
     got = {tuple(r[c] for c in demand.MOVE_KEY): r.reason for r in result.unassigned.collect()}
     assert got == unassigned
