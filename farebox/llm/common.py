@@ -12,6 +12,7 @@ from farebox.session import keeps_result_only, stored
 WORD = r"[^\x20\x09-\x0D]+"
 RANGE_ROWS = 2_000    # documents in one range of ids, on average
 MOST_RANGES = 100_000
+MARKS = 1 << 25
 
 
 def documents(spark: SparkSession, base: str) -> DataFrame:
@@ -37,6 +38,22 @@ def in_id_ranges(docs: DataFrame) -> DataFrame:
     return Bucketizer(splits=splits, inputCol="id_key", outputCol="range").transform(docs).drop("id_key")
 
 
+def marked(rows: DataFrame, wanted: DataFrame, keys: list[str]) -> DataFrame:
+    """``rows`` with ``is_marked``: false only for rows whose ``keys`` no row of ``wanted`` has.
+
+    A map with a bit for the hash of each wanted key goes to all tasks, 4 MB in all however many keys there are.
+    It tells most rows that need no join before anything of them is shuffled. Full maps mark more rows than need be.
+    """
+    place = F.pmod(F.xxhash64(*keys), F.lit(MARKS)) + 1
+    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    placed = rows.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)}).join(
+        F.broadcast(bits), "bucket", "left")
+    byte = F.conv(F.hex(F.expr("substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
+    is_set = F.expr("CAST(shiftleft(1, CAST(bit % 8 AS INT)) AS INT)").bitwiseAND(byte) > 0
+    return placed.withColumn("is_marked", F.coalesce(is_set, F.lit(False))).drop("bucket", "bit", "bits")
+
+
 @keeps_result_only("components")
 def components(links: DataFrame) -> DataFrame:
     """The connected components of ``links`` (longs ``a`` and ``b``): ``node`` and ``component``, its smallest node.

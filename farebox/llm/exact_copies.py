@@ -14,13 +14,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import documents, stored
+from farebox.llm.common import documents, marked, stored
 from farebox.session import keeps_result_only
 
 FIRST_WIDTH = 64
 WIDENING = 64
 KEY = ["group_id", "n_left", "stretch"]
-PLACES = 1 << 25  # bits of the map of crowded groups, 4 MB in all
 
 
 @keeps_result_only("copies")
@@ -54,8 +53,7 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
 
     The groups are counted first, with partial counts before the shuffle, and
     stored. The join of rows to counts can then split a group that holds a
-    large share of all rows. A map with a bit for the hash of each group of several rows goes to all tasks:
-    rows without one are alone in their group, so their texts are never shuffled.
+    large share of all rows. Rows that are alone in their group are told apart first, so their texts are never shuffled.
     """
     rows = rows.select(
         "doc_id", "text_sha256", "group_id", F.octet_length("rest").alias("n_left"),
@@ -64,18 +62,12 @@ def _split(rows: DataFrame, width: int) -> DataFrame:
     groups = stored(rows.groupBy(*KEY).agg(
         F.max("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
         .where("group_size > 1").withColumn("next_id", F.monotonically_increasing_id()), "copies")
-    place = F.pmod(F.xxhash64(*KEY), F.lit(PLACES)) + 1
-    crowded = groups.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("bucket")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    placed = rows.withColumns({"bucket": F.bitmap_bucket_number(place), "bit": F.bitmap_bit_position(place)}).join(
-        F.broadcast(crowded), "bucket", "left")
-    byte = F.conv(F.hex(F.expr("substring(bits, CAST(bit DIV 8 AS INT) + 1, 1)")), 16, 10).cast("int")
-    marked = F.coalesce(F.expr("CAST(shiftleft(1, CAST(bit % 8 AS INT)) AS INT)").bitwiseAND(byte) > 0, F.lit(False))
-    alone = placed.where(~marked).select(
+    placed = marked(rows, groups, KEY)
+    alone = placed.where("NOT is_marked").select(
         "doc_id", "text_sha256", F.lit(None).cast("long").alias("group_id"), F.lit(None).cast("binary").alias("rest"),
         F.col("doc_id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     unfinished = F.col("group_size").isNotNull() & (F.col("n_left") > width)
-    joined = placed.where(marked).join(groups, KEY, "left").select(
+    joined = placed.where("is_marked").join(groups, KEY, "left").select(
         "doc_id", "text_sha256", F.col("next_id").alias("group_id"),
         F.when(unfinished, F.col("tail")).alias("rest"),
         F.when(F.col("group_size").isNull(), F.col("doc_id")).otherwise(F.col("keep_id")).alias("keep_id"),

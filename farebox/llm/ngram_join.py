@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from farebox.llm.common import components, documents, stored
+from farebox.llm.common import components, documents, marked, stored
 from farebox.llm.tokens import small_slices
 from farebox.llm.words import HASHED_BYTES, mixed, shingles, word_hashes
 from farebox.session import keeps_result_only
@@ -87,19 +87,25 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, common: dict[int, in
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, prefix array<long>, profile array<int>")
 
 
-def whole_sets(docs: DataFrame, words: int) -> DataFrame:
-    """``set_id`` and the whole set of every row of ``docs``."""
+def whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
+    """``set_id`` and the whole set of the documents whose ids are in ``ids``.
+
+    Sets take more room than texts, so they are built only for documents about to be compared.
+    """
 
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text", HASHED_BYTES):
             yield pa.RecordBatch.from_arrays(
                 [batch.column("set_id"), pa.array([x.tobytes() for x in _sets(batch, words)], pa.binary())], ["set_id", "members"])
 
-    return docs.mapInArrow(collect, "set_id long, members binary")
+    wanted = stored(ids.distinct().withColumnRenamed("set_id", "doc_id"), "ngrams")
+    texts = marked(docs, wanted, ["doc_id"]).where("is_marked").join(wanted, "doc_id").select(F.col("doc_id").alias("set_id"), "text")
+    return stored(texts.mapInArrow(collect, "set_id long, members binary"), "ngrams")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` whose whole sets are alike enough."""
+@keeps_result_only("ngrams")
+def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """The pairs ``a``, ``b`` of documents whose whole sets are alike enough."""
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -111,6 +117,7 @@ def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
+    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), words)
     first = sets.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
     second = sets.select(F.col("set_id").alias("b"), F.col("members").alias("y"))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
@@ -140,18 +147,13 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     shared = stored(prefixes.join(repeated, "shingle"), "ngrams")
     nearby = stored(_nearby(members, shared, percent), "ngrams")
 
-    met = shared.select("group_id").distinct()
-    compared = members.join(met, "group_id", "left_semi").select("set_id").unionAll(
-        members.where("before IS NOT NULL").select(F.explode(F.array("before", "set_id")).alias("set_id"))).distinct()
-    texts = docs.join(compared, F.col("doc_id") == F.col("set_id")).select("set_id", "text")
-    sets = stored(whole_sets(texts, words), "ngrams")
-    links = stored(_verified(nearby, sets, percent), "ngrams")
+    links = _verified(nearby, docs, words, percent)
     joined = components(links)
 
     rows = stored(_apart(members, shared, joined), "ngrams")
     pairs = stored(_pairs(rows.where(F.col("n_sets") < CROWD), percent), "ngrams")
-    links = links.unionAll(stored(_verified(pairs, sets, percent), "ngrams")).unionAll(
-        stored(_links_in_blocks(rows.where(F.col("n_sets") >= CROWD), sets, percent), "ngrams"))
+    links = links.unionAll(_verified(pairs, docs, words, percent)).unionAll(
+        _links_in_blocks(rows.where(F.col("n_sets") >= CROWD), docs, words, percent))
     joined = components(links)
     named = members.join(joined, F.col("set_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "set_id").alias("component_id"))
@@ -205,7 +207,8 @@ def _pairs(rows: DataFrame, percent: int) -> DataFrame:
     return side("a").join(side("b"), "place").where((F.col("of_a") < F.col("of_b")) & fits & near).select("a", "b").distinct()
 
 
-def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+@keeps_result_only("ngrams")
+def _links_in_blocks(rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a``, ``b`` between different components at crowded places."""
 
     def compare(table: pa.Table) -> pa.Table:
@@ -229,7 +232,8 @@ def _links_in_blocks(rows: DataFrame, sets: DataFrame, percent: int) -> DataFram
         return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
     block = F.pmod(F.xxhash64("set_id"), "n_blocks")
-    dealt = rows.select("set_id", "place", "component", block.alias("block"), "n_blocks").join(sets, "set_id")
+    dealt = rows.select("set_id", "place", "component", block.alias("block"), "n_blocks").join(
+        whole_sets(docs, rows.select("set_id"), words), "set_id")
     met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
         "place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
         "set_id", "component", "members")
