@@ -36,8 +36,8 @@ CROWD = 60          # sets that share a shingle from which they are compared in
 BLOCK = 200_000     # shingles of all sets in one block, on average
 
 
-def _sets(batch: pa.RecordBatch, words: int) -> Iterator[np.ndarray]:
-    hashes, upto = word_hashes(batch.column("text"))
+def _sets(texts: pa.Array, words: int) -> Iterator[np.ndarray]:
+    hashes, upto = word_hashes(texts)
     for start, end in zip(upto[:-1], upto[1:], strict=True):
         yield shingles(hashes[start:end], words)
 
@@ -52,7 +52,7 @@ def common_shingles(docs: DataFrame, words: int) -> dict[int, int]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         total = np.zeros(1 << COUNTERS_BITS, np.int64)
         for batch in small_slices(batches, "text", HASHED_BYTES):
-            for found in _sets(batch, words):
+            for found in _sets(batch.column("text"), words):
                 np.add.at(total, (found >> np.uint64(64 - COUNTERS_BITS)).astype(np.int64), 1)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["counter", "n"])
@@ -71,7 +71,7 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, common: dict[int, in
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text", HASHED_BYTES):
             sizes, keys, prefixes, profiles = [], [], [], []
-            for found in _sets(batch, words):
+            for found in _sets(batch.column("text"), words):
                 n = len(found)
                 rank = level[(found >> np.uint64(64 - COUNTERS_BITS)).astype(np.int64)]
                 ordered = found[np.argsort(rank, kind="stable")]
@@ -96,7 +96,7 @@ def whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
     def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in small_slices(batches, "text", HASHED_BYTES):
             yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array([x.tobytes() for x in _sets(batch, words)], pa.binary())], ["set_id", "members"])
+                [batch.column("set_id"), pa.array([x.tobytes() for x in _sets(batch.column("text"), words)], pa.binary())], ["set_id", "members"])
 
     wanted = stored(ids.distinct().withColumnRenamed("set_id", "doc_id"), "ngrams")
     texts = marked(docs, wanted, ["doc_id"]).where("is_marked").join(wanted, "doc_id").select(F.col("doc_id").alias("set_id"), "text")
@@ -105,21 +105,28 @@ def whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
 
 @keeps_result_only("ngrams")
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """The pairs ``a``, ``b`` of documents whose whole sets are alike enough."""
+    """The pairs ``a``, ``b`` of documents whose whole sets are alike enough.
+
+    Texts are brought together, not sets, which take about twice the room.
+    """
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_slices(batches, "x", HASHED_BYTES):
+            sides = []
+            for column in ("x", "y"):  # a text that stands in many pairs is hashed once
+                texts = batch.column(column).dictionary_encode()
+                sets = list(_sets(texts.dictionary, words))
+                sides.append([sets[i] for i in texts.indices.to_pylist()])
             keep = []
-            for x, y in zip(batch.column("x"), batch.column("y"), strict=True):
-                x, y = (np.frombuffer(v.as_buffer(), np.uint64) for v in (x, y))
+            for x, y in zip(*sides, strict=True):
                 both = np.sort(np.concatenate([x, y]))
                 shared = int((both[1:] == both[:-1]).sum())
                 keep.append(100 * shared >= percent * (len(x) + len(y) - shared))
             yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
-    sets = whole_sets(docs, pairs.select(F.explode(F.array("a", "b")).alias("set_id")), words)
-    first = sets.select(F.col("set_id").alias("a"), F.col("members").alias("x"))
-    second = sets.select(F.col("set_id").alias("b"), F.col("members").alias("y"))
+    wanted = stored(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct(), "ngrams")
+    texts = marked(docs, wanted, ["doc_id"]).where("is_marked")
+    first, second = (texts.select(F.col("doc_id").alias(name), F.col("text").alias(text)) for name, text in (("a", "x"), ("b", "y")))
     return pairs.join(first, "a").join(second, "b").select("a", "b", "x", "y").mapInArrow(verify, "a long, b long")
 
 
