@@ -6,13 +6,16 @@ among the first few of each, the prefix. So only prefixes are joined:
 
 * equal sets count once, and sets with the same prefix and size form one group;
 * groups meet where their prefixes share a shingle and their sizes allow a link;
-* the members of groups that met are compared by their whole sets.
+* the members of groups that met are compared by their profiles, and then by their whole sets.
+
+A profile counts a set's shingles in each part of the hash range. Two profiles differ by no more than
+the sets do, so a pair whose profiles differ too much is left out before any text is moved.
 
 Links are sought in two passes. The first compares each set only with the leader of its
 group and the hubs of its shingles, which joins most copies. The second compares just those
 members of groups that met that are still in different components. No link between components is
 missed, and copies never meet in all pairs. Where very many sets share a shingle, they are
-dealt into blocks, and each task compares two blocks and returns only the links.
+dealt into blocks, and each task compares the profiles of two blocks.
 """
 
 from __future__ import annotations
@@ -22,7 +25,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from farebox.llm.common import components, documents, marked, stored
@@ -87,22 +90,6 @@ def shingle_sets(docs: DataFrame, words: int, percent: int, common: dict[int, in
     return docs.mapInArrow(describe, "doc_id long, n_shingles long, set_key binary, prefix array<long>, profile array<int>")
 
 
-def whole_sets(docs: DataFrame, ids: DataFrame, words: int) -> DataFrame:
-    """``set_id`` and the whole set of the documents whose ids are in ``ids``.
-
-    Sets take more room than texts, so they are built only for documents about to be compared.
-    """
-
-    def collect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_slices(batches, "text", HASHED_BYTES):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("set_id"), pa.array([x.tobytes() for x in _sets(batch.column("text"), words)], pa.binary())], ["set_id", "members"])
-
-    wanted = stored(ids.distinct().withColumnRenamed("set_id", "doc_id"), "ngrams")
-    texts = marked(docs, wanted, ["doc_id"]).where("is_marked").join(wanted, "doc_id").select(F.col("doc_id").alias("set_id"), "text")
-    return stored(texts.mapInArrow(collect, "set_id long, members binary"), "ngrams")
-
-
 @keeps_result_only("ngrams")
 def _verified(pairs: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
     """The pairs ``a``, ``b`` of documents whose whole sets are alike enough.
@@ -152,15 +139,15 @@ def similar_documents(docs: DataFrame, words: int = 5, percent: int = 80) -> Dat
     # Counted and joined back, so that a shingle of very many groups is folded before the shuffle.
     repeated = stored(prefixes.groupBy("shingle").agg(F.count("*").alias("n_groups")).where("n_groups > 1"), "ngrams")
     shared = stored(prefixes.join(repeated, "shingle"), "ngrams")
-    nearby = stored(_nearby(members, shared, percent), "ngrams")
+    nearby = stored(_near(_nearby(members, shared, percent), members, percent), "ngrams")
 
     links = _verified(nearby, docs, words, percent)
     joined = components(links)
 
     rows = stored(_apart(members, shared, joined), "ngrams")
-    pairs = stored(_pairs(rows.where(F.col("n_sets") < CROWD), percent), "ngrams")
-    links = links.unionAll(_verified(pairs, docs, words, percent)).unionAll(
-        _links_in_blocks(rows.where(F.col("n_sets") >= CROWD), docs, words, percent))
+    pairs = _pairs(rows.where(F.col("n_sets") < CROWD), percent).unionAll(
+        _pairs_in_blocks(rows.where(F.col("n_sets") >= CROWD), percent))
+    links = links.unionAll(_verified(stored(pairs.distinct(), "ngrams"), docs, words, percent))
     joined = components(links)
     named = members.join(joined, F.col("set_id") == F.col("node"), "left").select(
         *key, F.coalesce("component", "set_id").alias("component_id"))
@@ -198,52 +185,52 @@ def _apart(members: DataFrame, shared: DataFrame, joined: DataFrame) -> DataFram
     return rows.join(stored(places.drop("low", "high"), "ngrams"), "place").join(members.select("set_id", "profile"), "set_id")
 
 
-def _pairs(rows: DataFrame, percent: int) -> DataFrame:
-    """Pairs of sets in different components that meet at a place.
+def _may_link(percent: int) -> Column:
+    """Whether sets ``a`` and ``b`` may be alike enough by their sizes and profiles."""
+    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
+    apart = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
+    return fits & (apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent))
+
+
+def _near(pairs: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """The pairs whose profiles allow a link."""
+    for name in ("a", "b"):
+        pairs = pairs.join(members.select(
+            F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"), F.col("profile").alias(f"profile_{name}")), name)
+    return pairs.where(_may_link(percent)).select("a", "b")
 
-    Two profiles differ by no more than the sets do, so a pair whose profiles differ too much is left out at once.
-    """
+
+def _pairs(rows: DataFrame, percent: int) -> DataFrame:
+    """Pairs of sets in different components that meet at a place and may link."""
 
     def side(name: str) -> DataFrame:
         return rows.select("place", F.col("set_id").alias(name), F.col("n_shingles").alias(f"n_{name}"),
                            F.col("component").alias(f"of_{name}"), F.col("profile").alias(f"profile_{name}"))
 
-    fits = F.least("n_a", "n_b") * 100 >= F.greatest("n_a", "n_b") * percent
-    apart = F.aggregate(F.zip_with("profile_a", "profile_b", lambda x, y: F.abs(x - y)), F.lit(0), lambda total, x: total + x)
-    near = apart * (100 + percent) <= (F.col("n_a") + F.col("n_b")) * (100 - percent)
-    return side("a").join(side("b"), "place").where((F.col("of_a") < F.col("of_b")) & fits & near).select("a", "b").distinct()
+    return side("a").join(side("b"), "place").where((F.col("of_a") < F.col("of_b")) & _may_link(percent)).select("a", "b")
 
 
-@keeps_result_only("ngrams")
-def _links_in_blocks(rows: DataFrame, docs: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` between different components at crowded places."""
+def _pairs_in_blocks(rows: DataFrame, percent: int) -> DataFrame:
+    """The same at crowded places, where two blocks of sets meet at a time."""
 
     def compare(table: pa.Table) -> pa.Table:
-        ids, component = table.column("set_id").to_numpy(), table.column("component").to_numpy()
-        members = [np.frombuffer(x.as_buffer(), np.uint64) for x in table.column("members")]
-        sizes = np.array([len(x) for x in members])
-        starts = np.cumsum(sizes) - sizes
-        values, codes = np.unique(np.concatenate(members), return_inverse=True)
-        held = np.zeros(len(values), np.int32)
+        ids, component, sizes = (table.column(c).to_numpy() for c in ("set_id", "component", "n_shingles"))
+        profiles = table.column("profile").combine_chunks().flatten().to_numpy().reshape(-1, PARTS)
         found, counts = np.unique(component, return_counts=True)
-        links = []
+        firsts, seconds = [ids[:0]], [ids[:0]]
         # Every pair of components has a set outside the largest.
         for i in np.flatnonzero(component != found[np.argmax(counts)]):
-            own = codes[starts[i]:starts[i] + sizes[i]]
-            held[own] = 1
-            both = np.add.reduceat(held[codes], starts)
-            held[own] = 0
-            linked = (100 * both >= percent * (sizes + sizes[i] - both)) & (component != component[i])
-            links += [(ids[i], ids[j]) for j in np.flatnonzero(linked)]
-        a, b = zip(*links, strict=True) if links else ((), ())
-        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+            fits = np.flatnonzero((100 * np.minimum(sizes, sizes[i]) >= percent * np.maximum(sizes, sizes[i])) & (component != component[i]))
+            apart = np.abs(profiles[fits] - profiles[i]).sum(axis=1)
+            near = ids[fits[apart * (100 + percent) <= (sizes[fits] + sizes[i]) * (100 - percent)]]
+            firsts.append(np.minimum(near, ids[i]))
+            seconds.append(np.maximum(near, ids[i]))
+        return pa.table({"a": np.concatenate(firsts), "b": np.concatenate(seconds)})
 
     block = F.pmod(F.xxhash64("set_id"), "n_blocks")
-    dealt = rows.select("set_id", "place", "component", block.alias("block"), "n_blocks").join(
-        whole_sets(docs, rows.select("set_id"), words), "set_id")
-    met = dealt.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
+    met = rows.withColumn("block", block).withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))).select(
         "place", F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-        "set_id", "component", "members")
+        "set_id", "component", "n_shingles", "profile")
     return met.groupBy("place", "low", "high").applyInArrow(compare, "a long, b long")
 
 

@@ -206,6 +206,31 @@ def test_lines_that_only_begin_alike_stay(spark):
     assert [(r["doc_id"], r["line_nos"]) for r in got] == [(8, [0])]
 
 
+def _count_verified(monkeypatch, module):
+    """The numbers of pairs whose texts ``module`` brings together."""
+    counts, verified = [], module._verified
+
+    def counted(pairs, *args):
+        counts.append(pairs.count())
+        return verified(pairs, *args)
+
+    monkeypatch.setattr(module, "_verified", counted)
+    return counts
+
+
+def test_documents_that_share_a_passage_are_told_apart_without_their_texts(spark, monkeypatch):
+    # Made-up documents: half of each is one common passage. Crowded places are compared by blocks.
+    counts = _count_verified(monkeypatch, ngram_join)
+    numbers = np.random.default_rng(10).integers(0, 10**6, (6, 60)).astype(str)
+    passage, *own = (" ".join(x) for x in numbers)
+    docs = spark.createDataFrame([(i, f"{passage} {text}") for i, text in enumerate(own)], "doc_id long, text string")
+    for crowd in (ngram_join.CROWD, 1):
+        monkeypatch.setattr(ngram_join, "CROWD", crowd)
+        got = ngram_join.similar_documents(docs, 3, 90).collect()
+        assert all(r["doc_id"] == r["component_id"] for r in got)
+    assert sum(counts) == 0
+
+
 def test_near_copies_meet_in_crowded_bands(spark, monkeypatch):
     # Made-up lines of one common phrase and a tail of their own; every line comes twice, once with four letters changed.
     monkeypatch.setattr(fuzzy_lines, "BLOCK", 7)
