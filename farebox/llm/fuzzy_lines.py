@@ -6,13 +6,19 @@ the set are its MinHash signature. Lines meet in bands, one for each pair of the
 lowest hashes. Two lines at the least similarity share no band in fewer than 1 of 100
 cases, more similar ones far more rarely.
 
-Links are sought in two passes. The first compares each line only with the hub of its
-bands, which joins most copies. The second compares all lines of a band that are still in
-different components; crowded bands are dealt into blocks, and two blocks meet at a time.
-Pairs whose signatures agree are verified by their exact Jaccard similarity. A distributed
+Links are sought in three passes. The first compares each line only with the hub of its
+bands, which joins most copies. The second finds all lines of a band that are still in
+different components and may be similar; crowded bands are dealt into blocks, and two blocks
+meet at a time. Of these pairs it verifies the closest one of each line. The third verifies
+those whose lines are in different components even then, so many copies of one text never
+bring their texts together in all pairs. Verifying means the exact Jaccard similarity. A distributed
 union-find joins the links, and one line of each component stays: the first by document
 id and position.
 
+A line's sketch has a bit for each part of the hash range, set where the part holds an odd number
+of shingles. Each shingle that only one of two lines has changes one bit, so the sketches of
+similar lines differ in few bits, and other pairs are left out without their texts.
+
 Shingles are hashed with numpy, many lines at a time; everything else is DataFrame functions.
 """
 
@@ -27,7 +33,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from farebox.llm.common import components, documents, stored
+from farebox.llm.common import components, documents, marked, stored
 from farebox.llm.tokens import small_slices
 from farebox.llm.words import HASHED_BYTES, STEP, mixed
 from farebox.session import keeps_result_only
@@ -36,6 +42,7 @@ SHINGLE = 8
 SKETCH = 8
 LOWEST = 5
 AGREEING = 3       # hashes that two signatures must share
+SKETCH_BITS = 256
 SIMILARITY = 0.8
 BLOCK = 1_000      # lines of one band in a block, on average
 LETTER = r"\p{L}"   # lines without one, such as blank ones and rules, always stay
@@ -58,12 +65,15 @@ def line_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of shingles and the signature of each line."""
+    """The number of shingles, the signature and the sketch of each line. 32 bits of a hash do for the signature."""
     for batch in small_slices(batches, "line", HASHED_BYTES):
         sets = list(line_shingles(batch.column("line")))
+        odd = [np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2 for s in sets]
+        bits = np.packbits(np.array(odd, np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
         yield pa.RecordBatch.from_arrays(
             [batch.column("line_key"), pa.array([len(s) for s in sets], pa.int32()),
-             pa.array([s[:SKETCH].view(np.int64) for s in sets], pa.list_(pa.int64()))], ["line_key", "n_shingles", "signature"])
+             pa.array([s[:SKETCH].astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
+             pa.array(list(bits), pa.list_(pa.int64()))], ["line_key", "n_shingles", "signature", "sketch"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,17 +96,24 @@ def _bands(signature: Column) -> Column:
     """A key for each pair of the lowest hashes; a lone hash is its own key."""
     pairs = [F.when(F.size(signature) > j, F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))))
              for i, j in combinations(range(LOWEST), 2)]
-    return F.when(F.size(signature) == 1, signature).otherwise(F.array_compact(F.array(*pairs)))
+    return F.when(F.size(signature) == 1, signature.cast("array<long>")).otherwise(F.array_compact(F.array(*pairs)))
+
+
+def _differing() -> Column:
+    """In how many bits the sketches of lines ``a`` and ``b`` differ."""
+    return sum((F.bit_count(F.get("sketch_a", F.lit(i)).bitwiseXOR(F.get("sketch_b", F.lit(i))))
+                for i in range(SKETCH_BITS // 64)), F.lit(0))
 
 
 def _alike() -> Column:
-    """Whether lines ``a`` and ``b`` may be similar enough by their set sizes and signatures."""
+    """Whether lines ``a`` and ``b`` may be similar enough by their set sizes, sketches and signatures."""
     fits = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    return fits & (F.size(F.array_intersect("signature_a", "signature_b")) >= F.least(F.lit(AGREEING), "n_a", "n_b"))
+    near = _differing() * (1 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (1 - SIMILARITY) + 1e-6  # for rounding
+    return fits & near & (F.size(F.array_intersect("signature_a", "signature_b")) >= F.least(F.lit(AGREEING), "n_a", "n_b"))
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumnsRenamed({"line_key": name, "n_shingles": f"n_{name}", "signature": f"signature_{name}"})
+    return rows.withColumnsRenamed({"line_key": name, "n_shingles": f"n_{name}"} | {c: f"{c}_{name}" for c in ("signature", "sketch", "of", "block")})
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -106,17 +123,21 @@ def _lines(docs: DataFrame) -> DataFrame:
 
 
 @keeps_result_only("lines")
-def similar_lines(docs: DataFrame, lines: DataFrame) -> DataFrame:
+def similar_lines(docs: DataFrame) -> DataFrame:
     """Links between different lines: their hashes ``a`` and ``b``."""
-    hashes = _lines(docs).select("line_key", "line").mapInArrow(_signed, "line_key long, n_shingles int, signature array<long>")
+    hashes = _lines(docs).select("line_key", "line").mapInArrow(
+        _signed, "line_key long, n_shingles int, signature array<int>, sketch array<long>")
     signed = stored(hashes.dropDuplicates(["line_key"]), "lines")
     banded = signed.select("line_key", F.explode(_bands(F.col("signature"))).alias("band"))
     # Counted and joined back, so that a band of very many lines is folded before the shuffle.
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("n_lines")).where("n_lines > 1"), "lines")
     met = stored(banded.join(shared, "band"), "lines")
-    links = _verified(_with_hubs(met, signed), docs, lines)
-    joined = components(links)
-    return links.unionAll(_verified(_apart(met, signed, joined), docs, lines))
+    hubs = _with_hubs(met, signed)
+    links = _verified(hubs, _texts(hubs, docs))
+    apart = _apart(met, signed, components(links))
+    texts = _texts(apart, docs)
+    links = links.unionAll(_verified(_closest(apart), texts))
+    return links.unionAll(_verified(_still_apart(apart, components(links)), texts))
 
 
 @keeps_result_only("lines")
@@ -135,27 +156,53 @@ def _with_hubs(met: DataFrame, signed: DataFrame) -> DataFrame:
 
 @keeps_result_only("lines")
 def _apart(met: DataFrame, signed: DataFrame, joined: DataFrame) -> DataFrame:
-    """All pairs of lines that meet in a band and are in different components."""
+    """All pairs of lines that meet in a band, are in different components and may be similar, and how far they differ."""
     placed = stored(met.join(joined, F.col("line_key") == F.col("node"), "left").select(
         "band", "line_key", F.coalesce("component", "line_key").alias("of")), "lines")
     mixed = stored(placed.groupBy("band").agg(F.min("of").alias("low"), F.max("of").alias("high"), F.ceil(F.count("*") / BLOCK).alias("n_blocks"))
                    .where("low < high").drop("low", "high"), "lines")
-    rows = stored(placed.join(mixed, "band").join(signed, "line_key").withColumn("block", F.pmod("line_key", "n_blocks")), "lines")
+    rows = stored(placed.join(mixed, "band").join(signed, "line_key"), "lines")
+
+    def pairs(first: DataFrame, second: DataFrame, keys: list[str]) -> DataFrame:
+        return first.join(second, keys).where((F.col("of_a") < F.col("of_b")) & _alike()).select("a", "b", _differing().alias("differing"))
+
+    # Both sides of a band in one block are the same rows, which are shuffled once.
+    small = rows.where("n_blocks = 1").drop("n_blocks")
+    crowded = rows.where("n_blocks > 1").withColumn("block", F.pmod("line_key", "n_blocks"))
     every = F.explode(F.sequence(F.lit(0).cast("long"), F.col("n_blocks") - 1))
-    first = _side(rows, "a").withColumnsRenamed({"of": "of_a", "block": "block_a"}).withColumn("block_b", every)
-    second = _side(rows, "b").withColumnsRenamed({"of": "of_b", "block": "block_b"}).withColumn("block_a", every)
-    return first.join(second, ["band", "block_a", "block_b"]).where((F.col("of_a") < F.col("of_b")) & _alike()).select("a", "b").distinct()
+    first, second = _side(crowded, "a").withColumn("block_b", every), _side(crowded, "b").withColumn("block_a", every)
+    return pairs(_side(small, "a"), _side(small, "b"), ["band"]).unionAll(
+        pairs(first, second, ["band", "block_a", "block_b"])).distinct()
+
+
+def _closest(pairs: DataFrame) -> DataFrame:
+    """The pair of each line with the line that differs least from it."""
+    near = [pairs.groupBy(F.col(line).alias("line")).agg(F.min(F.struct("differing", F.col(other).alias("other"))).alias("best"))
+            for line, other in (("a", "b"), ("b", "a"))]
+    best = near[0].unionAll(near[1]).groupBy("line").agg(F.min("best").alias("best"))
+    return best.select(F.least("line", "best.other").alias("a"), F.greatest("line", "best.other").alias("b")).distinct()
+
+
+def _still_apart(pairs: DataFrame, joined: DataFrame) -> DataFrame:
+    """The pairs whose lines are in different components."""
+    for line in ("a", "b"):
+        named = joined.select(F.col("node").alias(line), F.col("component").alias(f"of_{line}"))
+        pairs = pairs.join(named, line, "left").withColumn(f"of_{line}", F.coalesce(f"of_{line}", line))
+    return pairs.where("of_a <> of_b").select("a", "b")
+
+
+@keeps_result_only("lines")
+def _texts(pairs: DataFrame, docs: DataFrame) -> DataFrame:
+    """The text ``line`` of every line in ``pairs``. Only these lines are shuffled, not whole documents."""
+    wanted = stored(pairs.select("a").distinct().unionAll(pairs.select("b").distinct()).distinct().toDF("line_key"), "lines")
+    lines = docs.select(F.explode(F.split("text", "\n")).alias("line")).withColumn("line_key", F.xxhash64("line"))
+    found = marked(lines, wanted, ["line_key"]).where("is_marked").groupBy("line_key").agg(F.first("line").alias("line"))
+    return found.join(wanted, "line_key", "left_semi")
 
 
 @keeps_result_only("lines")
-def _verified(pairs: DataFrame, docs: DataFrame, lines: DataFrame) -> DataFrame:
+def _verified(pairs: DataFrame, texts: DataFrame) -> DataFrame:
     """The pairs whose whole sets are similar enough."""
-    # The texts of the lines that met, each from the first document that holds it.
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("line_key")).distinct()
-    places = stored(lines.join(wanted, "line_key").groupBy("line_key").agg(F.min(F.struct("doc_id", "line_no")).alias("at"))
-                    .groupBy("at.doc_id").agg(F.collect_list(F.struct("line_key", "at.line_no")).alias("found")), "lines")
-    found = docs.join(places, "doc_id").select(F.split("text", "\n").alias("all"), F.explode("found").alias("one"))
-    texts = stored(found.select("one.line_key", F.get("all", F.col("one.line_no")).alias("line")).dropDuplicates(["line_key"]), "lines")
     # Texts are joined, not sets, which take many times the room.
     both = (pairs.join(texts.withColumnsRenamed({"line_key": "a", "line": "x"}), "a")
             .join(texts.withColumnsRenamed({"line_key": "b", "line": "y"}), "b"))
@@ -170,7 +217,7 @@ def repeated_lines(docs: DataFrame) -> DataFrame:
     """
     docs = docs.select("doc_id", "text").where("doc_id IS NOT NULL")
     lines = stored(_lines(docs).select("doc_id", "line_no", "line_key").distinct(), "lines")
-    joined = components(similar_lines(docs, lines))
+    joined = components(similar_lines(docs))
     named = stored(lines.join(joined, F.col("line_key") == F.col("node"), "left").select(
         "doc_id", "line_no", F.coalesce("component", "line_key").alias("of")), "lines")
     groups = stored(named.groupBy("of").agg(F.min(F.struct("doc_id", "line_no")).alias("stays"), F.count("*").alias("n"))

@@ -218,6 +218,16 @@ def _count_verified(monkeypatch, module):
     return counts
 
 
+def test_lines_that_share_a_phrase_are_told_apart_without_their_texts(spark, monkeypatch):
+    # Made-up lines: one common phrase, then a tail of their own.
+    counts = _count_verified(monkeypatch, fuzzy_lines)
+    letters = np.random.default_rng(9).integers(97, 123, (61, 250))
+    phrase, *tails = ("".join(map(chr, x)) for x in letters)
+    rows = list(enumerate(phrase + t[:150] for t in tails))
+    assert fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(counts) == 0
+
+
 def test_documents_that_share_a_passage_are_told_apart_without_their_texts(spark, monkeypatch):
     # Made-up documents: half of each is one common passage. Crowded places are compared by blocks.
     counts = _count_verified(monkeypatch, ngram_join)
