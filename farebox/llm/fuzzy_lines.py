@@ -10,8 +10,7 @@ Links are sought in three passes. The first compares each line only with the hub
 bands, which joins most copies. The second finds all lines of a band that are still in
 different components and may be similar; crowded bands are dealt into blocks, and two blocks
 meet at a time. Of these pairs it verifies the closest one of each line. The third verifies
-those whose lines are in different components even then, so many copies of one text never
-bring their texts together in all pairs. Verifying means the exact Jaccard similarity. A distributed
+those whose lines are in different components even then. Verifying means the exact Jaccard similarity. A distributed
 union-find joins the links, and one line of each component stays: the first by document
 id and position.
 
