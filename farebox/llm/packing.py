@@ -70,10 +70,12 @@ class Neighbours:
 
     def ranked(self, doc: int) -> np.ndarray:
         """All documents of the shard, best neighbours of ``doc`` first."""
-        total = np.zeros(self.n)
-        for t in self.terms[self.of[doc]:self.of[doc + 1]]:  # a document stands once in the postings of a term
-            s = slice(self.ends[t], self.ends[t + 1])
-            total[self.docs[s]] += self.scores[s]
+        terms = self.terms[self.of[doc]:self.of[doc + 1]]
+        if not len(terms):
+            return np.arange(self.n)
+        postings = [slice(a, b) for a, b in zip(self.ends[terms].tolist(), self.ends[terms + 1].tolist(), strict=True)]
+        total = np.bincount(np.concatenate([self.docs[s] for s in postings]),
+                            np.concatenate([self.scores[s] for s in postings]), self.n)
         return np.argsort(-total, kind="stable")
 
 

@@ -10,6 +10,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from farebox.llm import (
@@ -312,6 +313,19 @@ def test_range_coder_round_trip(n):
         range_coder.decode(bytes(damaged))
 
 
+@needs_vocabulary
+def test_new_words_are_encoded_many_at_a_time(monkeypatch):
+    encoder, handed = tokens.WordEncoder(tokens.vocabulary_path()), []
+    whole = tokens.WordEncoder._whole
+    monkeypatch.setattr(tokens.WordEncoder, "_whole", lambda self, *args: handed.extend(args[-1]) or whole(*args))
+    # Made up for the test: rare words, contractions, digits and signs.
+    texts = [f"Wörd{a}ka's {b}lo'll''s x{a}-{b}!? ÀÉ{chr(97 + b)}ñ\t{a * b}" for a in range(60) for b in range(20)]
+    got = encoder.encode(pa.array([*texts, None, ""]))
+    assert len(handed) < 10
+    want = [c.ids for c in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    assert [x.tolist() for x in got] == [*want, [], []]
+
+
 def test_range_coder_refuses_ids_it_cannot_hold():
     with pytest.raises(ValueError, match="65536"):
         range_coder.encode(np.array([5, 65_536], np.uint32))
