@@ -33,31 +33,35 @@ class Blocks:
         self.after_two, self.after_one = np.zeros(n * CONTEXTS, np.uint16), np.zeros(n * CONTEXTS, np.uint16)
         self.base, self.rows = np.arange(n) * CONTEXTS, np.arange(n) * CLASSES
         self.right_two, self.right_one = np.zeros(n, np.int64), np.zeros(n, np.int64)
-        self.counts = np.zeros(n * CLASSES, np.int64)
+        self.counts = np.zeros((n, CLASSES), np.int64)
         self.one, self.two = self.base, self.base
         self.last = np.zeros(n, np.int64)
-        self.refresh()
+        self.refresh(np.zeros((0, n), np.int64))
 
-    def refresh(self) -> None:
-        counts = self.counts.reshape(-1, CLASSES) + 1
+    def refresh(self, ids: np.ndarray) -> None:
+        """Takes in the ``ids`` since the last call."""
+        self.counts += np.bincount((self.rows + (ids >> CLASS_BITS)).ravel(), minlength=self.counts.size).reshape(self.counts.shape)
+        counts = self.counts + 1
         share = 1 + counts * (SLOTS - CLASSES) // counts.sum(1, keepdims=True)
         share[np.arange(len(share)), share.argmax(1)] += SLOTS - share.sum(1)
-        self.share, self.before = share.ravel(), (np.cumsum(share, 1) - share).ravel()
+        self.share, self.before = share.ravel(), (np.cumsum(share, 1) - share).ravel() << CLASS_BITS
         self.class_at = np.repeat(np.tile(np.arange(CLASSES, dtype=np.uint8), len(share)), self.share)
 
     def predict(self) -> None:
         self.guess_two, self.guess_one = self.after_two[self.two], self.after_one[self.one]
-        self.part_two, self.part_one = 1 + (self.right_two * 44 >> 10), 1 + (self.right_one * 16 >> 10)
-        self.rest = 64 - self.part_two - self.part_one
+        part_two, part_one = (self.right_two * 44 >> 10) + 1, (self.right_one >> 6) + 1
+        self.rest = 64 - part_two - part_one
+        self.part_two, self.part_one = part_two << 20, part_one << 20
+        self.parts = self.part_two + self.part_one
 
     def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
         self.after_two[self.two] = self.after_one[self.one] = ids
-        self.right_two += ((two.astype(np.int64) << 10) - self.right_two) >> 4
-        self.right_one += ((one.astype(np.int64) << 10) - self.right_one) >> 4
-        self.counts[self.rows + (ids >> CLASS_BITS)] += 1
-        self.one = self.base + (ids * 40503 >> 6 & CONTEXTS - 1)
-        self.two = self.base + (ids * 40503 + self.last * 60493 >> 5 & CONTEXTS - 1)
-        self.last = ids
+        self.right_two += (two * 1024 - self.right_two) >> 4
+        self.right_one += (one * 1024 - self.right_one) >> 4
+        spread = ids * 40503
+        self.one = self.base + (spread >> 6 & CONTEXTS - 1)
+        self.two = self.base + (spread + self.last >> 5 & CONTEXTS - 1)
+        self.last = ids * 60493
 
 
 def encode(ids: np.ndarray) -> bytes:
@@ -78,13 +82,12 @@ def encode(ids: np.ndarray) -> bytes:
         x = steps[t]
         model.predict()
         two = x == model.guess_two
-        one = (x == model.guess_one) & ~two
+        one = (x == model.guess_one) > two
         row = model.rows + (x >> CLASS_BITS)
         share = model.share[row]
-        spread = ((model.part_two + model.part_one) << 20) + model.rest * (
-            (model.before[row] << CLASS_BITS) + (x & (1 << CLASS_BITS) - 1) * share)
-        start = np.where(two, 0, np.where(one, model.part_two << 20, spread)).astype(U)
-        width = np.where(two, model.part_two << 20, np.where(one, model.part_one << 20, model.rest * share)).astype(U)
+        spread = model.parts + model.rest * (model.before[row] + (x & (1 << CLASS_BITS) - 1) * share)
+        start = np.where(two, 0, np.where(one, model.part_two, spread)).view(U)
+        width = np.where(two, model.part_two, np.where(one, model.part_one, model.rest * share)).view(U)
         unit = size >> U(26)
         low, size = low + unit * start, unit * width
         full = np.flatnonzero(size <= LOW_WORD)
@@ -94,7 +97,7 @@ def encode(ids: np.ndarray) -> bytes:
             used[full] += 1
         model.learn(x, two, one)
         if t % REFRESH == REFRESH - 1:
-            model.refresh()
+            model.refresh(steps[t + 1 - REFRESH:t + 1])
     words[lanes, used], words[lanes, used + 1] = low >> U(32), low & LOW_WORD
     used += 2
     data = np.ascontiguousarray(ids, "<u4").tobytes()
@@ -129,19 +132,19 @@ def decode(data: bytes) -> np.ndarray:
     for t in range(min(BLOCK, total)):
         model.predict()
         unit = size >> U(26)
-        at = np.minimum((code - low) // unit, U((1 << 26) - 1)).astype(np.int64)
-        spread = at - ((model.part_two + model.part_one) << 20)
-        two = at < model.part_two << 20
-        one = (spread < 0) & ~two
-        slot = np.maximum(spread, 0) // model.rest
+        at = np.minimum((code - low) // unit, U((1 << 26) - 1)).view(np.int64)
+        spread = at - model.parts
+        two = at < model.part_two
+        one = (spread < 0) > two
+        slot = (np.maximum(spread, 0) / model.rest).astype(np.int64)  # exact for numbers this small, and twice as fast as //
         kind = model.class_at[model.base + (slot >> CLASS_BITS)].astype(np.int64)
         row = model.rows + kind
         share = model.share[row]
-        inner = (slot - (model.before[row] << CLASS_BITS)) // share
+        before = model.before[row]
+        inner = ((slot - before) / share).astype(np.int64)
         x = np.where(two, model.guess_two, np.where(one, model.guess_one, (kind << CLASS_BITS) + inner))
-        start = np.where(two, 0, np.where(one, model.part_two << 20, ((model.part_two + model.part_one) << 20) + model.rest * (
-            (model.before[row] << CLASS_BITS) + inner * share))).astype(U)
-        width = np.where(two, model.part_two << 20, np.where(one, model.part_one << 20, model.rest * share)).astype(U)
+        start = np.where(two, 0, np.where(one, model.part_two, model.parts + model.rest * (before + inner * share))).view(U)
+        width = np.where(two, model.part_two, np.where(one, model.part_one, model.rest * share)).view(U)
         low, size = low + unit * start, unit * width
         full = np.flatnonzero(size <= LOW_WORD)
         if len(full):
@@ -151,7 +154,7 @@ def decode(data: bytes) -> np.ndarray:
         steps[t] = x
         model.learn(x, two, one)
         if t % REFRESH == REFRESH - 1:
-            model.refresh()
+            model.refresh(steps[t + 1 - REFRESH:t + 1].astype(np.int64))
     ids = steps.T.ravel()[:total].astype("<u4")
     raw = ids.tobytes()
     for k, expected in enumerate(sums):
