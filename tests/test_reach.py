@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import collections
+import pathlib
 
 import numpy as np
 import pytest
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from farebox.operators.reach import fewest_rides
 from farebox.plans import run, transit
+from farebox.session import work_root
 from farebox.sources.tables import Tables
 from frames import data_dir
 
@@ -49,6 +51,13 @@ def test_worked_example(spark):
     assert rides_of(spark, [], [(a, b)]) == {(a, b): None}
 
 
+def test_search_leaves_only_its_result(spark):
+    root = pathlib.Path(work_root(spark))
+    before = set(root.rglob("rdd-*")) | set(root.glob("farebox/reach/*"))
+    rides_of(spark, [(trip, i, trip + i) for trip in range(5) for i in range(2)], [(0, 5)])
+    assert len((set(root.rglob("rdd-*")) | set(root.glob("farebox/reach/*"))) - before) == 1
+
+
 @pytest.mark.parametrize("seed", [1, 2, 3])
 def test_random_networks(spark, seed):
     rng = np.random.default_rng(seed)
