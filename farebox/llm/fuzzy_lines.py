@@ -1,10 +1,9 @@
 """Removing repeated lines, also slightly edited ones.
 
 A line becomes the set of its character shingles: the ``SHINGLE`` characters from every
-position on, so scripts without spaces count like others. The lowest ``SKETCH`` hashes of
-the set are its MinHash signature. Lines meet in bands, one for each pair of their ``LOWEST``
-lowest hashes. Two lines at the least similarity share no band in fewer than 1 of 100
-cases, more similar ones far more rarely.
+position on, so scripts without spaces count like others. The hash range has ``PARTS`` parts, and the
+lowest hashes of ``BAND`` successive parts make a band, in which lines meet. Two lines at the least
+similarity share no band in fewer than 1 of 100 cases, more similar ones far more rarely.
 
 Links are sought in three passes. The first compares each line only with the hub of its
 bands, which joins most copies. The second finds all lines of a band that are still in
@@ -24,7 +23,6 @@ Shingles are hashed with numpy, many lines at a time; everything else is DataFra
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -34,68 +32,99 @@ from pyspark.sql import functions as F
 
 from farebox.llm.common import components, documents, marked, stored
 from farebox.llm.tokens import small_slices
-from farebox.llm.words import HASHED_BYTES, STEP, mixed
+from farebox.llm.words import STEP, mixed
 from farebox.session import keeps_result_only
 
 SHINGLE = 8
-SKETCH = 8
-LOWEST = 5
-AGREEING = 3       # hashes that two signatures must share
-SKETCH_BITS = 256
+BAND = 3           # lowest hashes that lines of one band share
+PARTS = 8 * BAND   # of the hash range, each with a lowest hash
+SKETCH_BITS = 512
 SIMILARITY = 0.8
 BLOCK = 1_000      # lines of one band in a block, on average
+SLICE_BYTES = 500_000  # of lines at once, since hashing takes some forty times the memory
+HASH_BITS = 52
+MOST_LINES = 1 << (64 - HASH_BITS)
 LETTER = r"\p{L}"   # lines without one, such as blank ones and rules, always stay
 
 
-def line_shingles(lines: pa.Array) -> Iterator[np.ndarray]:
-    """The distinct hashes of the character shingles of each line, sorted. A shorter line is one shingle."""
+def _slices(batches: Iterator[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
+    """The batches cut to what ``line_shingles`` takes at once."""
+    for batch in small_slices(batches, column, SLICE_BYTES):
+        for start in range(0, batch.num_rows, MOST_LINES):
+            yield batch.slice(start, MOST_LINES)
+
+
+def line_shingles(lines: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct hashes of the character shingles of up to ``MOST_LINES`` lines, and the number of the line of each.
+
+    Sorted by line and hash. A line shorter than a shingle is one shingle.
+    """
     gap = "\0" * (SHINGLE - 1)
     lower = pc.utf8_lower(lines)
-    codes = np.frombuffer((gap.join(lower.to_pylist()) + gap).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    sizes = pc.utf8_length(lower).to_numpy(zero_copy_only=False)
-    starts = np.cumsum(sizes + len(gap)) - sizes - len(gap)
-    n = len(codes) - len(gap)
-    total = np.zeros(n, np.uint64)
-    for k in range(SHINGLE):
-        total = total * STEP + codes[k:k + n]
-    total = mixed(total)
-    for start, size in zip(starts, sizes, strict=True):
-        yield np.unique(total[start:start + max(1, size - len(gap))])
+    total = np.frombuffer((gap.join(lower.to_pylist()) + gap).encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
+    step, width = np.array([STEP]), 1
+    while width < SHINGLE:  # two neighbours make one of twice the width
+        total = total[:-width] * step + total[width:]
+        step, width = step * step, 2 * width
+    lengths = pc.utf8_length(lower).to_numpy(zero_copy_only=False).astype(np.int64)
+    sizes = np.maximum(1, lengths - len(gap))
+    starts = np.cumsum(lengths + len(gap)) - lengths - len(gap)
+    hashes = total[np.arange(sizes.sum()) + np.repeat(starts - np.cumsum(sizes) + sizes, sizes)]
+    keys = np.sort(_keyed(mixed(hashes) >> np.uint64(64 - HASH_BITS), np.repeat(np.arange(len(lines)), sizes)))
+    keys = keys[np.diff(keys, prepend=~keys[:1]) != 0]
+    return keys & np.uint64((1 << HASH_BITS) - 1), (keys >> np.uint64(HASH_BITS)).astype(np.int64)
+
+
+def _keyed(hashes: np.ndarray, numbers: np.ndarray) -> np.ndarray:
+    """Each hash with a number in the bits above it, so that one sort orders many sets."""
+    return hashes | numbers.astype(np.uint64) << np.uint64(HASH_BITS)
+
+
+def _bands(hashes: np.ndarray, of: np.ndarray, n: int) -> np.ndarray:
+    """The keys of the bands of each of ``n`` lines."""
+    part = of * PARTS + (hashes * np.uint64(PARTS) >> np.uint64(HASH_BITS)).astype(np.int64)
+    first = np.flatnonzero(np.diff(part, prepend=-1))
+    lowest, source = np.zeros(n * PARTS, np.uint64), np.full(n * PARTS, 2 * PARTS)
+    lowest[part[first]], source[part[first]] = hashes[first], part[first] % PARTS
+    # An empty part takes the hash of the next one that has any; after the last comes the first.
+    source = source.reshape(n, PARTS)
+    following = np.minimum.accumulate(np.hstack([source, source + PARTS])[:, ::-1], axis=1)[:, :PARTS - 1:-1]
+    lowest = np.take_along_axis(lowest.reshape(n, PARTS), following % PARTS, axis=1).reshape(n, -1, BAND)
+    keys = np.zeros(lowest.shape[:2], np.uint64)
+    for k in range(BAND):
+        keys = mixed(keys + lowest[:, :, k] + STEP)
+    return keys.view(np.int64)
 
 
 def _signed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The number of shingles, the signature and the sketch of each line. 32 bits of a hash do for the signature."""
-    for batch in small_slices(batches, "line", HASHED_BYTES):
-        sets = list(line_shingles(batch.column("line")))
-        odd = [np.bincount((s % np.uint64(SKETCH_BITS)).astype(np.int64), minlength=SKETCH_BITS) % 2 for s in sets]
-        bits = np.packbits(np.array(odd, np.uint8).reshape(-1, SKETCH_BITS), axis=1).view(np.int64)
+    """The number of shingles, the bands and the sketch of each line."""
+    for batch in _slices(batches, "line"):
+        n = batch.num_rows
+        hashes, of = line_shingles(batch.column("line"))
+        bit = of * SKETCH_BITS + (hashes % np.uint64(SKETCH_BITS)).astype(np.int64)
+        odd = (np.bincount(bit, minlength=n * SKETCH_BITS) % 2).astype(np.uint8)
+        columns = [pa.array(list(rows)) for rows in (_bands(hashes, of, n), np.packbits(odd).view(np.int64).reshape(n, -1))]
         yield pa.RecordBatch.from_arrays(
-            [batch.column("line_key"), pa.array([len(s) for s in sets], pa.int32()),
-             pa.array([s[:SKETCH].astype(np.uint32).view(np.int32) for s in sets], pa.list_(pa.int32())),
-             pa.array(list(bits), pa.list_(pa.int64()))], ["line_key", "n_shingles", "signature", "sketch"])
+            [batch.column("line_key"), pa.array(np.bincount(of, minlength=n), pa.int32()), *columns],
+            ["line_key", "n_shingles", "bands", "sketch"])
 
 
 def _similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The pairs whose lines ``x`` and ``y`` have similar enough sets of shingles."""
-    for batch in small_slices(batches, "x", HASHED_BYTES):
-        sides = []
-        for column in ("x", "y"):  # a line that stands in many pairs is hashed once
-            lines = batch.column(column).dictionary_encode()
-            sets = list(line_shingles(lines.dictionary))
-            sides.append([sets[i] for i in lines.indices.to_pylist()])
-        keep = []
-        for x, y in zip(*sides, strict=True):
-            both = np.sort(np.concatenate([x, y]))
-            shared = int((both[1:] == both[:-1]).sum())
-            keep.append(shared >= SIMILARITY * (len(x) + len(y) - shared))
-        yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
-
-
-def _bands(signature: Column) -> Column:
-    """A key for each pair of the lowest hashes; a lone hash is its own key."""
-    pairs = [F.when(F.size(signature) > j, F.xxhash64(F.get(signature, F.lit(i)), F.get(signature, F.lit(j))))
-             for i, j in combinations(range(LOWEST), 2)]
-    return F.when(F.size(signature) == 1, signature.cast("array<long>")).otherwise(F.array_compact(F.array(*pairs)))
+    for batch in _slices(batches, "x"):
+        n, sides = batch.num_rows, []
+        for column in ("x", "y"):
+            lines = batch.column(column).dictionary_encode()  # a line that stands in many pairs is hashed once
+            hashes, of = line_shingles(lines.dictionary)
+            ends = np.searchsorted(of, np.arange(len(lines.dictionary) + 1))
+            line = lines.indices.to_numpy()
+            sizes = np.diff(ends)[line]
+            places = np.arange(sizes.sum()) + np.repeat(ends[line] - np.cumsum(sizes) + sizes, sizes)
+            sides.append((_keyed(hashes[places], np.repeat(np.arange(n), sizes)), sizes))
+        (x, n_x), (y, n_y) = sides
+        both = np.sort(np.concatenate([x, y]))
+        shared = np.bincount((both[1:][both[1:] == both[:-1]] >> np.uint64(HASH_BITS)).astype(np.int64), minlength=n)
+        yield batch.select(["a", "b"]).filter(pa.array(shared >= SIMILARITY * (n_x + n_y - shared)))
 
 
 def _differing() -> Column:
@@ -105,14 +134,13 @@ def _differing() -> Column:
 
 
 def _alike() -> Column:
-    """Whether lines ``a`` and ``b`` may be similar enough by their set sizes, sketches and signatures."""
+    """Whether lines ``a`` and ``b`` may be similar enough by their set sizes and sketches."""
     fits = F.least("n_a", "n_b") >= SIMILARITY * F.greatest("n_a", "n_b")
-    near = _differing() * (1 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (1 - SIMILARITY) + 1e-6  # for rounding
-    return fits & near & (F.size(F.array_intersect("signature_a", "signature_b")) >= F.least(F.lit(AGREEING), "n_a", "n_b"))
+    return fits & (_differing() * (1 + SIMILARITY) <= (F.col("n_a") + F.col("n_b")) * (1 - SIMILARITY) + 1e-6)  # for rounding
 
 
 def _side(rows: DataFrame, name: str) -> DataFrame:
-    return rows.withColumnsRenamed({"line_key": name, "n_shingles": f"n_{name}"} | {c: f"{c}_{name}" for c in ("signature", "sketch", "of", "block")})
+    return rows.withColumnsRenamed({"line_key": name, "n_shingles": f"n_{name}"} | {c: f"{c}_{name}" for c in ("sketch", "of", "block")})
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -125,9 +153,10 @@ def _lines(docs: DataFrame) -> DataFrame:
 def similar_lines(docs: DataFrame) -> DataFrame:
     """Links between different lines: their hashes ``a`` and ``b``."""
     hashes = _lines(docs).select("line_key", "line").mapInArrow(
-        _signed, "line_key long, n_shingles int, signature array<int>, sketch array<long>")
+        _signed, "line_key long, n_shingles int, bands array<long>, sketch array<long>")
     signed = stored(hashes.dropDuplicates(["line_key"]), "lines")
-    banded = signed.select("line_key", F.explode(_bands(F.col("signature"))).alias("band"))
+    banded = signed.select("line_key", F.explode(F.array_distinct("bands")).alias("band"))
+    signed = signed.drop("bands")
     # Counted and joined back, so that a band of very many lines is folded before the shuffle.
     shared = stored(banded.groupBy("band").agg(F.count("*").alias("n_lines")).where("n_lines > 1"), "lines")
     met = stored(banded.join(shared, "band"), "lines")

@@ -229,6 +229,16 @@ def test_lines_that_share_a_phrase_are_told_apart_without_their_texts(spark, mon
     assert sum(counts) == 0
 
 
+def test_lines_just_below_the_similarity_are_told_apart_without_their_texts(spark, monkeypatch):
+    # Made-up lines: two thirds of the shingles of any two are the same.
+    counts = _count_verified(monkeypatch, fuzzy_lines)
+    letters = np.random.default_rng(11).integers(97, 123, (61, 320))
+    phrase, *tails = ("".join(map(chr, x)) for x in letters)
+    rows = list(enumerate(phrase + t[:80] for t in tails))
+    assert fuzzy_lines.repeated_lines(spark.createDataFrame(rows, "doc_id long, text string")).count() == 0
+    assert sum(counts) == 0
+
+
 def test_documents_that_share_a_passage_are_told_apart_without_their_texts(spark, monkeypatch):
     # Made-up documents: half of each is one common passage. Crowded places are compared by blocks.
     counts = _count_verified(monkeypatch, ngram_join)
