@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,6 +28,7 @@ from farebox.llm.words import HASHED_BYTES, word_hashes
 WINDOW = 4096
 END_ID = 2
 SHARD_TOKENS = 2_000_000
+KEPT = 0.8         # of the indexed documents; with fewer unused ones the index drops the rest
 K1, B = 1.2, 0.75  # the usual constants of BM25
 
 PIECES = pa.schema([
@@ -78,20 +80,29 @@ class Neighbours:
                             np.concatenate([self.scores[s] for s in postings]), self.n)
         return np.argsort(-total, kind="stable")
 
+    def keep(self, unused: np.ndarray) -> None:
+        """Forgets the postings of used documents. The scores of the others stay the same."""
+        kept = unused[self.docs]
+        self.ends = np.append(0, np.cumsum(kept))[self.ends]
+        self.docs, self.scores = self.docs[kept], self.scores[kept]
+
 
 def fill_sequences(docs: list[Rest]) -> Iterator[list[tuple[Rest, int, int]]]:
     """Full sequences as lists of (document, start, length); ``docs`` is left with what fills none."""
     unused, index = np.ones(len(docs), bool), Neighbours(docs)
     left = sum(map(len, docs))
-    seed, place = 0, 0
+    seed, place, indexed = 0, 0, len(docs)
     while left >= WINDOW:
         if not unused[seed]:
             place += int(np.argmax(unused[place:]))
             seed = place
         room, pieces, queue = WINDOW, [], iter([seed])
         if len(docs[seed]) < WINDOW:
+            if (n_unused := np.count_nonzero(unused)) < KEPT * indexed:
+                index.keep(unused)
+                indexed = n_unused
             ranked = index.ranked(seed)
-            queue = iter([seed, *(d for d in ranked[unused[ranked]] if d != seed)])
+            queue = chain([seed], ranked[unused[ranked] & (ranked != seed)])
         while room:
             seed = next(queue)
             doc = docs[seed]

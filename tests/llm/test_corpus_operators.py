@@ -239,6 +239,18 @@ def test_lines_just_below_the_similarity_are_told_apart_without_their_texts(spar
     assert sum(counts) == 0
 
 
+def test_index_without_used_documents_ranks_the_others_alike():
+    rng = np.random.default_rng(12)
+    index = packing.Neighbours([packing.Rest(i, rng.integers(0, 90, 50).astype(np.uint32)) for i in range(40)])
+    unused = rng.random(40) < 0.5
+    before, postings = [index.ranked(d) for d in np.flatnonzero(unused)], len(index.docs)
+    index.keep(unused)
+    assert len(index.docs) < postings
+    for doc, ranked in zip(np.flatnonzero(unused), before, strict=True):
+        after = index.ranked(doc)
+        assert (after[unused[after]] == ranked[unused[ranked]]).all()
+
+
 def test_documents_that_share_a_passage_are_told_apart_without_their_texts(spark, monkeypatch):
     # Made-up documents: half of each is one common passage. Crowded places are compared by blocks.
     counts = _count_verified(monkeypatch, ngram_join)
