@@ -76,8 +76,9 @@ class Neighbours:
         if not len(terms):
             return np.arange(self.n)
         postings = [slice(a, b) for a, b in zip(self.ends[terms].tolist(), self.ends[terms + 1].tolist(), strict=True)]
-        total = np.bincount(np.concatenate([self.docs[s] for s in postings]),
-                            np.concatenate([self.scores[s] for s in postings]), self.n)
+        # Joined as bytes, which takes half the time for hundreds of short stretches.
+        docs, scores = (b"".join([whole[s] for s in postings]) for whole in map(memoryview, (self.docs, self.scores)))
+        total = np.bincount(np.frombuffer(docs, np.int64), np.frombuffer(scores), self.n)
         return np.argsort(-total, kind="stable")
 
     def keep(self, unused: np.ndarray) -> None:

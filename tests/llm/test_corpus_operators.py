@@ -7,6 +7,7 @@ import hashlib
 import itertools
 import os
 import re
+import tracemalloc
 import zlib
 
 import numpy as np
@@ -27,6 +28,7 @@ from farebox.llm import (
     token_files,
     tokens,
     toxicity,
+    words,
 )
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, size long, range string, component string"
@@ -348,6 +350,30 @@ def test_new_words_are_encoded_many_at_a_time(monkeypatch):
     assert [x.tolist() for x in got] == [*want, [], []]
 
 
+@needs_vocabulary
+def test_words_that_push_each_other_out_keep_their_ids(monkeypatch):
+    monkeypatch.setattr(tokens, "KNOWN_BITS", 3)
+    encoder, rng = tokens.WordEncoder(tokens.vocabulary_path()), np.random.default_rng(2)
+    # Made up for the test: short forms in odd places, signs, digits, capitals and words longer than most.
+    parts = ["'", "'s", "'re", "'LL", "v", "es", "é", "Þ", "ß", " ", "\n", "\t", "12", "--", "ka", "x" * 70, "=" * 70]
+    texts = ["".join(rng.choice(parts, n)) for n in rng.integers(0, 15, 2_000)]
+    want = [c.ids for c in encoder.tokenizer.encode_batch(texts, add_special_tokens=False)]
+    for _ in range(2):
+        assert [x.tolist() for x in encoder.encode(pa.array(texts))] == want
+
+
+def test_hashing_takes_little_memory():
+    text = "some words of a text " * 200
+    rows = pa.record_batch([pa.array([text] * 1_000)], ["text"])
+    words.word_hashes(rows.column("text").slice(0, 1))
+    tracemalloc.start()
+    for part in tokens.small_slices(iter([rows]), "text", words.HASHED_BYTES):
+        words.word_hashes(part.column("text"))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20_000_000, peak
+
+
 def test_range_coder_refuses_ids_it_cannot_hold():
     with pytest.raises(ValueError, match="65536"):
         range_coder.encode(np.array([5, 65_536], np.uint32))
