@@ -150,6 +150,16 @@ def test_repeated_passages_match_every_string(docs, texts, empty, monkeypatch):
     assert repeated_passages.remove_passages(empty).count() == 0
 
 
+def test_suffixes_are_nearly_sorted_before_whole_strings_are_compared(monkeypatch):
+    rng, handed = np.random.default_rng(3), []
+    data = np.tile(rng.choice(np.frombuffer(b"abcdefgh ", np.uint8), 5_000), 2)  # made up for the test
+    monkeypatch.setattr(repeated_passages, "sorted", lambda items, key: handed.extend(map(key, items)) or sorted(items, key=key), raising=False)
+    order, whole = repeated_passages.suffix_order(data).tolist(), data.tobytes()
+    strings = [whole[i:i + repeated_passages.LENGTH] for i in order]
+    assert strings == sorted(strings) and len(set(order)) == len(data)
+    assert sum(a > b for a, b in itertools.pairwise(handed)) < len(handed) / 20
+
+
 def test_fingerprints_estimate_similarity(docs, texts, empty):
     got = {r["doc_id"]: r for r in fingerprints.compare_with_edits(docs).collect()}
     order = sorted(texts)
