@@ -372,6 +372,15 @@ def test_words_that_push_each_other_out_keep_their_ids(monkeypatch):
         assert [x.tolist() for x in encoder.encode(pa.array(texts))] == want
 
 
+@needs_vocabulary
+def test_only_odd_texts_load_a_second_tokenizer():
+    encoder = tokens.WordEncoder(tokens.vocabulary_path())
+    encoder.encode(pa.array(["plain words, it's 12", None]))
+    assert "tokenizer" not in vars(encoder)
+    encoder.encode(pa.array(["Привет"]))
+    assert "tokenizer" in vars(encoder)
+
+
 def test_hashing_takes_little_memory():
     text = "some words of a text " * 200
     rows = pa.record_batch([pa.array([text] * 1_000)], ["text"])
