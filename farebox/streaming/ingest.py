@@ -4,9 +4,9 @@ Deliveries land as Parquet files in a landing folder, one or more files per
 delivery, in arrival order. Two Structured Streaming jobs consume them:
 
 * :func:`ingest_onoff` merges each micro-batch into a table partitioned by
-  ``service_date``. The merge drops rows already in the table (an anti-join
-  on every column, null-safe, restricted by a semi-join on the batch's
-  service dates so only those partitions are read), so a replayed batch or a
+  ``service_date``. The merge drops rows already in the table (rows are grouped
+  by every column together with the held rows of the batch's service dates and
+  load times, and only groups without a held row are new), so a replayed batch or a
   repeated delivery adds nothing: the table is the distinct union of all
   deliveries whatever their order, and a restart from the checkpoint neither
   loses nor doubles rows. Late rows land in their own service date.
@@ -44,6 +44,26 @@ def on_days(df: DataFrame, days: list) -> DataFrame:
     return df.where(named | day.isNull() if None in days else named)
 
 
+def loaded_between(df: DataFrame, times: list) -> DataFrame:
+    """The rows loaded from the first to the last of the given times, and those without a load time."""
+    loaded = F.col("loaded_at")
+    if not times:
+        return df.where(loaded.isNull())
+    first, last = (F.lit(t.isoformat(sep=" ")).cast("timestamp_ntz") for t in (min(times), max(times)))
+    return df.where(loaded.isNull() | loaded.between(first, last))
+
+
+def new_rows(delivery: DataFrame, held: DataFrame | None) -> DataFrame:
+    """The distinct rows of ``delivery`` that ``held`` lacks, where nulls are equal.
+
+    One grouping of both finds repeated and held rows alike, so each row is shuffled once.
+    """
+    rows = delivery.select(*ONOFF_COLUMNS, F.lit(False).alias("held"))
+    if held is not None:
+        rows = rows.unionByName(held.select(*ONOFF_COLUMNS, F.lit(True).alias("held")))
+    return rows.groupBy(*ONOFF_COLUMNS).agg(F.max("held").alias("held")).where(~F.col("held")).drop("held")
+
+
 def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> list:
     """Appends the rows of ``delivery`` that ``table`` does not hold yet; returns its service dates.
 
@@ -52,13 +72,15 @@ def merge_delivery(spark: SparkSession, delivery: DataFrame, table: str) -> list
     """
     # A delivery touches a handful of service dates (its own day and the days its
     # late rows belong to); naming them prunes the scan of the held table to those partitions.
-    days = [r[0] for r in delivery.select("service_date").distinct().collect()]
-    new = delivery.select(*ONOFF_COLUMNS).dropDuplicates()
+    # Equal rows were loaded at the same time, so among the held rows only those with load times of the delivery matter.
+    touched = delivery.groupBy("service_date").agg(
+        F.min("loaded_at").alias("first"), F.max("loaded_at").alias("last")).collect()
+    days = [r["service_date"] for r in touched]
+    held = None
     if path_exists(spark, table):
-        held = on_days(spark.read.schema(ONOFF).parquet(table), days)
-        same = [new[c].eqNullSafe(held[c]) for c in ONOFF_COLUMNS]
-        new = new.join(held, same, "left_anti")
-    new.write.mode("append").partitionBy("service_date").parquet(table)
+        held = loaded_between(on_days(spark.read.schema(ONOFF).parquet(table), days),
+                              [t for r in touched for t in (r["first"], r["last"]) if t is not None])
+    new_rows(delivery, held).write.mode("append").partitionBy("service_date").parquet(table)
     return days
 
 
