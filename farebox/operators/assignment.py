@@ -51,7 +51,8 @@ def direct_candidates(moves: DataFrame, paths: DataFrame,
     hops = F.col("stop_sequence_off") - F.col("stop_sequence_on")
     best = F.min_by(F.struct("stop_sequence_on", "stop_sequence_off"),
                     F.struct(hops, F.col("stop_sequence_on"))).alias("_best")
-    return (pairs.groupBy(*key, *extra, "cnt", "route_id", "trip_id").agg(best)
+    # Dealt by move, so that sharing a move between its trips needs no further shuffle.
+    return (pairs.repartition(*key).groupBy(*key, *extra, "cnt", "route_id", "trip_id").agg(best)
             .select(*key, *extra, "cnt", "route_id", "trip_id",
                     F.col("_best.stop_sequence_on").alias("stop_sequence_on"),
                     F.col("_best.stop_sequence_off").alias("stop_sequence_off")))
@@ -186,7 +187,8 @@ def _combine(moves: DataFrame, key: list[str], pass1: DataFrame, pass2: DataFram
     legs = legs1.unionByName(legs2)
     placed = legs.groupBy(*key).agg(F.min("pass").alias("pass"))
     through = matched2.select(*key).distinct().withColumn("_through", F.lit(True))
-    tagged = residual.join(through, key, "left").join(placed, key, "left_anti")
+    # Pass 1 placed none of the residual moves, so only legs of pass 2 can rule them out.
+    tagged = residual.join(through, key, "left").join(legs2.select(*key).distinct(), key, "left_anti")
     reason = F.when((F.col("reason") == "no_direct_link") & F.col("_through").isNull(),
                     F.lit("no_routes")).otherwise(F.lit("no_schedules"))
     unassigned = tagged.withColumn("reason", reason).drop("_through")
@@ -208,7 +210,7 @@ def assign_forecast(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
     allowed = F.col("route_id") != F.col(closed) if closed else F.lit(True)
     pass1 = materialize(allocate_by_frequency(
         direct_candidates(moves, paths, key).where(allowed), frequency, key))
-    residual = residual_moves(moves, pass1, key)
+    residual = materialize(residual_moves(moves, pass1, key))
     chosen = materialize(shortest_through_link(
         through_candidates(residual.drop("reason"), paths, key).where(allowed), key, through_cost))
     pass2 = allocate_by_variant(split_through_legs(chosen, paths), frequency, key)
@@ -280,7 +282,8 @@ def actual_direct_candidates(moves: DataFrame, paths: DataFrame) -> DataFrame:
     hops = F.col("stop_sequence_off") - F.col("stop_sequence_on")
     best = F.min_by(F.struct("stop_sequence_on", "stop_sequence_off"),
                     F.struct(hops, F.col("stop_sequence_on"))).alias("_best")
-    return (pairs.groupBy(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id", "rule")
+    return (pairs.repartition(MOVE_ID)
+            .groupBy(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id", "rule")
             .agg(best)
             .select(MOVE_ID, "route_id", "site_id_on", "site_id_off", "cnt", "trip_id", "rule",
                     F.col("_best.stop_sequence_on").alias("stop_sequence_on"),
@@ -340,7 +343,7 @@ def assign_actual(moves: DataFrame, paths: DataFrame, frequency: DataFrame,
     key = [MOVE_ID]
     m = with_move_id(moves, move_columns)
     pass1 = materialize(allocate_by_frequency(actual_direct_candidates(m, paths), frequency, key))
-    residual = residual_moves(m, pass1, key)
+    residual = materialize(residual_moves(m, pass1, key))
     recorded = materialize(recorded_through_legs(residual, paths))
     rest = residual.join(recorded.select(*key).distinct(), key, "left_anti")
     inferred = materialize(shortest_through_link(

@@ -105,6 +105,19 @@ def test_looping_trip_keeps_the_shortest_link(spark):
     assert [(r.stop_sequence_on, r.stop_sequence_off) for r in cands.collect()] == [(1, 2)]
 
 
+def test_moves_are_shared_between_trips_with_one_shuffle(spark):
+    trips = [(10, t, [(1, A), (2, B), (3, C)], 1.0, 50.0) for t in (1, 2)]
+    moves = spark.createDataFrame([("f", A, B, 4.0), ("f", A, None, 3.0), (None, A, C, 2.0), ("f", B, C, None)],
+                                  "file_name string, site_id_on long, site_id_off long, cnt double")
+    freq = spark.createDataFrame([(1, 3.0), (2, 1.0)], "trip_id long, num_of_trips double")
+    shares = asg.allocate_by_frequency(asg.direct_candidates(moves, paths_frame(spark, trips)), F.broadcast(freq))
+    got = {(r.file_name, r.site_id_on, r.site_id_off, r.trip_id): r.corr_cnt for r in shares.collect()}
+    assert got == {("f", A, B, 1): 3.0, ("f", A, B, 2): 1.0, (None, A, C, 1): 1.5, (None, A, C, 2): 0.5,
+                   ("f", B, C, 1): None, ("f", B, C, 2): None}
+    final = shares._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert final.count("Exchange hashpartitioning(file_name") == 1
+
+
 def test_variant_split_uses_largest_leg_frequency(spark):
     legs = spark.createDataFrame(
         [("f", A, D, 40.0, 1, "main", 1, 11), ("f", A, D, 40.0, 1, "main", 2, 12),
