@@ -94,31 +94,49 @@ class Network(NamedTuple):
     unscheduled: DataFrame
 
 
-def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast", stops: DataFrame | None = None) -> Network:
+class Lines(NamedTuple):
+    """What a network offers on the run's dates, whoever rides it."""
+    trips: DataFrame
+    paths: DataFrame
+    capacity: DataFrame
+
+
+def build_lines(t: Tables, cfg: RunConfig, stops: DataFrame | None = None) -> Lines:
+    """Trips, paths and capacity for the run's dates, each materialized once, since several joins use it."""
+    trips = materialize(transit.network_union(t, cfg))
+    paths = materialize(transit.run_paths(t, cfg, stops))
+    cap = materialize(supply.trip_capacity(trips, transit.fleet_per_day(t, cfg),
+                                           supply.default_capacities(t.vehicle_capacities)))
+    return Lines(trips, paths, cap)
+
+
+def build_network(t: Tables, cfg: RunConfig, mode: str = "forecast", stops: DataFrame | None = None,
+                  lines: Lines | None = None) -> Network:
     """Trips, paths, frequency (with recovery) and capacity for the run's dates.
 
     Each part feeds several joins of the assignment, so each is materialized
     once in the shared work folder. ``stops`` gives the sites of the paths where they
-    aren't to follow the run's own dates.
+    aren't to follow the run's own dates. ``lines`` are those of a run on the same dates, if there are any yet.
     """
     window_moves = None
     if mode == "actual":
         window_moves = service_window(t.onoff, "timestamp_on", cfg.dates, cfg.hours)
-    trips = materialize(transit.network_union(t, cfg))
-    paths = materialize(transit.run_paths(t, cfg, stops))
+    trips, paths, cap = lines or build_lines(t, cfg, stops)
     freq, idle = run_frequency(t, cfg, window_moves, mode)
-    cap = materialize(supply.trip_capacity(trips, transit.fleet_per_day(t, cfg),
-                                           supply.default_capacities(t.vehicle_capacities)))
     return Network(trips, paths, materialize(freq), cap, idle)
 
 
 def run_load_model(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN,
-                   mode: str = "forecast") -> LoadModelResult:
-    """The whole run for either mode and either schedule, on the tables under ``base``."""
-    return run_on_tables(Tables(spark, base), cfg, mode)
+                   mode: str = "forecast", lines: Lines | None = None) -> LoadModelResult:
+    """The whole run for either mode and either schedule, on the tables under ``base``.
+
+    Runs of both modes on the same dates can share their ``lines``.
+    """
+    return run_on_tables(Tables(spark, base), cfg, mode, lines)
 
 
-def run_on_tables(t: Tables, cfg: RunConfig = DEFAULT_RUN, mode: str = "forecast") -> LoadModelResult:
+def run_on_tables(t: Tables, cfg: RunConfig = DEFAULT_RUN, mode: str = "forecast",
+                  lines: Lines | None = None) -> LoadModelResult:
     """The same on given tables."""
     if mode not in MODES:
         raise ValueError(f"unknown mode {mode!r}")
@@ -129,7 +147,7 @@ def run_on_tables(t: Tables, cfg: RunConfig = DEFAULT_RUN, mode: str = "forecast
         require_complete_days(missing_days(t.spark, {"onoff": t.onoff}, cfg.dates))
     if cfg.schedule == "observed":
         require_complete_days(missing_days(t.spark, {"arrivals": t.arrivals}, cfg.observed_dates))
-    net = build_network(t, cfg, mode)
+    net = build_network(t, cfg, mode, lines=lines)
     paths, freq, idle = net.paths, net.frequency, net.unscheduled
     segments, by = network.trip_segments(paths), []
     if mode == "forecast":
@@ -194,8 +212,9 @@ def store_all_runs(spark: SparkSession, base: str, store: str | None = None, cfg
     folder. Returns the sizes of all result tables in it.
     """
     store = store or fresh_dir(spark, "load-model")
+    lines = build_lines(Tables(spark, base), cfg)
     for mode in ("actual", "forecast"):
-        save_results(run_load_model(spark, base, cfg, mode), store)
+        save_results(run_load_model(spark, base, cfg, mode, lines), store)
     return run_sizes(spark, store)
 
 

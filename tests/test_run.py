@@ -203,3 +203,11 @@ def test_places_left_follow_from_load_and_levels(spark, sf0001):
         load = s.trip_volume / s.num_of_trips
         assert (r.vehicle_load, r.comfortable_left, r.border_left) == pytest.approx(
             (load, level.comfortable_level - load, level.border_level - load))
+
+
+def test_runs_of_both_modes_share_their_lines(spark, sf0001, tmp_path, monkeypatch):
+    built = []
+    build = run.build_lines
+    monkeypatch.setattr(run, "build_lines", lambda *args: built.append(args) or build(*args))
+    run.store_all_runs(spark, sf0001, str(tmp_path / "store"))
+    assert len(built) == 1
