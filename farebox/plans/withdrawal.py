Withdrawn routes: loads are worked out again only where a trip may overfill

Symptom: The cost of withdrawing each route (route_withdrawal_impact) shuffled far more than it read.
Evidence: 362 MB were shuffled on ten times the usual tables, 207 MB of it in the last step. That step worked out every segment of each trip whose passengers changed, for each withdrawn route.
Fix: A trip with places for everyone who boards it anywhere can't have an overfull segment. Such trips are left out before their segments and passengers are joined.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1293 -> 819 s, shuffle 3.86 -> 1.66 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 403 -> 265 MB; at 6 GB of input CPU 4941 -> 2423 s, shuffle 25.46 -> 11.15 GB, spill 2.58 -> 0.05 GB, read 0.31 -> 0.31 GB, longest task 32 -> 14 s, peak JVM execution memory of a task 899 -> 784 MB; with hot keys, at 1 GB of input CPU 1195 -> 853 s, shuffle 3.00 -> 1.65 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 8 -> 3 s, peak JVM execution memory of a task 369 -> 215 MB.

@@ -15,12 +15,26 @@ from farebox.sources.tables import Tables
 CASE = ["file_name", "closed_route"]
 
 
+def may_overfill(changes: DataFrame, carried: DataFrame, net: run.Network) -> DataFrame:
+    """The trips with ``changes`` in each case whose boardings, added up over all stops, exceed their places.
+
+    No other trip can have an overfull segment, since nobody is on board without having boarded.
+    """
+    usual = carried.groupBy("file_name", "trip_id").agg(F.sum("corr_cnt").alias("usual"))
+    boarded = changes.groupBy(*CASE, "trip_id").agg(F.sum("corr_cnt").alias("more")).join(usual, ["file_name", "trip_id"], "left")
+    places = net.frequency.join(net.capacity, "trip_id").select(
+        "trip_id", (F.col("capacity").cast("double") * F.col("num_of_trips").cast("double")).alias("places"))
+    too_many = F.coalesce("usual", F.lit(0.0)) + F.col("more") > F.col("places")
+    return boarded.join(places, (boarded["trip_id"] == places["trip_id"]) & too_many, "left_semi").select(*CASE, "trip_id")
+
+
 def route_withdrawal_impact(spark: SparkSession, base: str, cfg: RunConfig = DEFAULT_RUN) -> DataFrame:
     """For each forecast and route: its passengers, those without any ride if it is withdrawn, and other segments that overfill.
 
     Withdrawing a route changes nothing for moves that don't use it. So instead of a run for each route, only
     the moves on a route are assigned anew, once for each route they use and with that route closed.
-    The load of a trip is then worked out again where such moves left it or came to it.
+    The load of a trip is then worked out again where such moves left it or came to it,
+    unless the trip has places for everyone who boards it anywhere.
     """
     t = Tables(spark, base)
     net = run.build_network(t, cfg)
@@ -38,16 +52,18 @@ def route_withdrawal_impact(spark: SparkSession, base: str, cfg: RunConfig = DEF
 
     ride = ["trip_id", "stop_sequence_on", "stop_sequence_off"]
     before = users.select(*key).join(carried, asg.FORECAST_MOVE_KEY).where("route_id <> closed_route")
-    changes = materialize(
-        again.select(*CASE, *ride, "corr_cnt").unionByName(before.select(*CASE, *ride, (-F.col("corr_cnt")).alias("corr_cnt")))
-        .groupBy(*CASE, *ride).agg(F.sum("corr_cnt").alias("corr_cnt")))
+    changes = again.select(*CASE, *ride, "corr_cnt").unionByName(
+        before.select(*CASE, *ride, (-F.col("corr_cnt")).alias("corr_cnt")))
+    changes = materialize(changes.join(may_overfill(changes, carried, net), [*CASE, "trip_id"], "left_semi"))
     touched = changes.select(*CASE, "trip_id").distinct()
-    usual = carried.groupBy("file_name", *ride).agg(F.sum("corr_cnt").alias("corr_cnt")).join(touched, ["file_name", "trip_id"])
+    trips = changes.select("file_name", "trip_id").distinct()
+    usual = materialize(carried.select("file_name", *ride, "corr_cnt").join(trips, ["file_name", "trip_id"], "left_semi"))
     segments = network.trip_segments(net.paths)
-    after = asg.segment_occupancy(segments.join(touched, "trip_id"), changes.unionByName(usual), net.frequency, net.capacity, CASE)
+    after = asg.segment_occupancy(segments.join(touched, "trip_id"),
+                                  changes.unionByName(usual.join(touched, ["file_name", "trip_id"])),
+                                  net.frequency, net.capacity, CASE)
     files = moves.select("file_name").distinct()
-    now = asg.segment_occupancy(segments.join(touched.select("file_name", "trip_id").distinct(), "trip_id"),
-                                carried, net.frequency, net.capacity, ["file_name"])
+    now = asg.segment_occupancy(segments.join(trips, "trip_id"), usual, net.frequency, net.capacity, ["file_name"])
     full = now.where("trip_voc > 1").select("file_name", "trip_id", "stop_sequence_on")
     overfull = (after.where("trip_voc > 1").join(full, ["file_name", "trip_id", "stop_sequence_on"], "left_anti")
                 .groupBy(*CASE).agg(F.count(F.lit(1)).alias("newly_overfull")))

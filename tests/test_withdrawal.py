@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from farebox.plans import run, transit
 from farebox.plans.params import RunConfig
-from farebox.plans.withdrawal import route_withdrawal_impact
+from farebox.plans.withdrawal import may_overfill, route_withdrawal_impact
 from farebox.sources.tables import Tables
 
 
@@ -58,3 +58,18 @@ def test_against_runs_without_the_route(spark, small_vehicles):
             assert got.stranded == pytest.approx(sum(moves[f, *pair] for pair in users - still))
             assert got.newly_overfull == len(now_full[f] - full[f])
     assert any(r.newly_overfull for r in rows.values()) and any(r.stranded for r in rows.values())
+
+
+def test_only_trips_with_more_boardings_than_places_may_overfill(spark):
+    # Trips 1 to 6 have 20 places but for trip 4, whose capacity is unknown, and trip 5, which doesn't run.
+    frequency = spark.createDataFrame([(t, 0.0 if t == 5 else 2.0) for t in range(1, 7)], "trip_id long, num_of_trips double")
+    capacity = spark.createDataFrame([(t, None if t == 4 else 10.0) for t in range(1, 7)], "trip_id long, capacity double")
+    net = run.Network(None, None, frequency, capacity, None)
+    carried = spark.createDataFrame([("f", 1, 9.0), ("f", 1, 6.0), ("f", 2, 15.0), ("g", 3, 50.0), ("f", 4, 90.0)],
+                                    "file_name string, trip_id long, corr_cnt double")
+    changes = spark.createDataFrame(
+        [("f", 7, 1, 6.0), ("f", 8, 1, 5.0), ("f", 7, 2, 8.0), ("f", 7, 2, -4.0), ("f", 7, 3, 20.0), ("f", 7, 4, 9.0),
+         ("f", 7, 5, 0.0), ("f", 7, 6, 20.5), (None, 7, 6, 21.0)],
+        "file_name string, closed_route long, trip_id long, corr_cnt double")
+    got = {tuple(r) for r in may_overfill(changes, carried, net).collect()}
+    assert got == {("f", 7, 1), ("f", 7, 6), (None, 7, 6)}
